@@ -483,3 +483,33 @@ SELECT id, titre, {_NN.format(c='prix')}, 'mensuel', ville, quartier, {_NN.forma
   nb_salles_bain, etage, lien, scraped_at, {_NN.format(c='prix_par_m2')}, categorie_prix, 'Autre', false, loaded_at
 FROM legacy_ads
 """
+
+
+def scorecard(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    """One pass/fail table of seventeen silver checks, plus missing and extra columns.
+
+    Required-null checks, the eleven business rules, duplicate links, region and
+    major-city consistency are all ``count_if`` terms of one aggregate.
+    """
+    from immolake.config import CLEAN_COLUMNS
+    clean = _clean(spark, root)
+    df = A.no_nan(clean)
+    checks = [(f"no_null_{c}", F.col(c).isNull()) for c in ("prix", "ville", "lien")]
+    checks += A.business_rule_exprs()
+    checks += [(n, e) for n, e in A.consistency_exprs(as_of) if n in ("region", "major_flag")]
+    agg = df.agg(*[F.count_if(e).alias(n) for n, e in checks])
+    dups = df.where(F.col("lien").isNotNull()).groupBy("lien").count().where("count > 1") \
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("duplicate_liens"))
+    wide = A.attach_stats(agg, dups)
+    names = [n for n, _ in checks] + ["duplicate_liens"]
+    stack = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
+    long = wide.selectExpr(f"stack({len(names)}, {stack}) as (check, failures)")
+    rows = long.select("check", (F.col("failures") == 0).alias("passed"),
+                       F.concat(F.col("failures").cast("string"), F.lit(" failing rows")).alias("detail"))
+    expected = [n for n, _ in CLEAN_COLUMNS]
+    missing = [c for c in expected if c not in clean.columns]
+    extra = [c for c in clean.columns if c not in expected]
+    schema_rows = spark.createDataFrame(
+        [("missing_columns", not missing, ", ".join(missing) or "none"),
+         ("extra_columns", not extra, ", ".join(extra) or "none")], "check string, passed boolean, detail string")
+    return rows.unionByName(schema_rows)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from immolake.config import DEFAULT, MarketConfig
 from immolake.functions import text as X
 from immolake.operators import cleaning, staging
+from immolake.operators.analytics import attach_stats
 from immolake.operators.lookup import attach_city, attach_region
 from immolake.sources.tables import distinct_seq, raw_ads, table
 from immolake.sql_text import (
@@ -237,7 +238,7 @@ def impute_exploratory(spark: SparkSession, root: str) -> DataFrame:
     df = coerce_raw(spark, root)
     meds = df.agg(F.median("surface").alias("m_s"), F.median("nb_chambres").alias("m_c"),
                   F.median("nb_salles_bain").alias("m_b"), F.mode("etage", True).alias("m_e"))
-    j = df.crossJoin(F.broadcast(meds)) if False else df.join(F.broadcast(meds), how="left")
+    j = attach_stats(df, meds)
     return j.select(
         "seq",
         F.coalesce(F.col("surface").cast("double"), "m_s").alias("surface"),
