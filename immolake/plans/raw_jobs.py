@@ -329,3 +329,47 @@ def approx_distinct_links_by_city(spark: SparkSession, root: str) -> DataFrame:
     return df.groupBy(key.alias("city_key")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.greatest(F.approx_count_distinct("lien", 0.01), F.lit(1)).cast("double").alias("links"))
+
+
+_NEWEST_RUN = "(SELECT run_id FROM raw_ads ORDER BY snapshot_date DESC, run_id DESC LIMIT 1)"
+
+# Staged rows of the newest run without the load time, which is the clock.
+STAGED_ROWS_SQL = f"""
+SELECT lien, titre, prix, coalesce(prix_type, 'mensuel') AS prix_type, ville, quartier, surface, nb_chambres,
+  nb_salles_bain, etage, scraped_at, run_id, seq
+FROM (SELECT DISTINCT ON (seq) * FROM raw_ads WHERE run_id = {_NEWEST_RUN})
+WHERE error IS NULL AND lien IS NOT NULL AND {D_STRIP.format(c='lien')} <> ''
+QUALIFY row_number() OVER (PARTITION BY lien ORDER BY seq) = 1
+"""
+
+_KEPT_SQL = f"""
+WITH s AS ({STAGED_ROWS_SQL}),
+t AS (
+  SELECT r.*, {D_NUM.format(c='r.prix')} AS p, {D_NUM.format(c='r.surface')} AS sf, {_CITY_SQL} AS v,
+    {duck_floor_level('r.etage')} AS lvl, {D_COUNT.format(c='r.nb_chambres')} AS ch,
+    {D_COUNT.format(c='r.nb_salles_bain')} AS sb
+  FROM s r LEFT JOIN city_aliases a ON a.alias = {D_CITY_KEY.format(c='r.ville')}),
+f AS (
+  SELECT *, CASE WHEN coalesce(prix_type, 'mensuel') = 'mensuel' AND p IS NOT NULL
+    AND p < CASE WHEN v IN ({_major_list()}) THEN 1000 ELSE 400 END THEN 'journalier_suspect'
+    ELSE coalesce(prix_type, 'mensuel') END AS ty FROM t),
+k AS (
+  SELECT * FROM f WHERE p >= 200 AND NOT (ty = 'mensuel' AND p > 150000) AND v <> ''
+    AND v NOT IN ('Cours Et Formations', 'COURS ET FORMATIONS', 'cours et formations', 'STAGES', 'Stages')),
+m AS (SELECT coalesce(CAST(floor(median(lvl)) AS INTEGER), 1) AS ml, coalesce(CAST(floor(median(ch)) AS INTEGER), 1) AS mc,
+       coalesce(CAST(floor(median(sb)) AS INTEGER), 1) AS mb FROM k),
+i AS (SELECT k.*, coalesce(lvl, ml) AS lvl_f, coalesce(ch, mc) AS ch_f, coalesce(sb, mb) AS sb_f FROM k, m)
+"""
+
+IMPUTE_COUNTS_SQL = _KEPT_SQL + """
+SELECT seq, CASE WHEN lvl_f = 0 THEN 'Non précisé' ELSE CAST(lvl_f AS VARCHAR) END AS etage,
+  ch_f AS nb_chambres, sb_f AS nb_salles_bain FROM i
+"""
+
+TRIM_QUANTILES_SQL = _KEPT_SQL + """,
+c AS (SELECT * FROM i WHERE sf IS NULL OR sf <= 800),
+qp AS (SELECT count(p) AS n, round(quantile_cont(p, 0.01), 6) AS lo, round(quantile_cont(p, 0.99), 6) AS hi FROM c),
+a AS (SELECT c.* FROM c, qp WHERE qp.n < 30 OR c.p IS NULL OR c.p BETWEEN qp.lo AND qp.hi),
+qs AS (SELECT count(sf) AS n, round(quantile_cont(sf, 0.01), 6) AS lo, round(quantile_cont(sf, 0.99), 6) AS hi FROM a)
+SELECT a.seq, a.run_id FROM a, qs WHERE qs.n < 30 OR a.sf IS NULL OR a.sf BETWEEN qs.lo AND qs.hi
+"""

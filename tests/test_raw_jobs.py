@@ -24,3 +24,18 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, root, con, name, job, sql):
     assert_same(job(spark, root), con, sql)
+
+
+def test_staged_rows_match_sql(spark, root, con):
+    from immolake.plans.load_jobs import stage_raw_batch
+    df = stage_raw_batch(spark, root)
+    assert "loaded_at" in df.columns
+    assert_same(df.drop("loaded_at"), con, R.STAGED_ROWS_SQL)
+
+
+def test_impute_counts_matches_sql(spark, root, con):
+    assert_same(R.impute_counts(spark, root), con, R.IMPUTE_COUNTS_SQL)
+
+
+def test_trim_quantiles_matches_sql(spark, root, con):
+    assert_same(R.trim_quantiles(spark, root), con, R.TRIM_QUANTILES_SQL)
