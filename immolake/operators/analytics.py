@@ -395,37 +395,36 @@ def density_grid(clean: DataFrame, size: int = 40) -> DataFrame:
     return cells.groupBy("sx", "py").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _corr(a: Column, b: Column) -> Column:
-    """Pearson correlation on pairwise-complete rows; null when fewer than two
-    rows or either side is constant."""
-    both = a.isNotNull() & b.isNotNull()
-    am, bm = F.when(both, a), F.when(both, b)
-    n = F.count_if(both)
-    return F.when((n >= 2) & (F.stddev_samp(am) > 0) & (F.stddev_samp(bm) > 0), F.corr(am, bm))
+def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Pearson correlation of each (a, b) pair on its pairwise-complete rows.
+
+    Every row is expanded into one (a, b, x, y) record per pair and grouped by
+    pair, so each task combines its rows map-side into one small buffer per
+    pair.  Null when fewer than two complete rows or either side is constant.
+    """
+    spark = df.sparkSession
+    arr = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"),
+                             F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = long.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"),
+        F.corr("x", "y").alias("_c"))
+    defined = (F.col("_n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    value = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(defined, F.col("_c"))
+    grid = spark.createDataFrame(pairs, "col_a string, col_b string")
+    return grid.join(g, ["col_a", "col_b"], "left").select("col_a", "col_b", value.alias("corr"))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    aggs, rows = [], []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            if i == j:
-                x = F.col(a).cast("double")
-                aggs.append(F.when((F.count(x) >= 2) & (F.stddev_samp(x) > 0), F.lit(1.0)).alias(f"c{i}_{j}"))
-            else:
-                aggs.append(_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}"))
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            k = f"c{min(i, j)}_{max(i, j)}"
-            rows.append(f"'{a}', '{b}', `{k}`")
-    return df.agg(*aggs).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as (col_a, col_b, corr)")
+    """All ordered pairs of ``columns``; each unordered pair is computed once."""
+    half = pair_correlations(df, [(a, b) for i, a in enumerate(columns) for b in columns[i:]])
+    mirror = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return half.unionByName(mirror)
 
 
 def target_correlation(df: DataFrame, features: list[str], target: str = "log_prix") -> DataFrame:
-    aggs = [_corr(F.col(f).cast("double"), F.col(target).cast("double")).alias(f) for f in features]
-    stack = ", ".join(f"'{f}', `{f}`" for f in features)
-    long = df.agg(*aggs).selectExpr(f"stack({len(features)}, {stack}) as (feature, corr)")
+    long = pair_correlations(df, [(f, target) for f in features]).select(F.col("col_a").alias("feature"), "corr")
     # One row per feature: a window over the small result.
     return long.withColumn("rank", F.row_number().over(
         Window.partitionBy(F.lit(1)).orderBy(F.abs("corr").desc_nulls_last(), "feature")).cast("int"))

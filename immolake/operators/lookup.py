@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Reference tables (aliases, regions, dimensions of one batch) are broadcast when
-# they have at most this many rows; larger ones go through a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
+# the optimizer's size estimate is at most this many bytes; larger or unknown
+# ones are left to the planner, which shuffles or (with adaptive execution)
+# switches to a broadcast once the real size is known.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job runs)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    tables it is meant for and bounded for the others.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is proven below ``max_bytes``,
+    else ``df`` unchanged."""
+    n = estimated_bytes(df)
+    return F.broadcast(df) if n is not None and n <= max_bytes else df
 
 
 def attach_city(df: DataFrame, aliases: DataFrame, source: str = "ville", out: str = "ville",

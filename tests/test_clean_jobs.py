@@ -50,3 +50,31 @@ def test_cumulative_listings_is_a_numbering(spark, root):
         assert not (seen_null and b is not None)
         if a is not None and b is not None:
             assert a <= b
+
+
+def test_correlations_match_pandas(spark, root):
+    import numpy as np
+    df = C._feature_rows(spark, root)
+    pdf = df.select(*C._CORR_COLS).toPandas().astype(float)
+    want = pdf.corr(method="pearson", min_periods=2)
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in C.correlation_matrix(spark, root).collect()}
+    assert len(got) == 81
+    for a in C._CORR_COLS:
+        for b in C._CORR_COLS:
+            w = want.loc[a, b]
+            if np.isnan(w):
+                assert got[(a, b)] is None
+            else:
+                assert abs(got[(a, b)] - w) < 1e-9, (a, b)
+
+
+def test_skewness_matches_pandas(spark, root):
+    import numpy as np
+    pdf = spark.read.parquet(f"{root}/clean_ads.parquet").select("prix", "surface_m2", "prix_par_m2").toPandas()
+    got = {r["column_name"]: r for r in C.skewness(spark, root).collect()}
+    for c in ("prix", "surface_m2", "prix_par_m2"):
+        x = pdf[c].dropna()
+        assert got[c]["n"] == len(x)
+        assert abs(got[c]["skew"] - x.skew()) < 1e-9
+        lx = np.log1p(x[x > -1])
+        assert abs(got[c]["skew_log"] - lx.skew()) < 1e-9
