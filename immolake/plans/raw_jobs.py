@@ -25,10 +25,20 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return distinct_seq(raw_ads(spark, root))
 
 
+def _per_record(df: DataFrame) -> DataFrame:
+    """One output row per arrival number.
+
+    Rows equal in ``seq`` are writer retries with identical fields, so their
+    computed outputs are identical too: de-duplicating the (narrow) output is a
+    hash aggregate on fixed-width columns instead of a sort over raw text.
+    """
+    return df.distinct()
+
+
 def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Price and surface text parsed into numbers, one row per record."""
-    return _raw(spark, root).select("seq", X.parse_number("prix").alias("prix"),
-                                    X.parse_number("surface").alias("surface"))
+    return _per_record(raw_ads(spark, root).select("seq", X.parse_number("prix").alias("prix"),
+                                                   X.parse_number("surface").alias("surface")))
 
 
 PARSE_AMOUNTS_SQL = f"""
@@ -39,8 +49,8 @@ FROM raw_ads
 
 def parse_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bedroom and bathroom counts as whole numbers within 1..32767."""
-    return _raw(spark, root).select("seq", X.parse_count("nb_chambres").alias("nb_chambres"),
-                                    X.parse_count("nb_salles_bain").alias("nb_salles_bain"))
+    return _per_record(raw_ads(spark, root).select("seq", X.parse_count("nb_chambres").alias("nb_chambres"),
+                                                   X.parse_count("nb_salles_bain").alias("nb_salles_bain")))
 
 
 PARSE_COUNTS_SQL = f"""
@@ -56,7 +66,7 @@ def _with_city(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
 
 def standardize_city(spark: SparkSession, root: str) -> DataFrame:
     """Canonical city per record: alias table first, else Python-style title case."""
-    return _with_city(spark, root, _raw(spark, root)).select("seq", F.col("_ville").alias("ville"))
+    return _per_record(_with_city(spark, root, raw_ads(spark, root)).select("seq", F.col("_ville").alias("ville")))
 
 
 _CITY_SQL = f"""
@@ -72,7 +82,7 @@ LEFT JOIN city_aliases a ON a.alias = {D_CITY_KEY.format(c='r.ville')}
 
 def normalize_district(spark: SparkSession, root: str) -> DataFrame:
     """District per record: placeholders empty, centre unified, French title case."""
-    return _raw(spark, root).select("seq", X.normalize_district("quartier").alias("quartier"))
+    return _per_record(raw_ads(spark, root).select("seq", X.normalize_district("quartier").alias("quartier")))
 
 
 NORMALIZE_DISTRICT_SQL = f"""
@@ -82,7 +92,7 @@ SELECT DISTINCT ON (seq) seq, {duck_district('quartier')} AS quartier FROM raw_a
 
 def normalize_floor(spark: SparkSession, root: str) -> DataFrame:
     """Floor level per record: ground floor 0, up to 50, else unknown."""
-    return _raw(spark, root).select("seq", X.floor_level("etage").alias("etage_level"))
+    return _per_record(raw_ads(spark, root).select("seq", X.floor_level("etage").alias("etage_level")))
 
 
 NORMALIZE_FLOOR_SQL = f"""
@@ -91,7 +101,7 @@ SELECT DISTINCT ON (seq) seq, {duck_floor_level('etage')} AS etage_level FROM ra
 
 
 def _typed(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    df = _with_city(spark, root, _raw(spark, root))
+    df = _with_city(spark, root, raw_ads(spark, root))
     df = df.withColumn("_prix_num", X.parse_number("prix"))
     return df.withColumn("_ptype", X.flag_daily(F.col("_prix_num"), X.default_price_type("prix_type", cfg),
                                                 F.col("_ville"), cfg))
@@ -99,7 +109,7 @@ def _typed(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT) -> DataF
 
 def flag_daily_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rents implausibly cheap for their city become suspected daily rentals."""
-    return _typed(spark, root).select("seq", F.col("_ptype").alias("prix_type"))
+    return _per_record(_typed(spark, root).select("seq", F.col("_ptype").alias("prix_type")))
 
 
 def _major_list(cfg: MarketConfig = DEFAULT) -> str:
@@ -121,7 +131,7 @@ LEFT JOIN city_aliases a ON a.alias = {D_CITY_KEY.format(c='r.ville')}
 
 def price_band(spark: SparkSession, root: str) -> DataFrame:
     """Price band per record on the daily, monthly or sale scale."""
-    return _typed(spark, root).select("seq", X.price_band("_prix_num", "_ptype").alias("categorie_prix"))
+    return _per_record(_typed(spark, root).select("seq", X.price_band("_prix_num", "_ptype").alias("categorie_prix")))
 
 
 def _duck_bands(p: str, bands, top: str) -> str:
@@ -144,9 +154,9 @@ FROM t
 
 def enrich_geography(spark: SparkSession, root: str) -> DataFrame:
     """Region label and major-city flag of each record's canonical city."""
-    df = _with_city(spark, root, _raw(spark, root))
+    df = _with_city(spark, root, raw_ads(spark, root))
     df = attach_region(df, table(spark, root, "city_regions"), "_ville")
-    return df.select("seq", F.col("_ville").alias("ville"), "region_label", "is_grande_ville")
+    return _per_record(df.select("seq", F.col("_ville").alias("ville"), "region_label", "is_grande_ville"))
 
 
 ENRICH_GEOGRAPHY_SQL = f"""
@@ -162,8 +172,9 @@ FROM t LEFT JOIN city_regions g ON g.ville = t.ville
 
 def price_per_m2(spark: SparkSession, root: str) -> DataFrame:
     """Price per square metre of each record, two places, ties to even."""
-    df = _raw(spark, root)
-    return df.select("seq", X.price_per_m2(X.parse_number("prix"), X.parse_number("surface")).alias("prix_par_m2"))
+    df = raw_ads(spark, root)
+    return _per_record(df.select("seq", X.price_per_m2(X.parse_number("prix"), X.parse_number("surface"))
+                                 .alias("prix_par_m2")))
 
 
 PRICE_PER_M2_SQL = f"""
