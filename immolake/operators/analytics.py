@@ -138,6 +138,8 @@ def global_numbering(df: DataFrame, order: list[Column], out: str = "listing_num
     checkpointed so that the counts and the positions come from the same
     partitioning even if a task is retried.  ``order`` must be a total order.
     """
+    from immolake.session import shared_dir
+    shared_dir(df.sparkSession)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     s = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
          .withColumn("_pid", F.spark_partition_id())

@@ -49,3 +49,13 @@ def attach_region(df: DataFrame, regions: DataFrame, city: str = "ville",
     return (j.withColumn("region_label", F.coalesce(F.col("_rg_label"), F.lit(default_region)))
             .withColumn("is_grande_ville", F.coalesce(F.col("_rg_flag"), F.lit(False)))
             .drop("_rg_ville", "_rg_label", "_rg_flag"))
+
+
+def known_subset(big: DataFrame, small_keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``small_keys``.
+
+    A semi join with the small side as the build side: the big table is
+    scanned once and never shuffled when the keys fit a broadcast.
+    """
+    keys = broadcast_if_small(small_keys.select(key).where(F.col(key).isNotNull()).distinct())
+    return big.join(keys, key, "left_semi")

@@ -21,7 +21,8 @@ from immolake.operators import cleaning, staging, suites
 from immolake.operators import warehouse as W
 from immolake.operators.quality import evaluate, gate, report
 from immolake.session import fresh_dir
-from immolake.sources.snapshots import VersionedTable, snapshot_folder, write_snapshot
+from immolake.operators.lookup import known_subset
+from immolake.sources.snapshots import VersionedTable, attempt_folder, write_snapshot
 from immolake.sources.tables import raw_ads, table
 
 
@@ -137,16 +138,17 @@ def _assign_ids(batch: DataFrame, state: DataFrame | None) -> DataFrame:
     new_id = F.xxhash64("lien").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     if state is None:
         return batch.withColumn("id", new_id)
-    known = state.select("lien", F.col("id").alias("_old_id"))
+    known = known_subset(state.select("lien", F.col("id").alias("_old_id")), batch, "lien")
     return batch.join(known, "lien", "left").withColumn("id", F.coalesce("_old_id", new_id)).drop("_old_id")
 
 
 def clean_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None = None,
               as_of: str | None = None, base_clean: DataFrame | None = None,
-              cfg: MarketConfig = DEFAULT, write: bool = True) -> tuple[DataFrame, list]:
+              cfg: MarketConfig = DEFAULT, write: bool = True) -> tuple[DataFrame, list, str | None]:
     """Stage then clean one run; gate, snapshot and upsert into the clean table.
 
-    Returns the cleaned batch (the 17 clean columns) and the rule reports.
+    Returns the cleaned batch (the 17 clean columns), the rule reports and the
+    silver snapshot folder.
     """
     as_of = as_of or _now_text()
     rid, staged, bronze_report = stage_run(spark, root, wh, run_id, as_of, cfg)
@@ -160,14 +162,16 @@ def clean_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
     batch = batch.select(*[F.col(n).cast(t).alias(n) for n, t in CLEAN_COLUMNS]).persist()
     post = evaluate(batch, "post_clean", suites.post_clean_rules(batch, n_staging, as_of, cfg))
     gate(post)
+    folder = None
     if write:
         day = dt.date.fromisoformat(as_of[:10])
-        write_snapshot(batch, snapshot_folder(os.path.join(wh.snapshots, "silver"), day, rid), "clean")
+        folder = attempt_folder(os.path.join(wh.snapshots, "silver"), day, rid)
+        write_snapshot(batch, folder, "clean")
         if state is None:
             wh.clean.write(batch)
         else:
             wh.clean.write(W.current_schema(state).join(batch.select("lien"), "lien", "left_anti").unionByName(batch))
-    return batch, pre + post
+    return batch, pre + post, folder
 
 
 def clean_staged_run(spark: SparkSession, root: str, run_id: str | None = None, warehouse: str | None = None,
@@ -175,7 +179,7 @@ def clean_staged_run(spark: SparkSession, root: str, run_id: str | None = None,
     """Clean one staged run into typed silver listings and upsert them into the
     clean table (which starts as ``clean_ads``); returns the cleaned batch."""
     wh = _warehouse(spark, warehouse, "clean")
-    batch, _ = clean_run(spark, root, wh, run_id, as_of, base_clean=table(spark, root, "clean_ads"))
+    batch, _, _ = clean_run(spark, root, wh, run_id, as_of, base_clean=table(spark, root, "clean_ads"))
     return batch
 
 
@@ -245,7 +249,7 @@ def load_features(wh: Warehouse, clean: DataFrame, day: dt.date | None = None) -
     """Feature-store upsert of a clean batch and a dated snapshot of the batch."""
     rows = W.feature_rows(clean)
     wh.features.upsert(rows, "lien")
-    write_snapshot(rows, snapshot_folder(os.path.join(wh.snapshots, "gold_ml"), day), "features")
+    write_snapshot(rows, attempt_folder(os.path.join(wh.snapshots, "gold_ml"), day), "features")
     return rows
 
 
@@ -267,7 +271,7 @@ def views(fact: DataFrame, loc: DataFrame, car: DataFrame, dates: DataFrame) ->
 def export_views(spark: SparkSession, wh: Warehouse, day: dt.date | None = None) -> DataFrame:
     """Dated CSV and Parquet snapshots of the non-empty views; fail if all are empty."""
     v = views(wh.fact.read(), wh.dim_location.read(), wh.dim_characteristics.read(), wh.dim_date.read())
-    folder = snapshot_folder(os.path.join(wh.snapshots, "gold_bi"), day)
+    folder = attempt_folder(os.path.join(wh.snapshots, "gold_bi"), day)
     out = []
     for name, df in v.items():
         n = df.count()
@@ -291,7 +295,7 @@ def export_ml_ready(spark: SparkSession, root: str, out_dir: str | None = None)
     the rows read back from the file."""
     rows, _ = A.ml_dataset(table(spark, root, "clean_ads"), with_prix=True)
     path = os.path.join(out_dir or fresh_dir(spark, "ml_ready"), "ml_ready.csv")
-    rows.write.mode("overwrite").option("header", True).csv(path)
+    rows.write.mode("errorifexists").option("header", True).csv(path)
     return spark.read.schema(rows.schema).option("header", True).csv(path)
 
 
@@ -312,7 +316,7 @@ def export_dashboard_files(spark: SparkSession, root: str, out_dir: str | None =
     folder = out_dir or fresh_dir(spark, "dashboard")
     out = []
     for name, df in extracts.items():
-        df.write.mode("overwrite").option("header", True).csv(os.path.join(folder, f"{name}.csv"))
+        df.write.mode("errorifexists").option("header", True).csv(os.path.join(folder, f"{name}.csv"))
         out.append((name, spark.read.option("header", True).csv(os.path.join(folder, f"{name}.csv")).count()))
     return spark.createDataFrame(out, "extract string, rows_written bigint")
 
@@ -338,18 +342,17 @@ def load_batch(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
     as_of = as_of or _now_text()
     rid = run_id or staging.newest_run(raw_ads(spark, root))
     prog = _progress_path(wh, rid)
-    done = set((read_text(spark, prog) or "").split())
+    done = dict(line.split("=", 1) for line in (read_text(spark, prog) or "").splitlines() if "=" in line)
     day = dt.date.fromisoformat(as_of[:10])
-    silver = os.path.join(snapshot_folder(os.path.join(wh.snapshots, "silver"), day, rid), "clean.parquet")
 
-    def mark(step):
-        done.add(step)
-        write_text(spark, prog, " ".join(sorted(done)))
+    def mark(step, value="done"):
+        done[step] = value
+        write_text(spark, prog, "\n".join(f"{k}={v}" for k, v in sorted(done.items())))
 
     if "clean" not in done:
-        batch, _ = clean_run(spark, root, wh, rid, as_of, base_clean, cfg)
-        mark("clean")
-    batch = spark.read.parquet(silver)
+        _, _, folder = clean_run(spark, root, wh, rid, as_of, base_clean, cfg)
+        mark("clean", folder)
+    batch = spark.read.parquet(os.path.join(done["clean"], "clean.parquet"))
     n = batch.count()
     if n == 0:
         raise W.LoadRejected(f"run {rid}: the cleaned batch is empty")

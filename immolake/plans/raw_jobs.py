@@ -189,13 +189,20 @@ SELECT seq, CASE WHEN p IS NOT NULL AND s > 0 THEN round_even((p / s) * 100, 0)
 def staged_run(spark: SparkSession, root: str, run_id: str | None = None,
                load_time: str | None = None, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """The rows staging keeps for one run (default: the newest run), after the
-    hard bronze gate; see :func:`immolake.plans.load_jobs.stage_raw_batch`."""
+    hard bronze gate; see :func:`immolake.plans.load_jobs.stage_raw_batch`.
+
+    The result is checkpointed to the shared folder: the cleaning statistics
+    (medians, two percentile trims) each read it, and without the cut every one
+    of them would redo the scan and both shuffles of the staging pick.
+    """
     from immolake.operators.quality import evaluate, gate
+    from immolake.session import shared_dir
     raw = raw_ads(spark, root)
     run_id = run_id or staging.newest_run(raw)
     run = staging.run_rows(raw, run_id)
     gate(evaluate(run, "stage_gate", staging.staging_gate_rules(cfg)))
-    return staging.stage_rows(run, load_time, cfg)
+    shared_dir(spark)
+    return staging.stage_rows(run, load_time, cfg).checkpoint(eager=True)
 
 
 def _cleaning_input(spark: SparkSession, root: str, run_id: str | None, cfg: MarketConfig) -> DataFrame:
