@@ -121,3 +121,11 @@ def pre_clean_rules(cfg: MarketConfig = DEFAULT, columns: set[str] | None = None
         Rule("lien_format", "soft", failed=c("lien").isNull() | ~c("lien").startswith(cfg.site_prefix)),
         Rule("artefact_villes", "soft", failed=c("ville").isin(*cfg.suite_artefact_cities)),
     ]
+
+
+def dedup_last(df: DataFrame, order: str = "seq") -> DataFrame:
+    """D3: the last row per ``lien`` in arrival order (null links form one group)."""
+    if order not in df.columns:
+        return df
+    fields = tuple(c for c in df.columns if c != "lien")
+    return pick_per_link(df, order, first=False, fields=fields).select(*df.columns)

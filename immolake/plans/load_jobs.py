@@ -41,6 +41,12 @@ class Warehouse:
         self.features = VersionedTable(spark, os.path.join(path, "feature_store"))
         self.snapshots = os.path.join(path, "snapshots")
 
+    def save_report(self, rows: list[tuple], suite: str, run_id: str) -> str:
+        """Keep a rule report (one row per rule) beside the data it gated."""
+        folder = attempt_folder(os.path.join(self.path, "reports", suite), None, run_id)
+        report(self.spark, rows).coalesce(1).write.mode("errorifexists").parquet(folder)
+        return folder
+
     def clean_state(self, base: DataFrame | None = None) -> DataFrame | None:
         """Current clean table: the newest version, else ``base``."""
         cur = self.clean.read()
@@ -96,6 +102,8 @@ def stage_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
     rid, run = raw_run(spark, root, run_id)
     rows = evaluate(run, "bronze", staging.bronze_rules(run, cfg, incremental=False))
     gate(rows)
+    wh.save_report(rows, "bronze", rid)
+    wh.save_report(evaluate(run, "expect_raw", suites.bronze_expectations(run, cfg)), "expect_raw", rid)
     load_time = load_time or _now_text()
     staged = staging.stage_rows(run, load_time, cfg)
     wh.quarantine.write(_quarantine_state(wh, run, rid))
@@ -164,6 +172,8 @@ def clean_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
     gate(post)
     folder = None
     if write:
+        wh.save_report(pre + post, "clean", rid)
+        wh.save_report(evaluate(batch, "expect_clean", suites.silver_expectations(batch, cfg)), "expect_clean", rid)
         day = dt.date.fromisoformat(as_of[:10])
         folder = attempt_folder(os.path.join(wh.snapshots, "silver"), day, rid)
         write_snapshot(batch, folder, "clean")
