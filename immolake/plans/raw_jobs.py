@@ -17,7 +17,7 @@ from immolake.operators.analytics import attach_stats
 from immolake.operators.lookup import attach_city, attach_region
 from immolake.sources.tables import distinct_seq, raw_ads, table
 from immolake.sql_text import (
-    D_NUM, D_COUNT, D_CITY_KEY, D_STRIP, duck_title, duck_floor_level, duck_district,
+    ASCII_LIT, D_CITY_KEY, D_COUNT, D_NUM, D_STRIP, DIGITS_LIT, duck_district, duck_floor_level, duck_title,
 )
 
 
@@ -25,6 +25,11 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return distinct_seq(raw_ads(spark, root))
 
 
+def _raw_cols(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """The named raw columns once per ``seq`` (see :func:`_per_record`)."""
+    return _per_record(raw_ads(spark, root).select("seq", *cols))
+
+
 def _per_record(df: DataFrame) -> DataFrame:
     """One output row per arrival number.
 
@@ -268,7 +273,7 @@ def impute_exploratory(spark: SparkSession, root: str) -> DataFrame:
 def price_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per run: monthly, daily and all other price types."""
     t = F.col("prix_type")
-    return _raw(spark, root).groupBy("run_id").agg(
+    return _raw_cols(spark, root, "run_id", "prix_type").groupBy("run_id").agg(
         F.count_if(t == "mensuel").alias("mensuel"),
         F.count_if(t == "journalier").alias("journalier"),
         F.count_if(t.isNull() | ~t.isin("mensuel", "journalier")).alias("autres"))
@@ -284,7 +289,8 @@ FROM (SELECT DISTINCT ON (seq) * FROM raw_ads) GROUP BY run_id
 
 def run_quality_trend(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Per crawl run: counts, failures, repeated links, artefacts and fill rates."""
-    df = _raw(spark, root)
+    df = _raw_cols(spark, root, "run_id", "snapshot_date", "error", "lien", "prix", "ville", "quartier", "surface",
+                   "nb_chambres", "etage")
     lien_counts = (df.where(~X.is_blank("lien")).groupBy("run_id", "lien").count()
                    .groupBy("run_id").agg(F.count_if(F.col("count") > 1).alias("repeated_links")))
 
@@ -322,7 +328,7 @@ QUALIFY row_number() OVER (PARTITION BY lien ORDER BY snapshot_date DESC, seq DE
 
 def repeat_links_across_runs(spark: SparkSession, root: str) -> DataFrame:
     """Listings seen in two or more runs, with how their raw price text changed."""
-    df = _raw(spark, root).where(F.col("error").isNull() & ~X.is_blank("lien"))
+    df = _raw_cols(spark, root, "run_id", "lien", "prix", "error").where(F.col("error").isNull() & ~X.is_blank("lien"))
     return (df.groupBy("lien").agg(
         F.count_distinct("run_id").alias("runs"), F.count(F.lit(1)).alias("rows"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
@@ -342,7 +348,7 @@ GROUP BY lien HAVING count(DISTINCT run_id) >= 2
 
 def approx_distinct_links_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct links per raw city spelling (HyperLogLog++, 1% error)."""
-    df = _raw(spark, root).where(F.col("error").isNull() & ~X.is_blank("lien"))
+    df = _raw_cols(spark, root, "ville", "lien", "error").where(F.col("error").isNull() & ~X.is_blank("lien"))
     key = F.coalesce(F.lower(X.strip_ws("ville")), F.lit(""))
     return df.groupBy(key.alias("city_key")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -391,3 +397,51 @@ a AS (SELECT c.* FROM c, qp WHERE qp.n < 30 OR c.p IS NULL OR c.p BETWEEN qp.lo
 qs AS (SELECT count(sf) AS n, round(quantile_cont(sf, 0.01), 6) AS lo, round(quantile_cont(sf, 0.99), 6) AS hi FROM a)
 SELECT a.seq, a.run_id FROM a, qs WHERE qs.n < 30 OR a.sf IS NULL OR a.sf BETWEEN qs.lo AND qs.hi
 """
+
+
+def _duck_filled(c: str) -> str:
+    return f"count(*) FILTER (WHERE {c} IS NOT NULL AND {D_STRIP.format(c=c)} <> '') / count(*)"
+
+
+RUN_QUALITY_TREND_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM raw_ads),
+rep AS (SELECT run_id, count(*) AS repeated_links FROM (
+  SELECT run_id, lien FROM r WHERE lien IS NOT NULL AND {D_STRIP.format(c='lien')} <> ''
+  GROUP BY run_id, lien HAVING count(*) > 1) GROUP BY run_id)
+SELECT r.run_id, max(snapshot_date) AS snapshot_date, count(*) AS records,
+  count(*) FILTER (WHERE error IS NOT NULL) AS errors, coalesce(any_value(rep.repeated_links), 0) AS repeated_links,
+  count(*) FILTER (WHERE upper({D_STRIP.format(c='ville')}) IN ('COURS ET FORMATIONS', 'STAGES')) AS artefacts,
+  {_duck_filled('prix')} AS fill_prix, {_duck_filled('ville')} AS fill_ville,
+  {_duck_filled('quartier')} AS fill_quartier, {_duck_filled('surface')} AS fill_surface,
+  {_duck_filled('nb_chambres')} AS fill_nb_chambres, {_duck_filled('etage')} AS fill_etage
+FROM r LEFT JOIN rep ON rep.run_id = r.run_id GROUP BY r.run_id
+"""
+
+
+def _duck_whole(c: str) -> str:
+    t = D_STRIP.format(c=c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0*)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS BIGINT) END")
+
+
+_COERCE_SELECT = f"""
+SELECT DISTINCT ON (seq) seq, run_id, lien, ville, quartier,
+  TRY_CAST(nullif(regexp_replace(translate(prix, {DIGITS_LIT}, {ASCII_LIT}), '[^0-9]', '', 'g'), '') AS BIGINT) AS prix,
+  CASE WHEN lower({D_STRIP.format(c='prix_type')}) IN ('journalier', 'mensuel', 'inconnu')
+       THEN lower({D_STRIP.format(c='prix_type')}) END AS prix_type,
+  {_duck_whole('surface')} AS surface, {_duck_whole('nb_chambres')} AS nb_chambres,
+  {_duck_whole('nb_salles_bain')} AS nb_salles_bain, {_duck_whole('etage')} AS etage,
+  {_duck_whole('annee_construction')} AS annee_construction
+FROM raw_ads
+"""
+
+COERCE_RAW_SQL = _COERCE_SELECT
+
+IMPUTE_EXPLORATORY_SQL = f"""
+WITH c AS ({_COERCE_SELECT}),
+m AS (SELECT median(surface) AS ms, median(nb_chambres) AS mc, median(nb_salles_bain) AS mb FROM c),
+e AS (SELECT etage AS me FROM c WHERE etage IS NOT NULL GROUP BY etage ORDER BY count(*) DESC, etage LIMIT 1)
+SELECT seq, coalesce(CAST(surface AS DOUBLE), ms) AS surface, coalesce(CAST(nb_chambres AS DOUBLE), mc) AS nb_chambres,
+  coalesce(CAST(nb_salles_bain AS DOUBLE), mb) AS nb_salles_bain, coalesce(etage, (SELECT me FROM e)) AS etage
+FROM c, m
+"""

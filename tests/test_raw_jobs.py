@@ -18,6 +18,9 @@ CASES = [
     ("price_type_mix", R.price_type_mix, R.PRICE_TYPE_MIX_SQL),
     ("dedup_latest", R.dedup_latest, R.DEDUP_LATEST_SQL),
     ("repeat_links_across_runs", R.repeat_links_across_runs, R.REPEAT_LINKS_ACROSS_RUNS_SQL),
+    ("run_quality_trend", R.run_quality_trend, R.RUN_QUALITY_TREND_SQL),
+    ("coerce_raw", R.coerce_raw, R.COERCE_RAW_SQL),
+    ("impute_exploratory", R.impute_exploratory, R.IMPUTE_EXPLORATORY_SQL),
 ]
 
 
