@@ -513,3 +513,71 @@ def scorecard(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00:00"
         [("missing_columns", not missing, ", ".join(missing) or "none"),
          ("extra_columns", not extra, ", ".join(extra) or "none")], "check string, passed boolean, detail string")
     return rows.unionByName(schema_rows)
+
+
+def _null_profile_sql() -> str:
+    from immolake.config import CLEAN_COLUMNS
+    parts = []
+    for name, dtype in CLEAN_COLUMNS:
+        miss = f"{name} IS NULL" + (f" OR isnan({name})" if dtype == "double" else "")
+        parts.append(f"SELECT '{name}' AS column_name, 100.0 * count(*) FILTER (WHERE {miss}) / count(*) AS null_pct "
+                     f"FROM clean_ads HAVING count(*) > 0")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+_MAJOR = ", ".join(f"'{c}'" for c in DEFAULT.major_cities)
+_REGION_BAD = " OR ".join(f"(ville = '{c}' AND (region_label IS NULL OR region_label <> '{r}'))"
+                          for c, r in DEFAULT.main_city_regions)
+
+CONSISTENCY_CHECKS_SQL = f"""
+SELECT 'region' AS "check", count(*) FILTER (WHERE {_REGION_BAD}) AS errors FROM clean_ads UNION ALL
+SELECT 'major_flag', count(*) FILTER (WHERE (ville IN ({_MAJOR}) AND is_grande_ville = false)
+  OR (ville IS NOT NULL AND ville NOT IN ({_MAJOR}) AND is_grande_ville = true)) FROM clean_ads UNION ALL
+SELECT 'future', count(*) FILTER (WHERE scraped_at > TIMESTAMP '2026-07-01 00:00:00') FROM clean_ads
+"""
+
+IQR_OUTLIERS_SQL = "WITH c AS (SELECT * FROM " + _CLEAN_NN + "), t AS (SELECT count(*) AS rows FROM c)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{x}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, "
+        f"(SELECT count(*) FROM c WHERE {x} < q1 - 1.5 * (q3 - q1) OR {x} > q3 + 1.5 * (q3 - q1)) AS outliers, "
+        f"100.0 * (SELECT count(*) FROM c WHERE {x} < q1 - 1.5 * (q3 - q1) OR {x} > q3 + 1.5 * (q3 - q1)) "
+        f"/ (SELECT rows FROM t) AS pct "
+        f"FROM (SELECT quantile_cont({x}, 0.25) AS q1, quantile_cont({x}, 0.75) AS q3, count({x}) AS n FROM c) "
+        f"WHERE n >= 4"
+        for x in ("prix", "surface_m2", "prix_par_m2"))
+
+BOX_STATS_SQL = f"""
+WITH b AS (SELECT * FROM {_CLEAN_NN} WHERE prix IS NOT NULL AND (ville IS NULL OR upper({D_STRIP.format(c='ville')})
+  NOT IN ('COURS ET FORMATIONS', 'STAGES'))),
+q AS (SELECT ville, count(*) AS n, quantile_cont(prix, 0.25) AS q1, quantile_cont(prix, 0.5) AS median,
+  quantile_cont(prix, 0.75) AS q3 FROM b GROUP BY ville),
+w AS (SELECT q.ville, any_value(n) AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+  min(prix) FILTER (WHERE prix >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+  max(prix) FILTER (WHERE prix <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+  FROM q JOIN b ON b.ville IS NOT DISTINCT FROM q.ville GROUP BY q.ville)
+SELECT w.ville, any_value(w.n) AS n, any_value(w.q1) AS q1, any_value(w.median) AS median, any_value(w.q3) AS q3,
+  any_value(whisker_lo) AS whisker_lo, any_value(whisker_hi) AS whisker_hi,
+  count(*) FILTER (WHERE b.prix < whisker_lo OR b.prix > whisker_hi) AS outliers
+FROM w JOIN b ON b.ville IS NOT DISTINCT FROM w.ville GROUP BY w.ville
+"""
+
+SKEWNESS_SQL = "WITH c AS (SELECT * FROM " + _CLEAN_NN + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS column_name, count({x}) AS n, "
+    f"CASE WHEN count({x}) >= 3 AND stddev_samp({x}) > 0 THEN skewness({x}) END AS skew, "
+    f"(SELECT CASE WHEN count(l) >= 3 AND stddev_samp(l) > 0 THEN skewness(l) END "
+    f"FROM (SELECT ln(1 + {x}) AS l FROM c WHERE {x} > -1)) AS skew_log FROM c"
+    for x in ("prix", "surface_m2", "prix_par_m2"))
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT prix AS x FROM {_CLEAN_NN} WHERE prix IS NOT NULL),
+s AS (SELECT min(x) AS lo, (max(x) - min(x)) / 20 AS w FROM v),
+r AS (SELECT v.x, s.lo, s.w, least(greatest(CAST(floor((v.x - s.lo) / s.w) AS BIGINT) + 1, 1), 20) AS b0 FROM v, s
+      WHERE s.w > 0),
+bn AS (SELECT CASE WHEN x < lo + (b0 - 1) * w THEN b0 - 1 WHEN x >= lo + b0 * w AND b0 < 20 THEN b0 + 1 ELSE b0 END AS b
+       FROM r UNION ALL SELECT 1 FROM v, s WHERE s.w = 0),
+c AS (SELECT b, count(*) AS n FROM bn GROUP BY b)
+SELECT CAST(g.i AS INTEGER) AS bin, s.lo + (g.i - 1) * s.w AS lo, s.lo + g.i * s.w AS hi, coalesce(c.n, 0) AS n
+FROM range(1, 21) g(i) CROSS JOIN s LEFT JOIN c ON c.b = g.i WHERE s.lo IS NOT NULL
+"""

@@ -29,6 +29,12 @@ CASES = [
     ("price_by_city", C.price_by_city, C.PRICE_BY_CITY_SQL),
     ("price_by_district", C.price_by_district, C.PRICE_BY_DISTRICT_SQL),
     ("conform_legacy_rows", C.conform_legacy_rows, C.CONFORM_LEGACY_ROWS_SQL),
+    ("null_profile", C.null_profile, C.NULL_PROFILE_SQL),
+    ("consistency_checks", C.consistency_checks, C.CONSISTENCY_CHECKS_SQL),
+    ("iqr_outliers", C.iqr_outliers, C.IQR_OUTLIERS_SQL),
+    ("box_stats", C.box_stats, C.BOX_STATS_SQL),
+    ("skewness", C.skewness, C.SKEWNESS_SQL),
+    ("histogram", C.histogram, C.HISTOGRAM_SQL),
 ]
 
 
