@@ -581,3 +581,29 @@ c AS (SELECT b, count(*) AS n FROM bn GROUP BY b)
 SELECT CAST(g.i AS INTEGER) AS bin, s.lo + (g.i - 1) * s.w AS lo, s.lo + g.i * s.w AS hi, coalesce(c.n, 0) AS n
 FROM range(1, 21) g(i) CROSS JOIN s LEFT JOIN c ON c.b = g.i WHERE s.lo IS NOT NULL
 """
+
+
+_ML_FEATURES = ("log_surface", "surface_m2", "nb_chambres", "nb_salles_bain", "total_rooms", "is_meuble", "is_bureau",
+                "is_grande_ville", "has_surface", "ville_target_enc", "categorie_prix_enc", "prix_type_enc")
+
+ML_DATASET_SQL = f"""
+WITH b AS (SELECT * FROM {_BASE} WHERE prix IS NOT NULL),
+f AS (SELECT lien, ville, CASE WHEN prix > -1 THEN ln(1 + prix) END AS log_prix,
+  CAST(CASE WHEN surface_m2 > -1 THEN ln(1 + surface_m2) END AS DOUBLE) AS log_surface,
+  CAST(surface_m2 AS DOUBLE) AS surface_m2, CAST(nb_chambres AS DOUBLE) AS nb_chambres,
+  CAST(nb_salles_bain AS DOUBLE) AS nb_salles_bain,
+  CAST(coalesce(nb_chambres, 0) + coalesce(nb_salles_bain, 0) AS DOUBLE) AS total_rooms,
+  CASE WHEN contains(lower(titre), 'meubl') THEN 1.0 ELSE 0.0 END AS is_meuble,
+  CASE WHEN regexp_matches(lower(titre), 'bureau|local|plateau|commercial|professionnel') THEN 1.0 ELSE 0.0 END AS is_bureau,
+  CAST(CAST(is_grande_ville AS INTEGER) AS DOUBLE) AS is_grande_ville,
+  CASE WHEN surface_m2 IS NOT NULL THEN 1.0 ELSE 0.0 END AS has_surface,
+  CAST(CASE categorie_prix WHEN 'Très Bas' THEN 0 WHEN 'Bas' THEN 1 WHEN 'Moyen' THEN 2 WHEN 'Élevé' THEN 3
+    WHEN 'Luxe' THEN 4 WHEN 'Inconnu' THEN -1 END AS DOUBLE) AS categorie_prix_enc,
+  CAST(CASE prix_type WHEN 'journalier' THEN 0 WHEN 'mensuel' THEN 1 WHEN 'inconnu' THEN -1 END AS DOUBLE) AS prix_type_enc
+  FROM b),
+t AS (SELECT ville, median(log_prix) AS enc FROM f WHERE ville IS NOT NULL AND log_prix IS NOT NULL GROUP BY ville),
+g AS (SELECT f.*, t.enc AS ville_target_enc FROM f LEFT JOIN t ON t.ville = f.ville),
+m AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in _ML_FEATURES)} FROM g),
+z AS (SELECT lien, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in _ML_FEATURES)}, log_prix FROM g, m)
+SELECT * FROM z WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _ML_FEATURES + ("log_prix",))}
+"""

@@ -35,6 +35,7 @@ CASES = [
     ("box_stats", C.box_stats, C.BOX_STATS_SQL),
     ("skewness", C.skewness, C.SKEWNESS_SQL),
     ("histogram", C.histogram, C.HISTOGRAM_SQL),
+    ("ml_dataset", C.ml_dataset, C.ML_DATASET_SQL),
 ]
 
 
@@ -84,3 +85,29 @@ def test_skewness_matches_pandas(spark, root):
         assert abs(got[c]["skew"] - x.skew()) < 1e-9
         lx = np.log1p(x[x > -1])
         assert abs(got[c]["skew_log"] - lx.skew()) < 1e-9
+
+
+def test_approx_quantiles_within_rank_bound(spark, root):
+    import numpy as np
+    pdf = spark.read.parquet(f"{root}/clean_ads.parquet").select("ville", "prix").toPandas().dropna()
+    for r in C.approx_price_quantiles_by_city(spark, root).collect():
+        x = np.sort(pdf.loc[pdf.ville == r["ville"], "prix"].to_numpy())
+        n = len(x)
+        assert r["n"] == n and r["p10"] <= r["p50"] <= r["p90"]
+        for q, v in ((0.1, r["p10"]), (0.5, r["p50"]), (0.9, r["p90"])):
+            ranks = np.nonzero(x == v)[0] + 1
+            assert len(ranks) and min(abs(ranks - q * n)) <= 0.01 * n + 1
+
+
+def test_approx_distinct_links_close_to_exact(spark, root):
+    from pyspark.sql import functions as F
+    from immolake.functions.text import strip_ws
+    from immolake.plans import raw_jobs as R
+    raw = spark.read.parquet(f"{root}/raw_ads.parquet").dropDuplicates(["seq"])
+    raw = raw.where(F.col("error").isNull() & F.col("lien").isNotNull() & (strip_ws("lien") != ""))
+    exact = {r[0]: (r[1], r[2]) for r in raw.groupBy(F.coalesce(F.lower(strip_ws("ville")), F.lit("")))
+             .agg(F.count(F.lit(1)), F.count_distinct("lien")).collect()}
+    got = R.approx_distinct_links_by_city(spark, root).collect()
+    ok = sum(1 for r in got if abs(r["links"] - exact[r["city_key"]][1]) <= 0.05 * exact[r["city_key"]][1])
+    assert ok >= 0.95 * len(got)
+    assert all(r["rows"] == exact[r["city_key"]][0] and r["links"] >= 1 for r in got)
