@@ -607,3 +607,36 @@ m AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in _ML_FEATURES)} FROM g),
 z AS (SELECT lien, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in _ML_FEATURES)}, log_prix FROM g, m)
 SELECT * FROM z WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _ML_FEATURES + ("log_prix",))}
 """
+
+
+LOAD_FEATURE_STORE_SQL = f"""
+SELECT lien, titre, prix, prix_type, ville, quartier, surface_m2, nb_chambres, nb_salles_bain, etage, scraped_at,
+  prix_par_m2, categorie_prix FROM {_CLEAN_NN}
+"""
+
+_FEATURE_ROWS = f"""(SELECT CASE WHEN prix > -1 THEN ln(1 + prix) END AS log_prix,
+  CASE WHEN surface_m2 > -1 THEN ln(1 + surface_m2) END AS log_surface, surface_m2, nb_chambres, nb_salles_bain,
+  CAST(coalesce(nb_chambres, 0) + coalesce(nb_salles_bain, 0) AS INTEGER) AS total_rooms, prix_par_m2,
+  CASE WHEN nb_chambres > 0 THEN prix / nb_chambres END AS prix_par_chambre,
+  CASE WHEN contains(lower(titre), 'meubl') THEN 1 ELSE 0 END AS is_meuble,
+  CASE WHEN regexp_matches(lower(titre), 'bureau|local|plateau|commercial|professionnel') THEN 1 ELSE 0 END AS is_bureau,
+  CAST(is_grande_ville AS INTEGER) AS is_grande_ville,
+  CASE WHEN surface_m2 IS NOT NULL THEN 1 ELSE 0 END AS has_surface FROM {_BASE})"""
+
+
+def _duck_corr(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    cond = (f"count(*) FILTER (WHERE {both}) >= 2 AND stddev_samp({a}) FILTER (WHERE {both}) > 0 "
+            f"AND stddev_samp({b}) FILTER (WHERE {both}) > 0")
+    value = "1.0" if a == b else f"corr({a}, {b}) FILTER (WHERE {both})"
+    return f"CASE WHEN {cond} THEN {value} END"
+
+
+CORRELATION_MATRIX_SQL = "WITH f AS " + _FEATURE_ROWS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {_duck_corr(a, b)} AS corr FROM f"
+    for a in _CORR_COLS for b in _CORR_COLS)
+
+TARGET_CORRELATION_SQL = "WITH f AS " + _FEATURE_ROWS + ",\nc AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS feature, {_duck_corr(x, 'log_prix')} AS corr FROM f" for x in _TARGET_FEATURES) + """)
+SELECT feature, corr, CAST(row_number() OVER (ORDER BY abs(corr) DESC NULLS LAST, feature) AS INTEGER) AS rank FROM c
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.session import fresh_dir
+from immolake.sql_text import D_STRIP
 from immolake.streaming import staging_stream as S
 
 
@@ -48,3 +49,26 @@ def stream_city_daily_counts(spark: SparkSession, root: str, work: str | None =
     """Distinct listings per scrape day and raw city spelling, late rows dropped."""
     counts, _ = run_city_counts(spark, root, work or fresh_dir(spark, "stream_city"), "raw_ads.parquet")
     return counts
+
+
+# The final tables of the two streams, stated as batch SQL over the same records.
+_STRIP_LIEN, _STRIP_VILLE = D_STRIP.format(c="lien"), D_STRIP.format(c="ville")
+
+STREAM_STAGE_RAW_ADS_SQL = f"""
+SELECT lien, titre, prix, coalesce(prix_type, 'mensuel') AS prix_type, ville, quartier, surface, nb_chambres,
+  nb_salles_bain, etage, scraped_at, run_id, seq
+FROM (SELECT DISTINCT ON (seq) * FROM raw_ads)
+WHERE error IS NULL AND lien IS NOT NULL AND {_STRIP_LIEN} <> ''
+QUALIFY row_number() OVER (PARTITION BY lien ORDER BY seq DESC) = 1
+"""
+
+STREAM_CITY_DAILY_COUNTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM raw_ads
+           WHERE error IS NULL AND lien IS NOT NULL AND {_STRIP_LIEN} <> ''
+             AND regexp_full_match(substring(scraped_at, 1, 19), '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}')),
+e AS (SELECT *, CAST(try_strptime(replace(substring(scraped_at, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS DATE) AS day
+      FROM r)
+SELECT day, coalesce(lower({_STRIP_VILLE}), '') AS city_key, count(DISTINCT lien) AS listings
+FROM e WHERE day IS NOT NULL AND date_diff('day', day, snapshot_date) <= 2
+GROUP BY ALL
+"""

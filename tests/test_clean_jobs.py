@@ -36,6 +36,8 @@ CASES = [
     ("skewness", C.skewness, C.SKEWNESS_SQL),
     ("histogram", C.histogram, C.HISTOGRAM_SQL),
     ("ml_dataset", C.ml_dataset, C.ML_DATASET_SQL),
+    ("correlation_matrix", C.correlation_matrix, C.CORRELATION_MATRIX_SQL),
+    ("target_correlation", C.target_correlation, C.TARGET_CORRELATION_SQL),
 ]
 
 
@@ -111,3 +113,8 @@ def test_approx_distinct_links_close_to_exact(spark, root):
     ok = sum(1 for r in got if abs(r["links"] - exact[r["city_key"]][1]) <= 0.05 * exact[r["city_key"]][1])
     assert ok >= 0.95 * len(got)
     assert all(r["rows"] == exact[r["city_key"]][0] and r["links"] >= 1 for r in got)
+
+
+def test_feature_store_matches_sql(spark, root, con, tmp_path):
+    from immolake.plans.load_jobs import load_feature_store
+    assert_same(load_feature_store(spark, root, str(tmp_path / "wh")), con, C.LOAD_FEATURE_STORE_SQL)

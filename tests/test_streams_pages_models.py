@@ -113,3 +113,10 @@ def test_importances_sum_to_one(spark, root):
     rows = MJ.feature_importance(spark, root).collect()
     assert len(rows) == 12 and math.isclose(sum(r["importance"] for r in rows), 1.0, rel_tol=1e-9)
     assert [r["rank"] for r in rows] == list(range(1, 13))
+
+
+def test_streams_match_sql(spark, root, tmp_path):
+    from helpers import assert_same, duck
+    con = duck(root)
+    assert_same(S.stream_stage_raw_ads(spark, root, str(tmp_path / "a")), con, S.STREAM_STAGE_RAW_ADS_SQL)
+    assert_same(S.stream_city_daily_counts(spark, root, str(tmp_path / "b")), con, S.STREAM_CITY_DAILY_COUNTS_SQL)
