@@ -177,3 +177,24 @@ def regex_escape_words(words) -> str:
 def is_artefact_upper(ville: Column | str, cfg: MarketConfig = DEFAULT) -> Column:
     """Trimmed, upper-cased city is one of the scraper artefacts."""
     return F.upper(strip_ws(col_(ville))).isin(*cfg.upper_artefact_cities)
+
+
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})"
+_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})"
+
+
+def parse_iso_ntz(c: Column | str, date_only: bool = False) -> Column:
+    """Zone-less timestamp from ISO text ``yyyy-MM-dd[T ]HH:mm:ss`` (anything
+    after the seconds, such as an offset, is ignored); invalid dates give null.
+
+    Built from the text's fields, so the session time zone never shifts a
+    wall-clock time (no daylight-saving gaps).  With ``date_only`` a bare date
+    reads as midnight.
+    """
+    t = strip_ws(col_(c))
+    parts = [F.regexp_extract(t, _ISO, i).try_cast("int") for i in range(1, 7)]
+    ts = F.try_make_timestamp_ntz(*parts)
+    if date_only:
+        d = [F.regexp_extract(t, _ISO_DATE, i).try_cast("int") for i in range(1, 4)]
+        ts = F.coalesce(ts, F.try_make_timestamp_ntz(*d, F.lit(0), F.lit(0), F.lit(0)))
+    return ts

@@ -119,10 +119,10 @@ def band_by_city(dash: DataFrame) -> DataFrame:
 
 
 def collection_rate(dash: DataFrame) -> DataFrame:
-    ts = F.col("scraped_at").cast("timestamp")
     agg = dash.agg(F.min("scraped_at").alias("first_scrape"), F.max("scraped_at").alias("last_scrape"),
-                   ((F.unix_micros(F.max(ts)) - F.unix_micros(F.min(ts))) / 60e6).alias("minutes"),
                    F.count(F.lit(1)).alias("_rows"))
+    # Zone-less difference: no daylight-saving hour is gained or lost.
+    agg = agg.withColumn("minutes", F.timestamp_diff("MICROSECOND", "first_scrape", "last_scrape") / 60e6)
     return agg.where(F.col("first_scrape").isNotNull()).select(
         "first_scrape", "last_scrape", F.col("minutes").cast("double").alias("minutes"),
         F.when(F.col("minutes") != 0, F.col("_rows") / F.col("minutes")).alias("per_minute"))

@@ -18,6 +18,12 @@ RAW_TEXT_FIELDS = ("titre", "prix", "prix_type", "ville", "quartier", "surface",
                    "nb_salles_bain", "etage", "scraped_at")
 
 
+def utc_now_text() -> str:
+    """The current UTC time as zone-less ISO text (the clock of a load)."""
+    import datetime as dt
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def newest_run(raw: DataFrame) -> str | None:
     """The run with the greatest (snapshot_date, run_id)."""
     row = raw.agg(F.max(F.struct("snapshot_date", "run_id")).alias("m")).collect()[0]["m"]
@@ -43,9 +49,8 @@ def bronze_rules(df: DataFrame, cfg: MarketConfig = DEFAULT, as_of: str | None =
 
     prix, ville, lien, ts = c("prix"), c("ville"), c("lien"), c("scraped_at")
     good_city = ~X.is_blank(ville) & ~X.is_artefact_upper(ville, cfg)
-    ts_text = F.substring(F.regexp_replace(X.strip_ws(ts), "T", " "), 1, 19)
-    ts_val = F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    now = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
+    ts_val = X.parse_iso_ntz(ts)
+    now = F.lit(as_of or utc_now_text()).cast("timestamp_ntz")
     rules = []
     if not incremental:
         rules.append(Rule("min_records", "hard", kind="count", min_rows=5))

@@ -60,9 +60,6 @@ def start_staging(stream: DataFrame, table_path: str, checkpoint: str, quarantin
     return table, (q1, q2)
 
 
-EVENT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
 def city_day_rows(stream: DataFrame, max_late_days: int = 2) -> tuple[DataFrame, DataFrame]:
     """(on-time rows, late rows) with their event day and city key.
 
@@ -70,9 +67,7 @@ def city_day_rows(stream: DataFrame, max_late_days: int = 2) -> tuple[DataFrame,
     between date and time).  A row is late when its event day is more than
     ``max_late_days`` before the day it arrived (``snapshot_date``).
     """
-    txt = F.regexp_replace(F.substring("scraped_at", 1, 19), "T", " ")
-    ok_text = F.substring("scraped_at", 1, 19).rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$")
-    ev = F.when(ok_text, F.try_to_timestamp(txt, F.lit(EVENT_FORMAT)))
+    ev = X.parse_iso_ntz(F.substring("scraped_at", 1, 19))
     base = (stream.where(_good(stream))
             .withColumn("event_time", ev).where(F.col("event_time").isNotNull())
             .withColumn("day", F.to_date("event_time"))

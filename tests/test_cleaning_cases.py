@@ -130,3 +130,17 @@ def test_price_per_m2_half_even(spark):
     df = spark.createDataFrame([(1.015 * 100, 100.0), (5000.0, 80.0), (100.0, 0.0), (None, 10.0)], "p double, s double")
     got = [r[0] for r in df.select(X.price_per_m2("p", "s")).collect()]
     assert got[1] == 62.5 and got[2] is None and got[3] is None
+
+
+def test_timestamps_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([("2026-03-08T02:30:00",), ("2026-03-08 04:00:00+01:00",), ("2026-02-30 10:00:00",),
+                                ("2026-05-02",), ("not a timestamp",)], "v string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(X.parse_iso_ntz("v", date_only=True)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    import datetime as dt
+    assert got == [dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 3, 8, 4, 0), None, dt.datetime(2026, 5, 2),
+                   None]
