@@ -90,7 +90,7 @@ def median_m2_by_city(dash: DataFrame) -> DataFrame:
 
 
 def property_type(titre: Column | str, cfg: MarketConfig = DEFAULT) -> Column:
-    """M3: ordered keyword rules on the lower-cased title."""
+    """Ordered keyword rules on the lower-cased title."""
     t = F.lower(X.col_(titre))
     office = X.contains_any(t, cfg.office_words + ("immeuble",))
     return (F.when(t.isNull(), F.lit("Autre"))
@@ -168,7 +168,7 @@ def cumulative_listings(dash: DataFrame) -> DataFrame:
 
 
 def numeric_features(df: DataFrame) -> DataFrame:
-    """M1 columns added to ``df``."""
+    """Numeric model features added to ``df``."""
     def log1p_(c):
         return F.when(F.col(c) > -1, F.log1p(c))
     return df.withColumns({
@@ -182,7 +182,7 @@ def numeric_features(df: DataFrame) -> DataFrame:
 
 
 def title_flags(df: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """M2: furnished and office flags from the lower-cased title."""
+    """Furnished and office flags from the lower-cased title."""
     t = F.lower(F.col("titre"))
     return df.withColumns({
         "is_meuble": F.when(t.contains(cfg.furnished_word), 1).otherwise(0),
@@ -191,7 +191,7 @@ def title_flags(df: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
 
 
 def ordinal_encode(df: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """M4: price band 0..4 (Inconnu -1) and price type (journalier 0, mensuel 1, inconnu -1)."""
+    """Price band 0..4 (Inconnu -1) and price type (journalier 0, mensuel 1, inconnu -1)."""
     band = None
     for i, lab in enumerate(cfg.band_order):
         band = F.when(F.col("categorie_prix") == lab, i) if band is None else band.when(F.col("categorie_prix") == lab, i)
@@ -202,7 +202,7 @@ def ordinal_encode(df: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
 
 
 def target_encode(df: DataFrame) -> DataFrame:
-    """M5: median log price of the row's city (null city: null)."""
+    """Median log price of the row's city (null city: null)."""
     med = df.where(F.col("ville").isNotNull() & F.col("log_prix").isNotNull()) \
         .groupBy("ville").agg(F.median("log_prix").alias("ville_target_enc"))
     return df.join(med, "ville", "left")
@@ -216,7 +216,7 @@ def model_frame(clean: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
 
 
 def ml_dataset(clean: DataFrame, cfg: MarketConfig = DEFAULT, with_prix: bool = False) -> tuple[DataFrame, DataFrame]:
-    """M6: the twelve features as doubles with nulls filled by the feature
+    """The twelve features as doubles with nulls filled by the feature
     median, the target, rows with remaining gaps dropped.
 
     Returns ``(rows, fill_report)``; the report has one row per feature with the
@@ -450,7 +450,7 @@ def find_duplicates(clean: DataFrame) -> DataFrame:
 
 
 def business_rule_exprs(cfg: MarketConfig = DEFAULT) -> list[tuple[str, Column]]:
-    """V6: the eleven rules, each as a 'row violates' predicate (null operands do not violate)."""
+    """The eleven rules, each as a 'row violates' predicate (null operands do not violate)."""
     p, s, t = F.col("prix"), F.col("surface_m2"), F.col("prix_type")
     ch, sb, lien, v = F.col("nb_chambres"), F.col("nb_salles_bain"), F.col("lien"), F.col("ville")
 

@@ -29,7 +29,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
 
 def attach_city(df: DataFrame, aliases: DataFrame, source: str = "ville", out: str = "ville",
                 checked: bool = True) -> DataFrame:
-    """Standardise ``source`` into ``out`` through the alias table (C3)."""
+    """Standardise ``source`` into ``out`` through the alias table."""
     from immolake.functions.text import city_key, standardize_city
     al = aliases.select(F.col("alias").alias("_alias"), F.col("ville").alias("_alias_ville"))
     al = broadcast_if_small(al) if checked else al
@@ -40,7 +40,7 @@ def attach_city(df: DataFrame, aliases: DataFrame, source: str = "ville", out: s
 
 def attach_region(df: DataFrame, regions: DataFrame, city: str = "ville",
                   default_region: str = "Autre", checked: bool = True) -> DataFrame:
-    """Region label and major-city flag by exact city match (C10)."""
+    """Region label and major-city flag by exact city match."""
     rg = regions.select(F.col("ville").alias("_rg_ville"), F.col("region_label").alias("_rg_label"),
                         F.col("is_grande_ville").alias("_rg_flag"))
     rg = broadcast_if_small(rg) if checked else rg

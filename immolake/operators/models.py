@@ -23,13 +23,13 @@ def hash_bucket(key: str, seed: int, buckets: int) -> F.Column:
 
 
 def split_folds(rows: DataFrame, seed: int = DEFAULT.seed, test_pct: int = 20) -> DataFrame:
-    """M7: fold ``test`` for about ``test_pct``% of links, else ``train``."""
+    """Fold ``test`` for about ``test_pct``% of links, else ``train``."""
     return rows.withColumn("fold", F.when(hash_bucket("lien", seed, 10_000) < test_pct * 100, "test")
                            .otherwise("train"))
 
 
 def standard_scale(rows: DataFrame, features: list[str]) -> DataFrame:
-    """M8: long form (lien, feature, fold, x, z); z uses the train rows' mean
+    """Long form (lien, feature, fold, x, z); z uses the train rows' mean
     and population deviation (a zero deviation counts as 1)."""
     stack = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in features)
     long = rows.selectExpr("lien", "fold", f"stack({len(features)}, {stack}) as (feature, x)")
@@ -45,7 +45,7 @@ def assemble(rows: DataFrame, features: list[str]) -> DataFrame:
 
 
 def median_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
-    """M9: every prediction is the training median of the target."""
+    """Every prediction is the training median of the target."""
     med = train.agg(F.median(TARGET).alias("prediction"), F.count(F.lit(1)).alias("_n"))
     if med.collect()[0]["_n"] == 0:
         raise ValueError("baseline model: no training rows")
@@ -53,7 +53,7 @@ def median_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def ridge(train: DataFrame, features: list[str], alpha: float = 1.0):
-    """M10: minimises ``sum (y - b - x.w)^2 + alpha * |w|^2`` on unscaled features.
+    """Minimises ``sum (y - b - x.w)^2 + alpha * |w|^2`` on unscaled features.
 
     MLlib minimises ``1/(2n) sum (...)^2 + regParam/2 |w|^2`` with the label
     scaled by its deviation, so ``regParam = alpha * sd(y) / n`` gives the
@@ -69,7 +69,7 @@ def ridge(train: DataFrame, features: list[str], alpha: float = 1.0):
 
 def random_forest(train: DataFrame, features: list[str], trees: int = 100, seed: int = DEFAULT.seed,
                   max_depth: int = 12):
-    """M11: bootstrap forest, every feature considered at each split."""
+    """Bootstrap forest, every feature considered at each split."""
     rf = RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=trees, seed=seed,
                                featureSubsetStrategy="all", bootstrap=True, maxDepth=max_depth, maxBins=64,
                                subsamplingRate=1.0)
@@ -88,7 +88,7 @@ class MeanOffsetModel:
 
 def gradient_boosting(train: DataFrame, features: list[str], stages: int = 100, depth: int = 3,
                       rate: float = 0.1, seed: int = DEFAULT.seed) -> MeanOffsetModel:
-    """M12: squared-error boosting from the training mean."""
+    """Squared-error boosting from the training mean."""
     mean = float(train.agg(F.avg(TARGET)).collect()[0][0])
     gb = GBTRegressor(featuresCol="features", labelCol="_resid", maxIter=stages, maxDepth=depth, stepSize=rate,
                       seed=seed, lossType="squared", maxBins=64)
@@ -114,7 +114,7 @@ def scores(pred: DataFrame) -> tuple[float | None, float | None]:
 
 def cross_validate(rows: DataFrame, features: list[str], k: int = 5, seed: int = DEFAULT.seed,
                    trees: int = 100, stages: int = 100, parallel: int = 5) -> list[tuple]:
-    """M13: per model, the mean fold R-squared (3 places) and MAE (4 places).
+    """Per model, the mean fold R-squared (3 places) and MAE (4 places).
 
     Folds are a hash of the link (seed + 1), independent of the train/test
     split.  The twenty fits are independent Spark jobs, submitted from

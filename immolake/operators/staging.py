@@ -41,7 +41,7 @@ def blank_link(c: Column | str = "lien") -> Column:
 
 def bronze_rules(df: DataFrame, cfg: MarketConfig = DEFAULT, as_of: str | None = None,
                  incremental: bool = False) -> list[Rule]:
-    """V1: four hard and eight soft rules on a raw run."""
+    """Four hard and eight soft rules on a raw run."""
     cols = set(df.columns)
 
     def c(name):
@@ -100,7 +100,7 @@ def pick_per_link(df: DataFrame, order: str = "seq", first: bool = True,
 
 
 def stage_rows(run: DataFrame, load_time: str | None = None, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """F1, D1, W1 projection: drop failed and unlinked records, keep the first
+    """Staging projection: drop failed and unlinked records, keep the first
     record per link, default the price type, stamp the load time."""
     good = run.where(F.col("error").isNull() & ~blank_link())
     picked = pick_per_link(good)
@@ -112,7 +112,7 @@ def stage_rows(run: DataFrame, load_time: str | None = None, cfg: MarketConfig =
 
 
 def pre_clean_rules(cfg: MarketConfig = DEFAULT, columns: set[str] | None = None) -> list[Rule]:
-    """V2: three hard and three soft rules on a staged run."""
+    """Three hard and three soft rules on a staged run."""
     cols = columns or set()
 
     def c(name):
@@ -129,7 +129,7 @@ def pre_clean_rules(cfg: MarketConfig = DEFAULT, columns: set[str] | None = None
 
 
 def dedup_last(df: DataFrame, order: str = "seq") -> DataFrame:
-    """D3: the last row per ``lien`` in arrival order (null links form one group)."""
+    """The last row per ``lien`` in arrival order (null links form one group)."""
     if order not in df.columns:
         return df
     fields = tuple(c for c in df.columns if c != "lien")

@@ -94,7 +94,7 @@ def expect_raw(spark: SparkSession, root: str, run_id: str | None = None, max_ro
 
 def stage_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None = None,
               load_time: str | None = None, cfg: MarketConfig = DEFAULT) -> tuple[str, DataFrame, DataFrame]:
-    """V1 gate, quarantine, first record per link, upsert into staging.
+    """Bronze gate, quarantine, first record per link, upsert into staging.
 
     Returns ``(run_id, staged rows of the run, rule report)``.  Nothing is
     written when a hard rule fails.
