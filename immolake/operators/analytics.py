@@ -320,15 +320,27 @@ def skewness(clean: DataFrame, columns: tuple[str, ...] = DOUBLE_COLS) -> DataFr
 
 
 def value_counts(clean: DataFrame, top_districts: int = 10) -> DataFrame:
-    dims = ("ville", "region_label", "categorie_prix", "prix_type", "quartier")
+    """Frequencies of city, region, band and price type, ranked, plus the most
+    common districts.
+
+    The four small dimensions (their distinct values are bounded by geography
+    and the band and type lists) are ranked with a window per dimension over
+    the counts.  Districts are not bounded, so they go through a distributed
+    top-k (per-partition top rows, then a small merge) instead.
+    """
+    dims = ("ville", "region_label", "categorie_prix", "prix_type")
     stack = ", ".join(f"'{d}', `{d}`" for d in dims)
     long = clean.selectExpr(f"stack({len(dims)}, {stack}) as (dimension, value)").where(F.col("value").isNotNull())
-    long = long.where((F.col("dimension") != "quartier") | (F.col("value") != ""))
     counts = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("n"))
-    # Windows over the aggregated counts, partitioned by dimension.
     ranked = counts.withColumn("rank", F.row_number().over(
         Window.partitionBy("dimension").orderBy(F.desc("n"), F.asc("value"))).cast("int"))
-    return ranked.where((F.col("dimension") != "quartier") | (F.col("rank") <= top_districts))
+    districts = (clean.where(F.col("quartier").isNotNull() & (F.col("quartier") != ""))
+                 .groupBy(F.col("quartier").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+                 .orderBy(F.desc("n"), F.asc("value")).limit(top_districts))
+    # At most ``top_districts`` rows remain: numbering them is cheap.
+    top = districts.select(F.lit("quartier").alias("dimension"), "value", "n", F.row_number().over(
+        Window.partitionBy(F.lit(1)).orderBy(F.desc("n"), F.asc("value"))).cast("int").alias("rank"))
+    return ranked.unionByName(top)
 
 
 def top_prices(clean: DataFrame, k: int = 5) -> DataFrame:
