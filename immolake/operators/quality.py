@@ -86,7 +86,7 @@ def evaluate(df: DataFrame, suite: str, rules: list[Rule]) -> list[tuple]:
             ratio = (checked - failed) / checked if checked else 1.0
             passed = ratio >= r.min_ratio if r.min_ratio is not None else failed == 0
             out.append((suite, r.name, r.severity, checked, failed, ratio,
-                        r.min_ratio if r.min_ratio is not None else None, passed))
+                        float(r.min_ratio) if r.min_ratio is not None else None, passed))
         elif r.kind == "count":
             ok = (r.min_rows is None or n >= r.min_rows) and (r.max_rows is None or n <= r.max_rows)
             out.append((suite, r.name, r.severity, n, 0 if ok else 1, float(n),
@@ -103,7 +103,8 @@ def evaluate(df: DataFrame, suite: str, rules: list[Rule]) -> list[tuple]:
             v = row[f"v{i}"]
             v = float(v) if v is not None else None
             ok = v is None or r.max_value is None or v <= r.max_value
-            out.append((suite, r.name, r.severity, n, 0 if ok else 1, v, r.max_value, ok))
+            out.append((suite, r.name, r.severity, n, 0 if ok else 1, v,
+                        float(r.max_value) if r.max_value is not None else None, ok))
         elif r.kind == "dup":
             k = F.col(r.key)
             keyed = df.where(k.isNotNull() & (F.trim(k) != "")).groupBy(k).count().where("count > 1")

@@ -71,8 +71,12 @@ def bronze_rules(df: DataFrame, cfg: MarketConfig = DEFAULT, as_of: str | None =
              | ts_val.isNull() | (ts_val > now)),
         Rule("artefact_villes", "soft", failed=X.strip_ws(ville).isin(*cfg.clean_artefact_cities)),
     ]
+    # One rule over the six secondary fields: the number of them filled in under 40% of records.
+    under = None
     for f in ("quartier", "surface", "nb_chambres", "nb_salles_bain", "etage", "prix_type"):
-        rules.append(Rule(f"fill_rate_{f}", "soft", failed=X.is_blank(c(f)), min_ratio=0.4))
+        low = F.when(F.count_if(~X.is_blank(c(f))) < 0.4 * F.count(F.lit(1)), 1).otherwise(0)
+        under = low if under is None else under + low
+    rules.append(Rule("soft_fill_rates", "soft", kind="ratio", value=under, max_value=0))
     return rules
 
 

@@ -63,7 +63,7 @@ def test_post_clean_drop_rate(spark):
     for kept, ok in ((4, True), (2, False)):
         df = _clean(spark, [_clean_row(f"https://www.annonces-immo.example/{i}.htm") for i in range(kept)])
         rows = evaluate(df, "t", post_clean_rules(df, 20, "2026-06-01 00:00:00"))
-        assert {r[1]: r[7] for r in rows}["max_drop_rate"] is ok
+        assert {r[1]: r[7] for r in rows}["min_rows"] is ok
 
 
 def test_same_natural_key_same_id(spark):
@@ -128,3 +128,14 @@ def test_batch_load_resumes_after_a_stop(spark, root, tmp_path):
     fact = wh.fact.read()
     assert W.orphans(fact, wh.dim_location.read(), wh.dim_characteristics.read(), wh.dim_date.read()) == \
         {"id_localisation": 0, "id_caracteristiques": 0, "id_temps": 0}
+
+
+def test_rule_counts_per_suite(spark, root):
+    from immolake.plans import load_jobs as LJ
+    raw = LJ.validate_raw_batch(spark, root).where("severity IN ('hard', 'soft')")
+    sev = {r["severity"]: r["count"] for r in raw.groupBy("severity").count().collect()}
+    assert sev == {"hard": 4, "soft": 8}
+    clean = LJ.validate_clean(spark, root).where("rule <> 'summary_drop_rate'")
+    sev = {r["severity"]: r["count"] for r in clean.groupBy("severity").count().collect()}
+    assert sev["hard"] == 8 and sev["soft"] + sev.get("info", 0) == 8
+    assert LJ.expect_raw(spark, root).count() == 15 and LJ.expect_clean(spark, root).count() == 25
