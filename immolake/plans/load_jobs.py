@@ -20,7 +20,7 @@ from immolake.operators import analytics as A
 from immolake.operators import cleaning, staging, suites
 from immolake.operators import warehouse as W
 from immolake.operators.quality import evaluate, gate, report
-from immolake.session import fresh_dir
+from immolake.session import fresh_dir, shared_dir
 from immolake.operators.lookup import known_subset
 from immolake.sources.snapshots import VersionedTable, attempt_folder, write_snapshot
 from immolake.sources.tables import raw_ads, table
@@ -100,14 +100,20 @@ def stage_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
     written when a hard rule fails.
     """
     rid, run = raw_run(spark, root, run_id)
-    rows = evaluate(run, "bronze", staging.bronze_rules(run, cfg, incremental=False))
-    gate(rows)
-    wh.save_report(rows, "bronze", rid)
-    wh.save_report(evaluate(run, "expect_raw", suites.bronze_expectations(run, cfg)), "expect_raw", rid)
-    load_time = load_time or _now_text()
-    staged = staging.stage_rows(run, load_time, cfg)
-    wh.quarantine.write(_quarantine_state(wh, run, rid))
-    wh.staging.upsert(staged, "lien")
+    # The run feeds the rule suites, the quarantine and the staging pick: scan and
+    # de-duplicate it once (recomputed from the scan if an executor is lost).
+    run = run.persist()
+    try:
+        rows = evaluate(run, "bronze", staging.bronze_rules(run, cfg, incremental=False))
+        gate(rows)
+        wh.save_report(rows, "bronze", rid)
+        wh.save_report(evaluate(run, "expect_raw", suites.bronze_expectations(run, cfg)), "expect_raw", rid)
+        load_time = load_time or _now_text()
+        staged = staging.stage_rows(run, load_time, cfg)
+        wh.quarantine.write(_quarantine_state(wh, run, rid))
+        wh.staging.upsert(staged, "lien")
+    finally:
+        run.unpersist()
     out = wh.staging.read().where(F.col("run_id") == rid)
     return rid, out.select(*staged.columns), report(spark, rows)
 
@@ -167,7 +173,10 @@ def clean_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
                                       table(spark, root, "city_regions"), as_of, cfg)
     state = wh.clean_state(base_clean)
     batch = _assign_ids(cleaned, state).withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
-    batch = batch.select(*[F.col(n).cast(t).alias(n) for n, t in CLEAN_COLUMNS]).persist()
+    # Cut the long cleaning lineage once: the gate, the reports and the writes
+    # below then plan and read a short plan (checkpoint files in the shared folder).
+    shared_dir(spark)
+    batch = batch.select(*[F.col(n).cast(t).alias(n) for n, t in CLEAN_COLUMNS]).checkpoint(eager=True)
     post = evaluate(batch, "post_clean", suites.post_clean_rules(batch, n_staging, as_of, cfg))
     gate(post)
     folder = None
@@ -181,6 +190,8 @@ def clean_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
             wh.clean.write(batch)
         else:
             wh.clean.write(W.current_schema(state).join(batch.select("lien"), "lien", "left_anti").unionByName(batch))
+        # The written snapshot is the batch from now on.
+        batch = spark.read.parquet(os.path.join(folder, "clean.parquet"))
     return batch, pre + post, folder
 
 
