@@ -35,7 +35,7 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, root: str):
-    df = _split(spark, root).persist()
+    df = _split(spark, root)
     return df.where(F.col("fold") == "train"), df.where(F.col("fold") == "test")
 
 
@@ -67,7 +67,7 @@ def gradient_boosting_price_model(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold R-squared and MAE of the four price models, ranked by R-squared."""
-    res = M.cross_validate(_rows(spark, root).persist(), FEATURES)
+    res = M.cross_validate(_rows(spark, root), FEATURES)
     ranked = sorted(res, key=lambda r: (-(r[1] if r[1] is not None else -math.inf), r[0]))
     out = [(name, r2, mae, (math.exp(mae) - 1) if mae is not None else None, i + 1)
            for i, (name, r2, mae) in enumerate(ranked)]
