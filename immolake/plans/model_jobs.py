@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from immolake.config import DEFAULT
 from immolake.operators import analytics as A
 from immolake.operators import models as M
+from immolake.session import shared_dir
 from immolake.sources.tables import table
 
 FEATURES = list(DEFAULT.model_features)
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """Model-ready rows, checkpointed to the shared folder: tree training reads
+    its input many times, and the rows' lineage (features, medians, city
+    encoding) would otherwise be recomputed on every pass."""
+    shared_dir(spark)
     rows, _ = A.ml_dataset(table(spark, root, "clean_ads"))
-    return rows
+    return rows.checkpoint(eager=True)
 
 
 def _split(spark: SparkSession, root: str, seed: int = DEFAULT.seed) -> DataFrame:
