@@ -1,8 +1,169 @@
+"""Text quality from a linear-chain conditional random field over lines.
+
+Every line is good or bad.  A line's own features and those of its neighbours
+speak for either, and neighbouring lines tend to be of the same kind.  The
+forward-backward pass gives each line's probability of being good; their mean,
+weighted by length, makes the document's score.
+"""
+
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from immolake.llm.common import read_table
+from immolake.llm.toxicity import _labelled, calibrate, held_out
+
+FIT_DOCUMENTS = 4_000
+THRESHOLD = 0.3
+CAPITALS = bytes(range(65, 91))
+DIGITS = bytes(range(48, 58))
+SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,'\"-()")
+
+
+def line_features(line: str) -> list[float]:
+    """Shares of capitals, digits, signs and repeated words, each also as a yes or no, word length and line length."""
+    b = line.encode("utf-8", "replace")
+    words = b.split()
+    size = max(1, len(b) - len(words) + 1)
+    capitals = (len(b) - len(b.translate(None, CAPITALS))) / size
+    digits = (len(b) - len(b.translate(None, DIGITS))) / size
+    signs = (len(b) - len(b.translate(None, SIGNS))) / size
+    repeated = 1 - len(set(words)) / max(1, len(words))
+    return [capitals, digits, signs, repeated, float(capitals > 0.4), float(digits > 0.2), float(signs > 0.08),
+            float(repeated > 0.6), min(1.0, size / max(1, len(words)) / 20), math.log1p(len(words)) / 8]
+
+
+OWN = len(line_features(""))
+
+
+def with_neighbours(own: np.ndarray) -> np.ndarray:
+    """A line's features, those of the lines before and after it, and a constant."""
+    none = np.zeros((1, own.shape[1]))
+    return np.hstack([own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none]), np.ones((len(own), 1))])
+
+
+@dataclass
+class QualityModel:
+    """Log odds of a good line by its features, log weight of two lines of the same kind, calibration."""
+
+    lines: np.ndarray
+    same: float
+    weight: float
+    shift: float
+
+
+def marginals(odds: np.ndarray, same: float) -> np.ndarray:
+    """Probability of each line being good, by the forward-backward pass."""
+    stay = 1 / (1 + math.exp(-same))
+    unary = (1 / (1 + np.exp(-np.clip(odds, -30, 30)))).tolist()
+    ahead, p = [], 0.5
+    for u in unary:
+        good, bad = (p * stay + (1 - p) * (1 - stay)) * u, (p * (1 - stay) + (1 - p) * stay) * (1 - u)
+        p = good / (good + bad)
+        ahead.append(p)
+    out, back = np.empty(len(unary)), 0.5
+    for k in range(len(unary) - 1, -1, -1):
+        good, bad = ahead[k] * back, (1 - ahead[k]) * (1 - back)
+        out[k] = good / (good + bad)
+        u = unary[k]
+        good, bad = back * u, (1 - back) * (1 - u)
+        good, bad = good * stay + bad * (1 - stay), good * (1 - stay) + bad * stay
+        back = good / (good + bad)
+    return out
+
+
+def line_marginals(text: str | None, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of being good and length of each line that isn't blank."""
+    lines = [x for x in (text or "").split("\n") if x.strip()]
+    if not lines:
+        return np.empty(0), np.empty(0)
+    x = with_neighbours(np.array([line_features(x) for x in lines]))
+    return marginals(x @ model.lines, model.same), np.array([len(x) for x in lines], dtype=float)
+
+
+def good_share(text: str | None, model: QualityModel) -> float:
+    """Length-weighted mean of the lines' probabilities; 0 for a text without lines."""
+    good, size = line_marginals(text, model)
+    return float(good @ size / size.sum()) if len(good) else 0.0
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, size: np.ndarray, steps: int = 25) -> np.ndarray:
+    """Weights of a logistic regression on (x, y), rows weighted by ``size``."""
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (size * (p - y)) + 0.1 * w
+        curve = (x * (size * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w))
+        step = np.linalg.solve(curve, slope)
+        w -= step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
+    return w
+
+
+def fit_model(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, rounds: int = 3) -> QualityModel:
+    """Learn from ``labels`` (doc_id, quality) and the texts of ``docs``, at most ``most`` of them.
+
+    Only documents are labelled.  Lines start with their document's label; in
+    each further round the lines of bad documents that look good change sides.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, label in zip(batch["text"], batch["label"]):
+                lines = [x for x in (text or "").split("\n") if x.strip()]
+                own = np.array([line_features(x) for x in lines], dtype="f4").reshape(-1, OWN)
+                rows.append((label, own.tobytes(), np.array([len(x) for x in lines], dtype="f4").tobytes()))
+            yield pd.DataFrame(rows, columns=["label", "own", "size"])
+
+    found = _labelled(docs, labels, "quality", most).select("text", "label").mapInPandas(
+        run, "label int, own binary, size binary").toPandas()
+    y = found["label"].to_numpy(dtype=float)
+    if not len(y) or y.min() == y.max():
+        return QualityModel(np.zeros(3 * OWN + 1), 0.0, 0.0, 30.0 if len(y) and y[0] else -30.0)
+    x = [with_neighbours(np.frombuffer(o, dtype="f4").reshape(-1, OWN).astype(float)) for o in found["own"]]
+    size = [np.frombuffer(s, dtype="f4").astype(float) for s in found["size"]]
+    ends = np.cumsum([len(v) for v in x])[:-1]
+    every, weight = np.vstack(x), np.sqrt(np.concatenate(size))
+    weight /= weight.mean()
+    line_label = np.concatenate([np.full(len(v), label) for v, label in zip(x, y)])
+    of_bad = line_label == 0
+    model = QualityModel(np.zeros(every.shape[1]), 0.0, 1.0, 0.0)
+    for _ in range(rounds):
+        model.lines = _logistic(every, line_label, weight)
+        pairs = [(v[1:] == v[:-1]) for v in np.split(line_label, ends)]
+        same = np.concatenate(pairs)
+        model.same = min(3.0, math.log((same.sum() + 1) / ((~same).sum() + 1)))
+        good = np.concatenate([marginals(v @ model.lines, model.same) for v in x])
+        line_label = np.where(of_bad & (good > 0.5), 1.0, line_label)
+    share = np.array([g @ s / s.sum() if len(s) else 0.0 for g, s in zip(np.split(good, ends), size)])
+    model.weight, model.shift = calibrate(share, y)
+    return model
+
+
+def score_texts(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """(doc_id, score, predicted) for every row of ``docs``, from the whole text.
+
+    Null, empty and blank texts count as having no good line.  Repeated rows are
+    scored each; other columns are ignored.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            share = np.array([good_share(text, model) for text in batch["text"]])
+            score = 1 / (1 + np.exp(-np.clip(model.weight * share + model.shift, -30, 30)))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "predicted": (score >= threshold).astype("i4")})
 
-def score_documents(spark, sf_dir):
-    raise NotImplementedError
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+        run, "doc_id long, score double, predicted int")
 
 
-identify_documents = score_documents
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the documents is held out from fitting."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_model(docs, read_table(spark, sf_dir, "labels").where(~held_out(5, 0)))
+    return score_texts(docs, model).select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")

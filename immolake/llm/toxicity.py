@@ -1,8 +1,217 @@
+"""Toxic passages by maximum-scoring segments.
+
+A token's score is the logarithm of how much likelier it is in toxic documents
+than in others.  Counts are smoothed with Dirichlet priors in two steps: the
+word's start towards the whole corpus, the word towards its start; so a rare
+form of a toxic word inherits the score of its relatives.  One pass over a text
+finds all its maximal segments of high total score.  Segment scores of plain text
+follow an extreme-value law; what a document's segments leave of it gives the
+document's score.
+"""
+
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from immolake.llm.common import Scratch, read_table
+
+WORD = re.compile(r"\w+")
+START_CHARS = 4
+# Labelled documents that the model is fitted on: those with the smallest hashes.
+FIT_DOCUMENTS = 20_000
+PRIOR = 10.0
+# Tokens of evidence below this many documents or this score count as plain text.
+LEAST_DOCUMENTS, LEAST_SCORE = 3, 1.5
+MOST_SCORE = 8.0
+THRESHOLD = 0.7
+
+
+@dataclass
+class ToxicModel:
+    """Scores of marked words and word starts, the score of all other words, and the
+    extreme-value and calibration constants."""
+
+    words: dict[str, float]
+    starts: dict[str, float]
+    plain: float
+    decay: float
+    weight: float
+    shift: float
+
+
+def tokens(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
+
+
+def segments(scores: list[tuple[int, float]], plain: float) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments as (first word, last word, score), in one pass.
+
+    ``scores`` has the marked words as (place, score); all words between them
+    score ``plain``, below zero, so only marked words can start or end a segment.
+    """
+    # each entry: sum before it, sum at its end, first and last word
+    stack: list[tuple[float, float, int, int]] = []
+    total, at = 0.0, 0
+    for place, score in scores:
+        total += plain * (place - at)
+        before, total, at = total, total + score, place + 1
+        if score <= 0:
+            continue
+        low, high, first, last = before, total, place, place
+        while stack:
+            # the last entry that began below this one
+            k = len(stack) - 1
+            while k >= 0 and stack[k][0] >= low:
+                k -= 1
+            if k < 0 or stack[k][1] >= high:
+                break
+            low, first = stack[k][0], stack[k][2]
+            del stack[k:]
+        stack.append((low, high, first, last))
+    return [(first, last, high - low) for low, high, first, last in stack]
+
+
+def marked(words: list[str], model: ToxicModel) -> list[tuple[int, float]]:
+    known, starts = model.words, model.starts
+    found = []
+    for k, w in enumerate(words):
+        score = known.get(w)
+        if score is None:
+            score = starts.get(w[:START_CHARS])
+        if score is not None:
+            found.append((k, score))
+    return found
+
+
+def evidence(text: str | None, model: ToxicModel) -> float:
+    """How surprising the text's segments are for plain text, as a sum of -log expected counts.
+
+    Plain text of n words has K n exp(-decay s) segments of score s or more.
+    """
+    words = tokens(text)
+    size = math.log(len(words) + 1)
+    return sum(max(0.0, model.decay * score - 0.5 * size) for _, _, score in segments(marked(words, model), model.plain))
+
+
+def probability(surprise: float, model: ToxicModel) -> float:
+    return 1 / (1 + math.exp(-max(-30.0, min(30.0, model.weight * surprise + model.shift))))
+
+
+def _labelled(docs: DataFrame, labels: DataFrame, label: str, most: int, *columns: str) -> DataFrame:
+    """Up to ``most`` labelled texts: those with the smallest hashes of their doc_id."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label is not null and doc_id is not null")
+    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "text", *columns).join(chosen, "doc_id")
+
+
+def fit_model(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> ToxicModel:
+    """Learn from ``labels`` (doc_id, toxic) and the texts of ``docs``, at most ``most`` of them.
+
+    Words are counted by Spark; only those with evidence, whose number the bound
+    on documents limits, come to the driver.
+    """
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(w, y) for text, y in zip(batch["text"], batch["label"]) for w in set(tokens(text))]
+            yield pd.DataFrame(rows, columns=["word", "toxic"])
+
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    sample = scratch.keep(_labelled(docs, labels, "toxic", most), "sample")
+    n_toxic, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if not n_toxic or n_toxic == n:
+        return ToxicModel({}, {}, -1.0, 1.0, 1.0, 30.0 if n_toxic else -30.0)
+    n_clean = n - n_toxic
+    counts = scratch.keep(sample.mapInPandas(found, "word string, toxic long").groupBy("word").agg(
+        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")), "words")
+
+    def score(t, c, rate_t, rate_c):
+        """Log ratio of the smoothed rates; the priors are PRIOR documents at the given rates."""
+        return F.log((t + PRIOR * rate_t) / (n_toxic + PRIOR)) - F.log((c + PRIOR * rate_c) / (n_clean + PRIOR))
+
+    starts = counts.groupBy(F.substring("word", 1, START_CHARS).alias("start")).agg(
+        F.sum("t").alias("st"), F.sum("c").alias("sc"))
+    every = (F.col("st") + F.col("sc")) / n
+    starts = starts.withColumn("start_score", score(F.col("st"), F.col("sc"), every, every))
+    # a word's prior has its own rate, tilted by its start
+    own = (F.col("t") + F.col("c")) / n
+    words = (counts.withColumn("start", F.substring("word", 1, START_CHARS)).join(starts, "start")
+             .withColumn("score", score(F.col("t"), F.col("c"), own * F.exp(F.col("start_score") / 2),
+                                        own * F.exp(-F.col("start_score") / 2))))
+    low, high = F.lit(-MOST_SCORE), F.lit(MOST_SCORE)
+    strong = starts.where((F.col("st") + F.col("sc") >= LEAST_DOCUMENTS) & (F.col("start_score") >= LEAST_SCORE))
+    marks = strong.select("start", F.least("start_score", high)).toPandas()
+    # words that say otherwise than their start, and words with evidence of their own
+    differs = ((F.col("score") >= LEAST_SCORE) & (F.col("t") + F.col("c") >= LEAST_DOCUMENTS)) | (
+        (F.col("start_score") >= LEAST_SCORE) & (F.col("score") < LEAST_SCORE))
+    listed = words.where(differs).select("word", F.greatest(low, F.least("score", high))).toPandas()
+    model = ToxicModel(dict(listed.itertuples(index=False, name=None)), dict(marks.itertuples(index=False, name=None)),
+                       -1.0, 1.0, 1.0, 0.0)
+
+    def surprise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"x": [evidence(t, model) for t in batch["text"]], "y": batch["label"]})
+
+    seen = sample.mapInPandas(surprise, "x double, y long").toPandas()
+    model.weight, model.shift = calibrate(seen["x"].to_numpy(), seen["y"].to_numpy())
+    return model
+
+
+def calibrate(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Weight and shift of a logistic curve through (x, y), lightly held towards zero."""
+    design = np.column_stack([x, np.ones(len(x))])
+    w = np.zeros(2)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
+        slope = design.T @ (p - y) + 1e-3 * w
+        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curve, slope)
+        w -= step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
+    return float(w[0]), float(w[1])
+
+
+def score_texts(docs: DataFrame, model: ToxicModel, threshold: float = THRESHOLD) -> DataFrame:
+    """(doc_id, score, predicted, passages) for every row of ``docs``.
+
+    ``passages`` lists the toxic segments as first word, last word and score.  Null
+    and empty texts have none and get the score of plain text.  Repeated rows are
+    scored each; other columns are ignored.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                words = tokens(text)
+                found = segments(marked(words, model), model.plain)
+                size = 0.5 * math.log(len(words) + 1)
+                score = probability(sum(max(0.0, model.decay * s - size) for _, _, s in found), model)
+                rows.append((doc_id, score, int(score >= threshold),
+                             [{"first": a, "last": b, "score": s} for a, b, s in found if model.decay * s > size]))
+            yield pd.DataFrame(rows, columns=["doc_id", "score", "predicted", "passages"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+        run, "doc_id long, score double, predicted int, passages array<struct<first: long, last: long, score: double>>")
+
+
+def held_out(folds: int, fold: int):
+    """Whether the crc32 of the doc_id, as text, falls into that fold."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
 
-def score_documents(spark, sf_dir):
-    raise NotImplementedError
+def fit(spark: SparkSession, sf_dir: str) -> ToxicModel:
+    """The model of the labelled documents outside the held-out third."""
+    labels = read_table(spark, sf_dir, "labels").where(~held_out(3, 1))
+    return fit_model(read_table(spark, sf_dir, "documents"), labels)
 
 
-identify_documents = score_documents
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    scored = score_texts(read_table(spark, sf_dir, "documents"), fit(spark, sf_dir))
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted", "passages")
