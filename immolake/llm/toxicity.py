@@ -1,9 +1,9 @@
 """Toxic passages by maximum-scoring segments.
 
 A token's score is the logarithm of how much likelier it is in toxic documents
-than in others.  Counts are smoothed with Dirichlet priors in two steps: the
-word's start towards the whole corpus, the word towards its start; so a rare
-form of a toxic word inherits the score of its relatives.  One pass over a text
+than in others, with counts smoothed by Dirichlet priors towards the whole
+corpus.  Starts of words are scored like words, so that a rare form of a toxic
+word gets the score of its relatives.  One pass over a text
 finds all its maximal segments of high total score.  Segment scores of plain text
 follow an extreme-value law; what a document's segments leave of it gives the
 document's score.
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from immolake.llm.common import Scratch, read_table
 
 WORD = re.compile(r"\w+")
-START_CHARS = 4
+START_CHARS = (4, 5, 6, 7)
 # Labelled documents that the model is fitted on: those with the smallest hashes.
 FIT_DOCUMENTS = 20_000
 PRIOR = 10.0
-# Tokens of evidence below this many documents or this score count as plain text.
-LEAST_DOCUMENTS, LEAST_SCORE = 3, 1.5
+# Words and starts in fewer documents, or with a lower score, count as plain text.
+LEAST_DOCUMENTS, LEAST_SCORE = 4, 3.0
 MOST_SCORE = 8.0
 THRESHOLD = 0.7
 
@@ -46,6 +46,9 @@ class ToxicModel:
     weight: float
     shift: float
 
+    def __post_init__(self):
+        self.heads = {s[:START_CHARS[0]] for s in self.starts}
+
 
 def tokens(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
@@ -80,12 +83,12 @@ def segments(scores: list[tuple[int, float]], plain: float) -> list[tuple[int, i
 
 
 def marked(words: list[str], model: ToxicModel) -> list[tuple[int, float]]:
-    known, starts = model.words, model.starts
-    found = []
+    """Place and score of the words that are listed, or else begin with a listed start."""
+    known, starts, heads, found = model.words, model.starts, model.heads, []
     for k, w in enumerate(words):
         score = known.get(w)
-        if score is None:
-            score = starts.get(w[:START_CHARS])
+        if score is None and w[:START_CHARS[0]] in heads:
+            score = max((starts[w[:n]] for n in START_CHARS if w[:n] in starts), default=None)
         if score is not None:
             found.append((k, score))
     return found
@@ -132,26 +135,23 @@ def fit_model(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) ->
     counts = scratch.keep(sample.mapInPandas(found, "word string, toxic long").groupBy("word").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")), "words")
 
-    def score(t, c, rate_t, rate_c):
-        """Log ratio of the smoothed rates; the priors are PRIOR documents at the given rates."""
-        return F.log((t + PRIOR * rate_t) / (n_toxic + PRIOR)) - F.log((c + PRIOR * rate_c) / (n_clean + PRIOR))
-
-    starts = counts.groupBy(F.substring("word", 1, START_CHARS).alias("start")).agg(
-        F.sum("t").alias("st"), F.sum("c").alias("sc"))
-    every = (F.col("st") + F.col("sc")) / n
-    starts = starts.withColumn("start_score", score(F.col("st"), F.col("sc"), every, every))
-    # a word's prior has its own rate, tilted by its start
-    own = (F.col("t") + F.col("c")) / n
-    words = (counts.withColumn("start", F.substring("word", 1, START_CHARS)).join(starts, "start")
-             .withColumn("score", score(F.col("t"), F.col("c"), own * F.exp(F.col("start_score") / 2),
-                                        own * F.exp(-F.col("start_score") / 2))))
-    low, high = F.lit(-MOST_SCORE), F.lit(MOST_SCORE)
-    strong = starts.where((F.col("st") + F.col("sc") >= LEAST_DOCUMENTS) & (F.col("start_score") >= LEAST_SCORE))
-    marks = strong.select("start", F.least("start_score", high)).toPandas()
-    # words that say otherwise than their start, and words with evidence of their own
-    differs = ((F.col("score") >= LEAST_SCORE) & (F.col("t") + F.col("c") >= LEAST_DOCUMENTS)) | (
-        (F.col("start_score") >= LEAST_SCORE) & (F.col("score") < LEAST_SCORE))
-    listed = words.where(differs).select("word", F.greatest(low, F.least("score", high))).toPandas()
+    def score(t, c):
+        """Log ratio of the rates in toxic and other documents, each with PRIOR documents at the common rate."""
+        prior = PRIOR * (t + c) / n
+        ratio = F.log((t + prior) / (n_toxic + PRIOR)) - F.log((c + prior) / (n_clean + PRIOR))
+        return F.greatest(F.lit(-MOST_SCORE), F.least(ratio, F.lit(MOST_SCORE)))
+
+    counts = counts.withColumn("score", score(F.col("t"), F.col("c")))
+    enough = F.col("t") + F.col("c") >= LEAST_DOCUMENTS
+    begins = F.array_distinct(F.array(*[F.substring("word", 1, k) for k in START_CHARS]))
+    starts = (counts.where(F.length("word") >= START_CHARS[0]).select("word", "t", "c", F.explode(begins).alias("start"))
+              .groupBy("start").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+              .where(enough).select("start", score(F.col("t"), F.col("c")).alias("score")).where(F.col("score") >= LEAST_SCORE))
+    marks = starts.toPandas()
+    # words with evidence of their own, and plain words with a toxic start
+    heads = starts.select(F.substring("start", 1, START_CHARS[0]).alias("head")).distinct()
+    listed = (counts.where(enough).join(heads, F.substring("word", 1, START_CHARS[0]) == F.col("head"), "left")
+              .where((F.col("score") >= LEAST_SCORE) | F.col("head").isNotNull()).select("word", "score").toPandas())
     model = ToxicModel(dict(listed.itertuples(index=False, name=None)), dict(marks.itertuples(index=False, name=None)),
                        -1.0, 1.0, 1.0, 0.0)
 
