@@ -24,12 +24,14 @@ UPPER_HALF = -(2**32)
 BROADCAST_ROWS = 500_000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
     """Runs of digits, letters and non-ASCII characters, with A-Z lower-cased."""
-    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), NO_WORD), lambda w: w != "")
+    text = F.coalesce(text, F.lit(""))
+    # in ASCII text, lower() changes the same letters and is much faster
+    small = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, CAPITALS, SMALL))
+    return F.array_remove(F.split(small, NO_WORD), "")
 
 
 def _places(n: Column) -> Column:
@@ -37,15 +39,22 @@ def _places(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
-def fingerprints(words_: str) -> Column:
-    """Distinct fingerprints of a word array column: the upper half of the gram's hash over its place.
+def fingerprints(words_: Column) -> Column:
+    """Distinct fingerprints of a word array: the upper half of the gram's hash over its place.
 
-    A single number per fingerprint keeps the steps linear in the length of the text.
+    A single number per fingerprint, and single elements instead of slices, keep
+    the steps linear in the length of the text.
     """
-    grams = F.transform(_places(F.size(words_) - GRAM + 1),
-                        lambda i: F.xxhash64(F.slice(words_, i, GRAM)).bitwiseAND(F.lit(UPPER_HALF)) + i)
-    return F.transform(F.array(grams), lambda g: F.array_distinct(
-        F.transform(_places(F.size(g) - ROW + 1), lambda i: F.array_min(F.slice(g, i, ROW)))))[0]
+    def over(array: Column, then) -> Column:
+        """then(array), with the array computed once."""
+        return F.transform(F.array(array), then)[0]
+
+    def gram(h: Column, i: Column) -> Column:
+        return F.xxhash64(*[F.get(h, i + (k - 1)) for k in range(GRAM)]).bitwiseAND(F.lit(UPPER_HALF)) + i
+
+    return over(F.transform(words_, lambda w: F.xxhash64(w)), lambda h: over(
+        F.transform(_places(F.size(h) - GRAM + 1), lambda i: gram(h, i)), lambda g: F.array_distinct(
+            F.transform(_places(F.size(g) - ROW + 1), lambda i: F.least(*[F.get(g, i + (k - 1)) for k in range(ROW)])))))
 
 
 def _mark(fingerprint: str) -> Column:
@@ -78,12 +87,14 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "passages")
     windows = item_windows(scratch, items)
     full = windows.where(F.size("window") == WINDOW)
-    marks = scratch.keep(full.select(F.explode(fingerprints("window")).alias("f")).select(_mark("f").alias("mark")).distinct(),
+    marks = scratch.keep(full.select(F.explode(fingerprints(F.col("window"))).alias("f")).select(_mark("f").alias("mark")).distinct(),
                          "marks")
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
+    prints = scratch.keep(texts.select("doc_id", F.size("words").cast("long").alias("n_words"),
+                                       fingerprints(F.col("words")).alias("prints")), "fingerprints")
 
     # documents with hits, without their words: an exploded row would copy the whole text
-    hit = (texts.select("doc_id", F.explode(fingerprints("words")).alias("f"))
+    hit = (prints.select("doc_id", F.explode("prints").alias("f"))
            .select("doc_id", _mark("f").alias("mark"), F.col("f").bitwiseAND(2**32 - 1).cast("int").alias("at"))
            .join(_broadcast(marks), "mark").groupBy("doc_id").agg(F.collect_set("at").alias("places")))
     hit = scratch.keep(hit, "hit-documents")
@@ -124,8 +135,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         lambda s: s["n"])
     by_doc = found.groupBy("doc_id").agg(
         covered.alias("n_hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids"))
-    counts = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD_OF_ANY_CASE)), F.lit(0))
-                         .cast("long").alias("n_words"))
+    counts = prints.select("doc_id", "n_words")
     return (counts.join(by_doc, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast(by_doc.schema["item_ids"].dataType)).alias("item_ids")))

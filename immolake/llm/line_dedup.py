@@ -27,7 +27,7 @@ STARTS = rf"(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"
 
 def shingles(line: Column) -> Column:
     """Sorted distinct hashes of the line's shingles, letter case aside."""
-    return F.array_sort(F.array_distinct(F.transform(
+    return F.sort_array(F.array_distinct(F.transform(
         F.regexp_extract_all(F.lower(line), F.lit(STARTS), F.lit(1)), lambda s: F.xxhash64(s))))
 
 
@@ -52,11 +52,11 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
     The first line is that of the smallest doc_id, then the smallest place.
     """
     place = F.struct("doc_id", "at")
-    lines = (split_lines(docs).where("doc_id is not null").withColumn("hashes", shingles(F.col("line")))
-             .where(F.size("hashes") >= LEAST_WORDS))
-    # equal sets are one line from here on, known by the hash of the set
-    lines = scratch.keep(lines.select("doc_id", "at", F.xxhash64("hashes").alias("set_id"),
-                                      F.slice("hashes", 1, SAMPLE).alias("few")), "lines")
+    # equal sets are one line from here on, known by the hash of the set; lines are
+    # left out after writing, as a filter on the sets would compute them twice
+    lines = split_lines(docs).where("doc_id is not null").withColumn("hashes", shingles(F.col("line")))
+    lines = scratch.keep(lines.select("doc_id", "at", F.size("hashes").alias("n"), F.xxhash64("hashes").alias("set_id"),
+                                      F.slice("hashes", 1, SAMPLE).alias("few")), "lines").where(F.col("n") >= LEAST_WORDS)
     sets = scratch.keep(lines.groupBy("set_id").agg(F.min(place).alias("first")), "sets")
     firsts = lines.join(sets.select("set_id", "first.*"), ["set_id", "doc_id", "at"], "left_semi").dropDuplicates(["set_id"])
     keyed = scratch.keep(firsts.select("set_id", F.explode(bands("few")).alias("band")), "bands")
@@ -95,15 +95,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     them.  Lines of fewer than ``LEAST_WORDS`` different words always stay, and so
     do empty ones.  A text that loses all lines becomes empty; a null text stays
     null.  Repeated rows lose the same lines.  Rows without a doc_id are unchanged.
+    Columns named like the added ones are replaced.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     drops = scratch.keep(repeated_lines(scratch, docs).groupBy("doc_id").agg(F.collect_set("at").alias("drop")),
                          "dropped-lines").withColumnRenamed("doc_id", "of_doc")
-    clash = [c for c in ("n_lines", "n_dropped", "of_doc", "drop") if c in docs.columns]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")) if clash else docs
-    if clash:
-        raise ValueError(f"columns that this operator adds are there already: {clash}")
-    joined = rows.join(drops, F.col("doc_id") == F.col("of_doc"), "left")
+    others = docs.drop("n_lines", "n_dropped", "of_doc", "drop")
+    joined = others.join(drops, F.col("doc_id") == F.col("of_doc"), "left")
     lines = F.split("text", "\n")
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("drop", i)), "\n")
     return (joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"))
