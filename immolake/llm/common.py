@@ -69,7 +69,7 @@ def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
         both = now.select("a", "b").unionByName(now.select(b.alias("a"), a.alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
         large = (both.join(least, "a").where(b > a)
-                 .select(b.alias("a"), F.least(F.col("a"), F.col("m")).alias("b")).distinct())
+                 .select(b.alias("a"), F.least(F.col("a"), F.col("m")).alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(
             F.explode(F.array(F.struct(F.col("a").alias("a"), F.col("m").alias("b")),
