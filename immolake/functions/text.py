@@ -169,10 +169,6 @@ def contains_any(c: Column, words) -> Column:
     return out
 
 
-def regex_escape_words(words) -> str:
-    import re
-    return "|".join(re.escape(w) for w in words)
-
 
 def is_artefact_upper(ville: Column | str, cfg: MarketConfig = DEFAULT) -> Column:
     """Trimmed, upper-cased city is one of the scraper artefacts."""

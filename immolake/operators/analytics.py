@@ -53,6 +53,19 @@ def round_even(c: Column, places: int = 0) -> Column:
     return F.rint(c * f) / f
 
 
+def percentiles(df: DataFrame, column: str, at, out: str, *keys: str, count: str | None = None) -> DataFrame:
+    """Exact percentiles of the non-null values of ``column`` per ``keys``.
+
+    Rows are counted per value first, so that a large group reaches its last task
+    as one row per distinct value, not as a table of values from every map task.
+    ``at`` is a share or a list of shares; ``count`` names a column for the values counted.
+    """
+    shares = F.array(*[F.lit(float(p)) for p in at]) if isinstance(at, (list, tuple)) else F.lit(float(at))
+    counts = df.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_times"))
+    more = [F.sum("_times").alias(count)] if count else []
+    return counts.groupBy(*keys).agg(F.percentile(column, shares, F.col("_times")).alias(out), *more)
+
+
 # ---------------------------------------------------------------- dashboard
 
 
@@ -65,27 +78,31 @@ def kpi_summary(dash: DataFrame) -> DataFrame:
         round_even(F.median("prix")).alias("median_prix"),
         round_even(F.avg("surface_m2"), 1).alias("avg_surface"),
         round_even(F.avg("prix_par_m2"), 1).alias("avg_prix_m2"),
-        round_even(100.0 * F.count_if(flag) / F.count(flag)).alias("pct_grande_ville"),
-        round_even(100.0 * F.count("surface_m2") / F.count(F.lit(1))).alias("pct_surface"),
+        round_even(F.try_divide(100.0 * F.count_if(flag), F.count(flag))).alias("pct_grande_ville"),
+        round_even(F.try_divide(100.0 * F.count("surface_m2"), F.count(F.lit(1)))).alias("pct_surface"),
         F.min("prix").alias("prix_min"), F.max("prix").alias("prix_max"))
 
 
 def city_stats(dash: DataFrame) -> DataFrame:
-    return (dash.where(F.col("ville").isNotNull()).groupBy("ville").agg(
+    named = dash.where(F.col("ville").isNotNull())
+    medians = percentiles(named, "prix", 0.5, "_median", "ville")
+    return (named.groupBy("ville").agg(
         F.count(F.lit(1)).alias("listings"),
-        round_even(F.median("prix")).alias("median_prix"),
         round_even(F.avg("prix")).alias("mean_prix"),
         round_even(F.min("prix")).alias("min_prix"),
         round_even(F.max("prix")).alias("max_prix"),
         round_even(F.avg("surface_m2")).alias("mean_surface"),
         round_even(F.avg("prix_par_m2")).alias("mean_prix_m2"))
+        .join(medians, "ville", "left")
+        .select("ville", "listings", round_even(F.col("_median")).alias("median_prix"), "mean_prix", "min_prix",
+                "max_prix", "mean_surface", "mean_prix_m2")
         .orderBy(F.desc("median_prix"), "ville"))
 
 
 def median_m2_by_city(dash: DataFrame) -> DataFrame:
-    return (dash.where(F.col("ville").isNotNull() & F.col("prix_par_m2").isNotNull()
-                       & F.col("surface_m2").isNotNull())
-            .groupBy("ville").agg(F.count(F.lit(1)).alias("n"), F.median("prix_par_m2").alias("median_prix_m2"))
+    rows = dash.where(F.col("ville").isNotNull() & F.col("prix_par_m2").isNotNull() & F.col("surface_m2").isNotNull())
+    return (percentiles(rows, "prix_par_m2", 0.5, "median_prix_m2", "ville", count="n")
+            .select("ville", "n", "median_prix_m2")
             .orderBy(F.desc("median_prix_m2"), "ville"))
 
 
@@ -378,7 +395,7 @@ def histogram(clean: DataFrame, column: str = "prix", bins: int = 20) -> DataFra
 
 def box_stats(clean: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     df = no_nan(clean).where(F.col("prix").isNotNull() & (F.col("ville").isNull() | ~X.is_artefact_upper("ville", cfg)))
-    q = df.groupBy("ville").agg(F.percentile("prix", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    q = percentiles(df, "prix", (0.25, 0.5, 0.75), "_q", "ville")
     q = q.select(F.col("ville").alias("_v"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     j = df.join(q, df["ville"].eqNullSafe(q["_v"]))
@@ -422,9 +439,10 @@ def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     g = long.groupBy("col_a", "col_b").agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"),
-        F.corr("x", "y").alias("_c"))
+        F.covar_samp("x", "y").alias("_c"))
     defined = (F.col("_n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
-    value = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(defined, F.col("_c"))
+    value = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
+        defined, F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy")))
     grid = spark.createDataFrame(pairs, "col_a string, col_b string")
     return grid.join(g, ["col_a", "col_b"], "left").select("col_a", "col_b", value.alias("corr"))
 
@@ -432,9 +450,9 @@ def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """All ordered pairs of ``columns``; each unordered pair is computed once."""
     half = pair_correlations(df, [(a, b) for i, a in enumerate(columns) for b in columns[i:]])
-    mirror = half.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
-    return half.unionByName(mirror)
+    ways = F.array_distinct(F.array(F.struct("col_a", "col_b"), F.struct(F.col("col_b").alias("col_a"),
+                                                                         F.col("col_a").alias("col_b"))))
+    return half.select(F.explode(ways).alias("p"), "corr").select("p.col_a", "p.col_b", "corr")
 
 
 def target_correlation(df: DataFrame, features: list[str], target: str = "log_prix") -> DataFrame:
@@ -462,7 +480,9 @@ def find_duplicates(clean: DataFrame) -> DataFrame:
 
 
 def business_rule_exprs(cfg: MarketConfig = DEFAULT) -> list[tuple[str, Column]]:
-    """The eleven rules, each as a 'row violates' predicate (null operands do not violate)."""
+    """The eleven rules, each as a 'row violates' predicate (null operands do not violate).
+
+    A surface of 0 violates ``surface_positive``; it has no price per m² to be inconsistent with."""
     p, s, t = F.col("prix"), F.col("surface_m2"), F.col("prix_type")
     ch, sb, lien, v = F.col("nb_chambres"), F.col("nb_salles_bain"), F.col("lien"), F.col("ville")
 
@@ -480,7 +500,7 @@ def business_rule_exprs(cfg: MarketConfig = DEFAULT) -> list[tuple[str, Column]]
         ("categorie_valid", nz(~F.col("categorie_prix").isin(*cfg.band_order, cfg.unknown_band))),
         ("lien_prefix", lien.isNull() | ~lien.startswith(cfg.site_prefix)),
         ("ville_present", X.is_blank(v)),
-        ("prix_par_m2_consistent", nz(F.abs(p / s - F.col("prix_par_m2")) > 1)),
+        ("prix_par_m2_consistent", nz(F.abs(F.try_divide(p, s) - F.col("prix_par_m2")) > 1)),
     ]
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from immolake.config import DEFAULT
 from immolake.operators import analytics as A
 from immolake.operators import warehouse as W
+from immolake.session import fresh_dir
+from immolake.sources.snapshots import VersionedTable
 from immolake.sources.tables import table
 from immolake.sql_text import D_STRIP
 
@@ -337,7 +339,7 @@ def feature_quality(spark: SparkSession, root: str) -> DataFrame:
     agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f).isNull()).alias(f) for f in feats])
     stack = ", ".join(f"'{f}', `{f}`" for f in feats)
     long = agg.selectExpr("_rows", f"stack({len(feats)}, {stack}) as (feature, n)")
-    q = long.select("feature", A.round_even(100.0 * F.col("n") / F.col("_rows"), 1).alias("null_pct"))
+    q = long.select("feature", A.round_even(F.try_divide(100.0 * F.col("n"), F.col("_rows")), 1).alias("null_pct"))
     return q.join(corr, "feature", "left").select("feature", "null_pct", "corr_target",
                                                  (F.col("null_pct") <= 50).alias("usable"))
 
@@ -420,7 +422,7 @@ def star(clean: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
 
 def listings_full(spark: SparkSession, root: str) -> DataFrame:
     """The star schema's wide listing view, daily-rental suspects excluded."""
-    return W.listings_full(*star(_clean(spark, root)))
+    return W.listing_rows(_clean(spark, root))
 
 
 LISTINGS_FULL_SQL = f"""
@@ -469,10 +471,13 @@ GROUP BY ville, quartier, region_label, prix_type HAVING count(*) >= 3
 """
 
 
-def conform_legacy_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Older-schema clean rows brought to the current schema, combined with the clean table."""
+def conform_legacy_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Older-schema clean rows brought to the current schema, combined with the clean
+    table and written as the next version of the table at ``target``."""
     legacy = W.conform_legacy(table(spark, root, "legacy_ads"))
-    return W.current_schema(_clean(spark, root)).unionByName(legacy)
+    conformed = VersionedTable(spark, target or fresh_dir(spark, "clean_conformed"))
+    conformed.write(W.current_schema(_clean(spark, root)).unionByName(legacy))
+    return conformed.read()
 
 
 CONFORM_LEGACY_ROWS_SQL = f"""

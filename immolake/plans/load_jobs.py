@@ -19,7 +19,7 @@ from immolake.config import CLEAN_COLUMNS, DEFAULT, MarketConfig
 from immolake.operators import analytics as A
 from immolake.operators import cleaning, staging, suites
 from immolake.operators import warehouse as W
-from immolake.operators.quality import evaluate, gate, report
+from immolake.operators.quality import GateError, evaluate, gate, report
 from immolake.session import fresh_dir, shared_dir
 from immolake.operators.lookup import known_subset
 from immolake.sources.snapshots import VersionedTable, attempt_folder, write_snapshot
@@ -284,7 +284,7 @@ def load_feature_store(spark: SparkSession, root: str, warehouse: str | None = N
 def views(fact: DataFrame, loc: DataFrame, car: DataFrame, dates: DataFrame) -> dict[str, DataFrame]:
     """The three BI views over the stored star schema."""
     full = W.listings_full(fact, loc, car, dates)
-    wide = fact.join(loc.select("id_localisation", "ville", "quartier", "region_label"), "id_localisation", "left")
+    wide = fact.join(loc.select("id_localisation", "ville", "quartier"), "id_localisation", "left")
     return {"listings_full": full, "price_by_city": W.price_by_city(wide),
             "price_by_district": W.price_by_district(wide)}
 
@@ -413,9 +413,28 @@ def runs_in_order(raw: DataFrame) -> list[str]:
 def replay_runs_in_order(spark: SparkSession, root: str, warehouse: str | None = None,
                          as_of: str | None = None) -> DataFrame:
     """Rebuild the clean table and star schema from every raw run in run order,
-    each against the state the previous one left; finished runs are skipped on
-    a rerun.  Returns the final clean table."""
+    each against the state the previous one left.
+
+    A run that a gate refuses is recorded in the table ``refused_runs`` with the
+    reason, and the replay goes on.  A rerun skips finished and refused runs.
+    Returns the final clean table."""
     wh = _warehouse(spark, warehouse, "replay")
+    refused = refused_runs(wh)
+    rows = refused.read()
+    known = {r["run_id"] for r in rows.collect()} if rows is not None else set()
     for rid in runs_in_order(raw_ads(spark, root)):
-        load_batch(spark, root, wh, rid, as_of)
-    return wh.clean.read()
+        if rid in known:
+            continue
+        try:
+            load_batch(spark, root, wh, rid, as_of)
+        except (GateError, W.LoadRejected) as exc:
+            refused.upsert(spark.createDataFrame([(rid, str(exc))], "run_id string, reason string"), "run_id")
+    clean = wh.clean.read()
+    if clean is None:
+        raise W.LoadRejected("every run was refused")
+    return clean
+
+
+def refused_runs(wh: Warehouse) -> VersionedTable:
+    """The runs that a replay into ``wh`` refused, with the reason: one row per run."""
+    return VersionedTable(wh.clean.spark, wh.clean.path.rstrip("/") + "_refused_runs")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from immolake.config import DEFAULT, MarketConfig
 from immolake.functions import text as X
 from immolake.operators import cleaning, staging
-from immolake.operators.analytics import attach_stats
+from immolake.operators.analytics import attach_stats, percentiles
 from immolake.operators.lookup import attach_city, attach_region
 from immolake.sources.tables import distinct_seq, raw_ads, table
 from immolake.sql_text import (
@@ -311,7 +311,8 @@ def run_quality_trend(spark: SparkSession, root: str, cfg: MarketConfig = DEFAUL
 
 def dedup_latest(spark: SparkSession, root: str) -> DataFrame:
     """Newest raw record per link across all runs (by snapshot date, then seq)."""
-    df = _raw(spark, root).where(F.col("lien").isNotNull())
+    # copies of a record are equal, so the pick needs no de-duplication before it
+    df = raw_ads(spark, root).where(F.col("lien").isNotNull())
     fields = ["seq", "run_id", "snapshot_date", "titre", "prix", "prix_type", "ville", "quartier",
               "surface", "nb_chambres", "nb_salles_bain", "etage", "annee_construction", "scraped_at", "error"]
     return (df.groupBy("lien").agg(F.max_by(F.struct(*fields), F.struct("snapshot_date", "seq")).alias("r"))
@@ -445,3 +446,45 @@ SELECT seq, coalesce(CAST(surface AS DOUBLE), ms) AS surface, coalesce(CAST(nb_c
   coalesce(CAST(nb_salles_bain AS DOUBLE), mb) AS nb_salles_bain, coalesce(etage, (SELECT me FROM e)) AS etage
 FROM c, m
 """
+
+
+def _linked(df: DataFrame) -> DataFrame:
+    """Records without an error that name their listing."""
+    return df.where(F.col("error").isNull() & ~X.is_blank("lien"))
+
+
+def price_history_by_link(spark: SparkSession, root: str) -> DataFrame:
+    """Each price a listing was seen with, and the first and last run that saw it.
+
+    Every way of writing a price counts as the same price.  A price that comes
+    back after another keeps one row."""
+    digits = F.regexp_replace(X.ascii_digits(F.col("prix")), r"[^0-9]", "")
+    rows = _linked(raw_ads(spark, root)).select(
+        "lien", F.when(digits != "", digits.try_cast("bigint")).alias("prix"), "run_id", "snapshot_date")
+    # one row per run first: the hot listing shrinks before it is ordered
+    runs = rows.where(F.col("prix").isNotNull()).distinct()
+    run = F.struct("snapshot_date", "run_id")
+    return (runs.groupBy("lien", "prix").agg(F.min(run).alias("first"), F.max(run).alias("last"),
+                                             F.count_distinct("run_id").alias("runs"))
+            .select("lien", "prix", F.col("first.run_id").alias("first_run_id"),
+                    F.col("first.snapshot_date").alias("first_date"), F.col("last.run_id").alias("last_run_id"),
+                    F.col("last.snapshot_date").alias("last_date"), "runs"))
+
+
+def district_price_index(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Median monthly rent per m² by city, district and snapshot month.
+
+    A listing counts once a month, with its newest plausible record; daily
+    rentals, implausible prices and surfaces, and unknown districts stay out."""
+    rows = _linked(_typed(spark, root, cfg)).select(
+        "lien", F.trunc("snapshot_date", "month").alias("month"), "snapshot_date", "seq",
+        F.col("_ville").alias("ville"), X.normalize_district("quartier").alias("quartier"),
+        F.col("_ptype").alias("prix_type"), F.col("_prix_num").alias("prix"), X.parse_number("surface").alias("surface"))
+    kept = rows.where((F.col("prix_type") == "mensuel") & (F.col("prix") <= cfg.max_monthly_price)
+                      & (F.col("surface") > 0) & (F.col("surface") <= cfg.max_surface) & (F.col("quartier") != "")
+                      & ~F.col("ville").isin("", "Cours Et Formations", "Stages"))
+    value = F.struct("ville", "quartier", X.price_per_m2(F.col("prix"), F.col("surface")).alias("prix_par_m2"))
+    newest = (kept.groupBy("lien", "month").agg(F.max_by(value, F.struct("snapshot_date", "seq")).alias("r"))
+              .select("month", "r.*"))
+    return percentiles(newest, "prix_par_m2", 0.5, "median_prix_m2", "ville", "quartier", "month", count="listings") \
+        .select("ville", "quartier", "month", "listings", "median_prix_m2")

@@ -12,11 +12,11 @@ from immolake.sql_text import D_STRIP
 from immolake.streaming import staging_stream as S
 
 
-def run_staging_stream(spark: SparkSession, folder: str, work: str, file_glob: str | None = None,
+def run_staging_stream(spark: SparkSession, folder: str, work: str,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Stage every raw record that has landed in ``folder``; rerunning with the
     same ``work`` folder resumes from its checkpoint."""
-    stream = S.raw_stream(spark, folder, file_glob, files_per_trigger)
+    stream = S.raw_stream(spark, folder, files_per_trigger)
     table, qs = S.start_staging(stream, os.path.join(work, "staged"), os.path.join(work, "_checkpoint"),
                                 os.path.join(work, "quarantine"))
     for q in qs:
@@ -30,13 +30,13 @@ def run_staging_stream(spark: SparkSession, folder: str, work: str, file_glob: s
 
 def stream_stage_raw_ads(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Latest error-free record per listing link, staged by a restartable stream."""
-    return run_staging_stream(spark, root, work or fresh_dir(spark, "stream_stage"), "raw_ads.parquet")
+    return run_staging_stream(spark, os.path.join(root, "raw_ads.parquet"), work or fresh_dir(spark, "stream_stage"))
 
 
-def run_city_counts(spark: SparkSession, folder: str, work: str, file_glob: str | None = None,
+def run_city_counts(spark: SparkSession, folder: str, work: str,
                     files_per_trigger: int | None = None, max_late_days: int = 2) -> tuple[DataFrame, DataFrame]:
     """(per day and city distinct listings, late-row report) of a landing folder."""
-    stream = S.raw_stream(spark, folder, file_glob, files_per_trigger)
+    stream = S.raw_stream(spark, folder, files_per_trigger)
     sink, late = os.path.join(work, "triples"), os.path.join(work, "late")
     for q in S.start_city_counts(stream, sink, late, os.path.join(work, "_checkpoint"), max_late_days):
         q.awaitTermination()
@@ -47,7 +47,7 @@ def run_city_counts(spark: SparkSession, folder: str, work: str, file_glob: str
 
 def stream_city_daily_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Distinct listings per scrape day and raw city spelling, late rows dropped."""
-    counts, _ = run_city_counts(spark, root, work or fresh_dir(spark, "stream_city"), "raw_ads.parquet")
+    counts, _ = run_city_counts(spark, os.path.join(root, "raw_ads.parquet"), work or fresh_dir(spark, "stream_city"))
     return counts
 
 

@@ -20,15 +20,14 @@ STAGED_FIELDS = ("titre", "prix", "prix_type", "ville", "quartier", "surface", "
                  "etage", "scraped_at", "run_id", "seq")
 
 
-def raw_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-               files_per_trigger: int | None = None) -> DataFrame:
-    """Raw records arriving as Parquet files in ``folder``."""
+def raw_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw records arriving as Parquet files in the folder or pattern ``path``, or those of the single file ``path``."""
     r = spark.readStream.schema(BRONZE_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(folder)
+    # a stream takes a single file only from a pattern; this one matches the path alone
+    path = path.rstrip("/")
+    return r.parquet(path if set(path) & set("*?[{") else f"{path[:-1]}[{path[-1]}]")
 
 
 def _good(df: DataFrame):
@@ -38,22 +37,27 @@ def _good(df: DataFrame):
 def start_staging(stream: DataFrame, table_path: str, checkpoint: str, quarantine_path: str):
     """Start the two queries of the staging stream and return them.
 
-    Kept records feed a state-store aggregation: per link, the record with the
-    greatest ``seq`` (copies of a ``seq`` are identical, so they need no
-    de-duplication).  Each micro-batch's changed links are upserted into a
-    versioned table.  Failed and unlinked records go to a quarantine folder.
+    Each micro-batch is reduced to the record with the greatest ``seq`` per link
+    and merged with the table's record of that link, so the stream keeps no state
+    of its own and the result doesn't depend on how records arrive.  Failed and
+    unlinked records go to a quarantine folder.
     """
     spark = stream.sparkSession
     good = stream.where(_good(stream))
-    best = good.groupBy("lien").agg(F.max_by(F.struct(*STAGED_FIELDS), F.col("seq")).alias("r"))
     table = VersionedTable(spark, table_path)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("lien").agg(F.max_by(F.struct(*STAGED_FIELDS), F.col("seq")).alias("r"))
+        return best.select("lien", *[F.col(f"r.{f}").alias(f) for f in STAGED_FIELDS])
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("lien", *[F.col(f"r.{f}").alias(f) for f in STAGED_FIELDS])
-        rows = rows.withColumn("prix_type", X.default_price_type("prix_type"))
+        rows = newest(batch.withColumn("prix_type", X.default_price_type("prix_type")))
+        current = table.read()
+        if current is not None:
+            rows = newest(rows.unionByName(current.join(rows.select("lien"), "lien", "left_semi").select(*rows.columns)))
         table.upsert(rows, "lien")
 
-    q1 = (best.writeStream.outputMode("update").foreachBatch(upsert)
+    q1 = (good.writeStream.foreachBatch(upsert)
           .option("checkpointLocation", os.path.join(checkpoint, "staged")).trigger(availableNow=True).start())
     q2 = (stream.where(~_good(stream)).writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", os.path.join(checkpoint, "quarantine")).trigger(availableNow=True).start())
@@ -71,8 +75,7 @@ def city_day_rows(stream: DataFrame, max_late_days: int = 2) -> tuple[DataFrame,
     base = (stream.where(_good(stream))
             .withColumn("event_time", ev).where(F.col("event_time").isNotNull())
             .withColumn("day", F.to_date("event_time"))
-            .withColumn("city_key", F.coalesce(F.lower(X.strip_ws("ville")), F.lit("")))
-            .withColumn("arrived", F.col("snapshot_date").cast("timestamp")))
+            .withColumn("city_key", F.coalesce(F.lower(X.strip_ws("ville")), F.lit(""))))
     late = F.datediff(F.col("snapshot_date"), F.col("day")) > max_late_days
     return base.where(~late), base.where(late)
 
@@ -80,15 +83,11 @@ def city_day_rows(stream: DataFrame, max_late_days: int = 2) -> tuple[DataFrame,
 def start_city_counts(stream: DataFrame, sink: str, late_sink: str, checkpoint: str, max_late_days: int = 2):
     """Distinct (day, city, link) triples and the late rows, both as file sinks.
 
-    De-duplication uses ``dropDuplicatesWithinWatermark`` on the arrival time
-    with a delay one day longer than the lateness limit: an on-time copy of a
-    triple arrives at most ``max_late_days`` after its first copy, so state is
-    bounded while the distinct set stays exact.
+    The stream keeps no state: whether a row is late depends on the row alone, and
+    the final distinct count removes repeated triples.  So runs may land in any order.
     """
     on_time, late = city_day_rows(stream, max_late_days)
-    triples = (on_time.withWatermark("arrived", f"{max_late_days + 1} days")
-               .dropDuplicatesWithinWatermark(["day", "city_key", "lien"])
-               .select("day", "city_key", "lien"))
+    triples = on_time.select("day", "city_key", "lien")
     q1 = (triples.writeStream.format("parquet").option("path", sink)
           .option("checkpointLocation", os.path.join(checkpoint, "triples")).trigger(availableNow=True).start())
     q2 = (late.select("seq", "run_id", "snapshot_date", "day", "city_key", "lien").writeStream.format("parquet")
