@@ -63,7 +63,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each hash function the smallest value over the set, cut to 8 bits of the shingle behind it."""
+    """For each hash function the smallest value over the set."""
     least = np.full(SKETCH, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 256):
         np.minimum(least, (shingles[at:at + 256, None] * FACTORS).min(axis=0), out=least)

@@ -3,9 +3,9 @@
 A token's score is the logarithm of how much likelier it is in toxic documents
 than in others, with counts smoothed by Dirichlet priors towards the whole
 corpus.  Starts of words are scored like words, so that a rare form of a toxic
-word gets the score of its relatives.  One pass over a text
-finds all its maximal segments of high total score.  Segment scores of plain text
-follow an extreme-value law; what a document's segments leave of it gives the
+word gets the score of its relatives.  One pass over a text finds all its maximal
+segments of high total score.  Segment scores of plain text follow an
+extreme-value law; how unlikely a document's segments are by that law gives the
 document's score.
 """
 
