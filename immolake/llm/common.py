@@ -6,11 +6,14 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.session import shared_dir
 
+# Written tables are broadcast up to this many rows of about 100 bytes.
+BROADCAST_ROWS = 500_000
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -48,6 +51,15 @@ class Scratch:
         self._tables = [t for t in self._tables if t[0] is not df]
 
 
+def broadcast_small(df: DataFrame, size: Column | None = None) -> DataFrame:
+    """``df``, a written table, to every task if it is small; else the planner shuffles both sides.
+
+    ``size`` says how many rows a row of ``df`` counts for.
+    """
+    total = df.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_ROWS else df
+
+
 def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its
     smallest node.

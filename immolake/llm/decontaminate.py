@@ -14,14 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm.common import Scratch, read_table
+from immolake.llm.common import Scratch, broadcast_small, read_table
 
 WINDOW = 10
 GRAM = 5
 ROW = WINDOW - GRAM + 1
 UPPER_HALF = -(2**32)
-# Tables of the benchmark are broadcast up to this many rows of about 100 bytes.
-BROADCAST_ROWS = 500_000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -61,11 +59,6 @@ def _mark(fingerprint: str) -> Column:
     return F.shiftright(fingerprint, 32)
 
 
-def _broadcast(df: DataFrame) -> DataFrame:
-    """``df``, a written table, to every task if it is small; else the planner shuffles both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def item_windows(scratch: Scratch, items: DataFrame) -> DataFrame:
     """(window, items): each window of words in the benchmark with the items that hold it."""
     rows = items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
@@ -96,12 +89,12 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     # documents with hits, without their words: an exploded row would copy the whole text
     hit = (prints.select("doc_id", F.explode("prints").alias("f"))
            .select("doc_id", _mark("f").alias("mark"), F.col("f").bitwiseAND(2**32 - 1).cast("int").alias("at"))
-           .join(_broadcast(marks), "mark").groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+           .join(broadcast_small(marks), "mark").groupBy("doc_id").agg(F.collect_set("at").alias("places")))
     hit = scratch.keep(hit, "hit-documents")
     # a fingerprint's gram lies in up to ROW windows of its document
     starts = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(
         F.greatest(at - ROW + 1, F.lit(1)), F.least(at, F.size("words") - WINDOW + 1)))))
-    hits = (docs.select("doc_id", "text").join(_broadcast(hit), "doc_id")
+    hits = (docs.select("doc_id", "text").join(broadcast_small(hit), "doc_id")
             .select("doc_id", words(F.col("text")).alias("words"), "places")
             .select("doc_id", "words", starts.alias("starts"))
             .select("doc_id", F.explode(F.transform("starts", lambda i: F.struct(
@@ -118,12 +111,12 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             w.alias("word"), (i + 1).alias("at"), F.least(i, F.lit(WINDOW)).alias("left"),
             F.slice("words", F.greatest(i - WINDOW + 1, F.lit(1)), 2 * WINDOW).alias("near")))
         found = (texts.select("doc_id", F.explode(around).alias("a")).select("doc_id", "a.*")
-                 .join(_broadcast(short), "word").where(F.col("left") >= F.col("before"))
+                 .join(broadcast_small(short), "word").where(F.col("left") >= F.col("before"))
                  .where(F.slice("near", F.col("left") - F.col("before") + 1, F.size("short")) == F.col("short"))
                  .select("doc_id", (F.col("at") - F.col("before")).alias("start"), F.col("short").alias("window")))
         hits = hits.unionByName(found)
 
-    found = scratch.keep(hits.join(_broadcast(windows), "window")
+    found = scratch.keep(hits.join(broadcast_small(windows), "window")
                          .select("doc_id", "start", F.size("window").alias("length"), "items").distinct(), "hits")
     # hit words: what each window, in order, adds to those before it
     spans = F.array_sort(F.collect_set(F.struct("start", "length")))

@@ -1,8 +1,9 @@
 """Fuzzy line de-duplication by MinHash over character shingles.
 
 A line's set holds its character shingles: the ``SHINGLE`` characters from each
-start of a word.  Bands of minimum hashes propose pairs of lines, each band's
-lines with the first of them; the pairs' full sets decide whether they are alike.
+start of a word.  Its signature is the row of its smallest hashes, and every two
+neighbours in that row are a band.  Lines that share a band are candidates; their
+full sets decide whether they are alike.
 Alike lines form components, of which only the first line stays.  All steps are
 DataFrame operations.
 """
@@ -12,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm.common import Scratch, connected_components, read_table
+from immolake.llm.common import Scratch, broadcast_small, connected_components, read_table
 
 SHINGLE = 12
 SIMILARITY = 0.8
-# Alike lines at 0.8 share a band of two with probability 0.64, one of six with 0.998.
-BANDS, BAND_ROWS = 6, 2
-# Signatures are taken over a line's smallest hashes: long lines need no more.
-SAMPLE = 48
+# Two lines alike at 0.8 miss each of seven bands with probability 0.007.
+BANDS = 7
+# All lines of a band of at most this many are compared with each other.
+SMALL_BAND = 16
 # Lines with fewer words are headings, labels or list items and always stay.
 LEAST_WORDS = 4
-STARTS = rf"(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"
+STARTS = rf"(?s)(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]+"
 
 
 def shingles(line: Column) -> Column:
@@ -31,14 +32,10 @@ def shingles(line: Column) -> Column:
         F.regexp_extract_all(F.lower(line), F.lit(STARTS), F.lit(1)), lambda s: F.xxhash64(s))))
 
 
-def bands(hashes: str) -> Column:
-    """One key per band: the smallest values of the set under the band's hash functions."""
-    few = F.slice(hashes, 1, SAMPLE)
-
-    def least(seed: int) -> Column:
-        return F.array_min(F.transform(few, lambda h: F.xxhash64(h, F.lit(seed))))
-
-    return F.array(*[F.xxhash64(F.lit(b), *[least(b * BAND_ROWS + r) for r in range(BAND_ROWS)]) for b in range(BANDS)])
+def bands(hashes: Column) -> Column:
+    """One key for every two neighbours among the smallest hashes; null where the set has no more."""
+    return F.array(*[F.when(F.size(hashes) > k + 1, F.xxhash64(F.get(hashes, F.lit(k)), F.get(hashes, F.lit(k + 1))))
+                     for k in range(BANDS)])
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -46,38 +43,65 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
+def _meetings(rows: DataFrame, group: str) -> DataFrame:
+    """(a, b) for lines to compare in each group of ``rows`` (set_id, group).
+
+    In a small group these are all pairs, in a larger one each line and the first.
+    """
+    sizes = rows.groupBy(group).agg(F.min("set_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    sized = rows.join(sizes, group)
+    small = sized.where(F.col("n") <= SMALL_BAND).select(group, "set_id")
+    return (small.select(group, F.col("set_id").alias("a")).join(small.select(group, F.col("set_id").alias("b")), group)
+            .where("a > b").select("a", "b")
+            .unionByName(sized.where((F.col("n") > SMALL_BAND) & (F.col("set_id") != F.col("head")))
+                         .select(F.col("set_id").alias("a"), F.col("head").alias("b"))))
+
+
+def candidates(scratch: Scratch, signatures: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of lines to compare, from ``signatures`` (set_id, bands).
+
+    The lines of a large band are also grouped by each further band they share,
+    so that they meet more lines than its first.
+    """
+    keyed = scratch.keep(signatures.select("set_id", F.explode("bands").alias("band")).where("band is not null"), "bands")
+    large = keyed.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BAND).select("band")
+    finer = (keyed.join(large, "band").join(signatures, "set_id")
+             .select("set_id", "band", F.explode("bands").alias("other")).where("other > band")
+             .select("set_id", F.xxhash64("band", "other").alias("both")))
+    return _meetings(keyed, "band").unionByName(_meetings(scratch.keep(finer, "finer-bands"), "both")).distinct()
+
+
 def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
     """(doc_id, at) of the lines to drop: all but the first of each component of alike lines.
 
     The first line is that of the smallest doc_id, then the smallest place.
     """
     place = F.struct("doc_id", "at")
-    # equal sets are one line from here on, known by the hash of the set; lines are
-    # left out after writing, as a filter on the sets would compute them twice
-    lines = split_lines(docs).where("doc_id is not null").withColumn("hashes", shingles(F.col("line")))
-    lines = scratch.keep(lines.select("doc_id", "at", F.size("hashes").alias("n"), F.xxhash64("hashes").alias("set_id"),
-                                      F.slice("hashes", 1, SAMPLE).alias("few")), "lines").where(F.col("n") >= LEAST_WORDS)
-    sets = scratch.keep(lines.groupBy("set_id").agg(F.min(place).alias("first")), "sets")
-    firsts = lines.join(sets.select("set_id", "first.*"), ["set_id", "doc_id", "at"], "left_semi").dropDuplicates(["set_id"])
-    keyed = scratch.keep(firsts.select("set_id", F.explode(bands("few")).alias("band")), "bands")
-    heads = keyed.groupBy("band").agg(F.min("set_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    pairs = scratch.keep(keyed.join(heads, "band").where(F.col("set_id") != F.col("head"))
-                         .select("set_id", "head").distinct(), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("set_id", "head")).alias("set_id")).distinct()
-    needed = wanted.join(sets, "set_id").select("set_id", "first.*")
+    # lines that differ in letter case only are one from here on; short lines are left
+    # out after writing, as a filter on the sets would compute them twice
+    lines = split_lines(docs).where("doc_id is not null").select(
+        "doc_id", "at", F.xxhash64(F.lower("line")).alias("set_id"), shingles(F.col("line")).alias("hashes"))
+    lines = scratch.keep(lines.select("doc_id", "at", "set_id", F.transform(F.array("hashes"), lambda h: F.struct(
+        F.size(h).alias("n"), bands(h).alias("bands")))[0].alias("s")).select("doc_id", "at", "set_id", "s.*"),
+        "lines").where(F.col("n") >= LEAST_WORDS)
+    sets = scratch.keep(lines.groupBy("set_id").agg(F.min(place).alias("first"), F.first("bands").alias("bands")), "sets")
+    pairs = scratch.keep(candidates(scratch, sets.select("set_id", "bands")), "pairs")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    needed = scratch.keep(wanted.join(sets, "set_id").select("set_id", "first.*").groupBy("doc_id").agg(
+        F.collect_set(F.struct("at", "set_id")).alias("wanted")), "needed")
     full = scratch.keep(
-        docs.select("doc_id", "text").join(needed.groupBy("doc_id").agg(
-            F.collect_set(F.struct("at", "set_id")).alias("wanted")), "doc_id")
+        docs.select("doc_id", "text").join(broadcast_small(needed, F.size("wanted")), "doc_id")
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select(F.explode(F.transform("wanted", lambda w: F.struct(
             w["set_id"].alias("set_id"), F.get("lines", w["at"]).alias("line")))).alias("w"))
+        .where(F.xxhash64(F.lower("w.line")) == F.col("w.set_id"))
         .select("w.set_id", shingles(F.col("w.line")).alias("hashes")).dropDuplicates(["set_id"]), "full-sets")
-    other = full.select(F.col("set_id").alias("head"), F.col("hashes").alias("head_hashes"))
-    shared = F.size(F.array_intersect("hashes", "head_hashes"))
-    links = (pairs.join(full, "set_id").join(other, "head")
-             .where(shared >= SIMILARITY * (F.size("hashes") + F.size("head_hashes") - shared))
-             .select(F.col("set_id").alias("a"), F.col("head").alias("b")))
+    one = full.select(F.col("set_id").alias("a"), F.col("hashes").alias("a_hashes"))
+    other = full.select(F.col("set_id").alias("b"), F.col("hashes").alias("b_hashes"))
+    shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
+    links = (pairs.join(one, "a").join(other, "b")
+             .where(shared >= SIMILARITY * (F.size("a_hashes") + F.size("b_hashes") - shared)).select("a", "b"))
     groups = connected_components(scratch, links)
 
     named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -98,3 +98,25 @@ def test_alike_lines_keep_the_first(spark):
     found = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found == {1: (f"{line}\nhello", 2, 0), 2: ("hello", 2, 1), 3: (None, 0, 0), 4: ("", 1, 0), None: (line, 1, 0)}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_alike_lines_match_all_pairs(spark):
+    """Made-up lines: families of copies with a word changed, one of them larger than a small band."""
+    r = random.Random(5)
+    lines = []
+    for size in [40] + [r.choice([1, 2, 3, 5]) for _ in range(40)]:
+        row = [f"word{r.randrange(5000)}" for _ in range(40)]
+        for _ in range(size):
+            copy = list(row)
+            copy[r.randrange(40)] = f"word{r.randrange(5000)}"
+            lines.append(" ".join(copy))
+
+    def shingles(line):
+        starts = [k for k in range(len(line)) if k == 0 or line[k - 1] == " "]
+        return {line[k:k + line_dedup.SHINGLE] for k in starts}
+
+    sets = [shingles(x) for x in lines]
+    want = components(range(len(lines)), lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {x.doc_id: x.n_dropped for x in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {k: int(want[k] != k) for k in want}
