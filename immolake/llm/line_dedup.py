@@ -3,7 +3,8 @@
 A line's set holds its character shingles: the ``SHINGLE`` characters from each
 start of a word.  Its signature is the row of its smallest hashes, and every two
 neighbours in that row are a band.  Lines that share a band are candidates; their
-full sets decide whether they are alike.
+full sets decide whether they are alike.  Where many lines share a band, their
+rarest shingles tell which of them to compare.
 Alike lines form components, of which only the first line stays.  All steps are
 DataFrame operations.
 """
@@ -21,6 +22,8 @@ SIMILARITY = 0.8
 BANDS = 7
 # All lines of a band of at most this many are compared with each other.
 SMALL_BAND = 16
+# Lines of a larger group are compared in blocks of about this many.
+BLOCK = 256
 # Lines with fewer words are headings, labels or list items and always stay.
 LEAST_WORDS = 4
 STARTS = rf"(?s)(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]+"
@@ -54,21 +57,79 @@ def _meetings(rows: DataFrame, group: str) -> DataFrame:
     return (small.select(group, F.col("set_id").alias("a")).join(small.select(group, F.col("set_id").alias("b")), group)
             .where("a > b").select("a", "b")
             .unionByName(sized.where((F.col("n") > SMALL_BAND) & (F.col("set_id") != F.col("head")))
-                         .select(F.col("set_id").alias("a"), F.col("head").alias("b"))))
+                         .select(F.col("set_id").alias("a"), F.col("head").alias("b")))).distinct()
 
 
-def candidates(scratch: Scratch, signatures: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of lines to compare, from ``signatures`` (set_id, bands).
+def alike(one: Column, other: Column) -> Column:
+    """Whether two sets share at least ``SIMILARITY`` of all their shingles."""
+    shared = F.size(F.array_intersect(one, other))
+    return ((F.size(one) >= SIMILARITY * F.size(other)) & (F.size(other) >= SIMILARITY * F.size(one))
+            & (shared >= SIMILARITY * (F.size(one) + F.size(other) - shared)))
 
-    The lines of a large band are also grouped by each further band they share,
-    so that they meet more lines than its first.
+
+def _links(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets in ``full`` (set_id, hashes) are alike."""
+    one = full.select(F.col("set_id").alias("a"), F.col("hashes").alias("a_hashes"))
+    other = full.select(F.col("set_id").alias("b"), F.col("hashes").alias("b_hashes"))
+    return pairs.join(one, "a").join(other, "b").where(alike(F.col("a_hashes"), F.col("b_hashes"))).select("a", "b")
+
+
+def rare_shingles(scratch: Scratch, full: DataFrame) -> DataFrame:
+    """(set_id, rare): each set's rarest shingles, so many that any two alike sets have one of them in common.
+
+    Alike sets differ in few shingles.  With all shingles in one order, rare ones
+    first, a set that misses all of these would miss too many.
+    """
+    each = full.select("set_id", F.explode("hashes").alias("rare"))
+    common = scratch.keep(each.groupBy("rare").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BAND), "common")
+    ordered = (each.join(broadcast_small(common), "rare", "left").groupBy("set_id")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "rare"))).alias("s")))
+    n = F.size("s")
+    # the small amount keeps a rounded product from asking for one shingle too many
+    least = F.ceil(n * SIMILARITY - 1e-6).cast("int")
+    return ordered.select("set_id", F.explode(F.slice("s", F.lit(1), n - least + 1)).alias("s")).select("set_id", "s.rare")
+
+
+def _open_links(scratch: Scratch, keyed: DataFrame, full: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b): for lines of large groups of ``keyed`` (set_id, rare) an alike line's component other than their own.
+
+    Lines in the component of their group's first line are only looked up.  The
+    group's lines are dealt over blocks, and every other line meets all blocks.
+    """
+    named = (keyed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .select("rare", "set_id", F.coalesce("component", "set_id").alias("component")))
+    mixed = (named.groupBy("rare").agg(F.count("*").alias("n"), F.min_by("component", "set_id").alias("main"),
+                                       F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.bit_xor("set_id").alias("members"))
+             .where((F.col("n") > SMALL_BAND) & (F.col("low") != F.col("high")))
+             # groups of the same lines need one comparison
+             .dropDuplicates(["n", "members"]).select("rare", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    members = scratch.keep(named.join(mixed, "rare").join(full, "set_id"), "open-groups")
+    blocks = (members.groupBy("rare", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block"))
+              .agg(F.collect_list(F.struct("component", "hashes")).alias("others")))
+    asking = (members.where("component != main")
+              .select("rare", "component", "hashes", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    found = F.filter("others", lambda o: (o["component"] != F.col("component")) & alike(F.col("hashes"), o["hashes"]))
+    return (asking.join(blocks, ["rare", "block"]).select(F.col("component").alias("a"), F.get(found, F.lit(0))["component"].alias("b"))
+            .where("b is not null").distinct())
+
+
+def alike_groups(scratch: Scratch, keyed: DataFrame, pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """(node, component) of the lines alike to another, from ``keyed`` (set_id, band), its ``pairs`` and their sets.
+
+    Lines of large bands are grouped anew by their rarest shingles, which misses no
+    alike pair.  Where such a group is large too, its lines are compared until no
+    two alike ones are in different components.
     """
-    keyed = scratch.keep(signatures.select("set_id", F.explode("bands").alias("band")).where("band is not null"), "bands")
     large = keyed.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BAND).select("band")
-    finer = (keyed.join(large, "band").join(signatures, "set_id")
-             .select("set_id", "band", F.explode("bands").alias("other")).where("other > band")
-             .select("set_id", F.xxhash64("band", "other").alias("both")))
-    return _meetings(keyed, "band").unionByName(_meetings(scratch.keep(finer, "finer-bands"), "both")).distinct()
+    crowded = scratch.keep(full.join(keyed.join(large, "band").select("set_id").distinct(), "set_id"), "crowded")
+    rare = scratch.keep(rare_shingles(scratch, crowded), "rare")
+    groups = connected_components(scratch, _links(pairs, full).unionByName(_links(_meetings(rare, "rare"), crowded)))
+    while True:
+        more = scratch.keep(_open_links(scratch, rare, crowded, groups), "open-links")
+        if more.isEmpty():
+            return groups
+        groups = connected_components(scratch, groups.toDF("a", "b").unionByName(more))
 
 
 def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
@@ -85,7 +146,8 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
         F.size(h).alias("n"), bands(h).alias("bands")))[0].alias("s")).select("doc_id", "at", "set_id", "s.*"),
         "lines").where(F.col("n") >= LEAST_WORDS)
     sets = scratch.keep(lines.groupBy("set_id").agg(F.min(place).alias("first"), F.first("bands").alias("bands")), "sets")
-    pairs = scratch.keep(candidates(scratch, sets.select("set_id", "bands")), "pairs")
+    keyed = scratch.keep(sets.select("set_id", F.explode("bands").alias("band")).where("band is not null"), "bands")
+    pairs = scratch.keep(_meetings(keyed, "band"), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     needed = scratch.keep(wanted.join(sets, "set_id").select("set_id", "first.*").groupBy("doc_id").agg(
@@ -97,12 +159,7 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
             w["set_id"].alias("set_id"), F.get("lines", w["at"]).alias("line")))).alias("w"))
         .where(F.xxhash64(F.lower("w.line")) == F.col("w.set_id"))
         .select("w.set_id", shingles(F.col("w.line")).alias("hashes")).dropDuplicates(["set_id"]), "full-sets")
-    one = full.select(F.col("set_id").alias("a"), F.col("hashes").alias("a_hashes"))
-    other = full.select(F.col("set_id").alias("b"), F.col("hashes").alias("b_hashes"))
-    shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    links = (pairs.join(one, "a").join(other, "b")
-             .where(shared >= SIMILARITY * (F.size("a_hashes") + F.size("b_hashes") - shared)).select("a", "b"))
-    groups = connected_components(scratch, links)
+    groups = alike_groups(scratch, keyed, pairs, full)
 
     named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("set_id", "first", F.coalesce("component", "set_id").alias("component")))

@@ -120,3 +120,27 @@ def test_alike_lines_match_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = {x.doc_id: x.n_dropped for x in line_dedup.drop_repeated_lines(docs).collect()}
     assert found == {k: int(want[k] != k) for k in want}
+
+
+def test_pairs_that_share_a_passage_are_all_found(spark):
+    """Made-up lines: a long passage common to all, own words, and one near copy of each."""
+    r = random.Random(11)
+    passage = [f"common{k}" for k in range(50)]
+    lines = []
+    for _ in range(400):
+        own = [f"own{r.randrange(10**6)}" for _ in range(20)]
+        lines += [" ".join(passage + own), " ".join(passage + own[:-1] + ["other"])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {x.doc_id: x.n_dropped for x in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {k: k % 2 for k in range(len(lines))}
+
+
+def test_large_groups_are_joined_through_any_line(spark):
+    """Made-up lines: each drifts from the one before, so that only neighbours are alike, and all share rare words."""
+    row = [f"start{k}" for k in range(30)]
+    lines = []
+    for k in range(60):
+        row[k % 24] = f"step{k // 24}x{k % 24}"
+        lines.append(" ".join(row))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert sum(x.n_dropped for x in line_dedup.drop_repeated_lines(docs).collect()) == len(lines) - 1
