@@ -1,10 +1,11 @@
 """Fuzzy line de-duplication by MinHash over character shingles.
 
 A line's set holds its character shingles: the ``SHINGLE`` characters from each
-start of a word.  Its signature is the row of its smallest hashes, and every two
-neighbours in that row are a band.  Lines that share a band are candidates; their
-full sets decide whether they are alike.  Where many lines share a band, their
-rarest shingles tell which of them to compare.
+start of a word, and from every character of a run longer than a shingle, such as
+a sentence in a script without spaces.  Its signature is the row of its smallest
+hashes, and every two neighbours in that row are a band.  Lines that share a band
+are candidates; their full sets decide whether they are alike.  Where many lines
+share a band, their rarest shingles tell which of them to compare.
 Alike lines form components, of which only the first line stays.  All steps are
 DataFrame operations.
 """
@@ -24,9 +25,11 @@ BANDS = 7
 SMALL_BAND = 16
 # Lines of a larger group are compared in blocks of about this many.
 BLOCK = 256
-# Lines with fewer words are headings, labels or list items and always stay.
+# Lines with fewer words and fewer bytes are headings, labels or list items and always stay.
+# Bytes, as scripts without spaces say more with each character and take more bytes for it.
 LEAST_WORDS = 4
-STARTS = rf"(?s)(?=([^ ].{{0,{SHINGLE - 1}}}))[^ ]+"
+LEAST_BYTES = 12
+STARTS = rf"(?s)(?=([^ ].{{0,{SHINGLE - 1}}}))(?:(?<![^ ])[^ ]{{1,{SHINGLE}}}+(?![^ ])|[^ ])"
 
 
 def shingles(line: Column) -> Column:
@@ -141,10 +144,11 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
     # lines that differ in letter case only are one from here on; short lines are left
     # out after writing, as a filter on the sets would compute them twice
     lines = split_lines(docs).where("doc_id is not null").select(
-        "doc_id", "at", F.xxhash64(F.lower("line")).alias("set_id"), shingles(F.col("line")).alias("hashes"))
-    lines = scratch.keep(lines.select("doc_id", "at", "set_id", F.transform(F.array("hashes"), lambda h: F.struct(
-        F.size(h).alias("n"), bands(h).alias("bands")))[0].alias("s")).select("doc_id", "at", "set_id", "s.*"),
-        "lines").where(F.col("n") >= LEAST_WORDS)
+        "doc_id", "at", F.xxhash64(F.lower("line")).alias("set_id"), shingles(F.col("line")).alias("hashes"),
+        F.when(F.col("line").rlike(r"(?U)\S"), F.octet_length(F.trim("line"))).alias("n_bytes"))
+    lines = scratch.keep(lines.select("doc_id", "at", "set_id", "n_bytes", F.transform(F.array("hashes"), lambda h: F.struct(
+        F.size(h).alias("n"), bands(h).alias("bands")))[0].alias("s")).select("doc_id", "at", "set_id", "n_bytes", "s.*"),
+        "lines").where(F.col("n_bytes").isNotNull() & ((F.col("n") >= LEAST_WORDS) | (F.col("n_bytes") >= LEAST_BYTES)))
     sets = scratch.keep(lines.groupBy("set_id").agg(F.min(place).alias("first"), F.first("bands").alias("bands")), "sets")
     keyed = scratch.keep(sets.select("set_id", F.explode("bands").alias("band")).where("band is not null"), "bands")
     pairs = scratch.keep(_meetings(keyed, "band"), "pairs")
@@ -173,9 +177,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are alike when their sets of character shingles share at least
     ``SIMILARITY`` of all their shingles, or when a chain of such lines joins
-    them.  Lines of fewer than ``LEAST_WORDS`` different words always stay, and so
-    do empty ones.  A text that loses all lines becomes empty; a null text stays
-    null.  Repeated rows lose the same lines.  Rows without a doc_id are unchanged.
+    them.  Lines of fewer than ``LEAST_WORDS`` different words and ``LEAST_BYTES``
+    bytes always stay, and so do blank ones.  A text that loses all lines becomes
+    empty; a null text stays null.  Repeated rows lose the same lines.  Rows without
+    a doc_id are unchanged.
     Columns named like the added ones are replaced.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")

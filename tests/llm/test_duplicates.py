@@ -144,3 +144,16 @@ def test_large_groups_are_joined_through_any_line(spark):
         lines.append(" ".join(row))
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert sum(x.n_dropped for x in line_dedup.drop_repeated_lines(docs).collect()) == len(lines) - 1
+
+
+def test_lines_without_spaces_are_compared(spark):
+    """Made-up lines in Chinese, Japanese and Thai, a near copy, a short notice and blank lines."""
+    r = random.Random(3)
+    long = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(200))
+    lines = [long, "この記事は昨日の夕方に書かれたものです。", "ขอบคุณที่อ่านบทความนี้จนจบ", "版权所有，保留所有权利", "All rights reserved."]
+    other = long[:100] + "一" + long[101:]
+    blank = ["\t" * 20, " " * 20, "\u3000" * 20, "", "Menu"]
+    docs = spark.createDataFrame([(1, "\n".join(lines + blank)), (2, "\n".join([other] + lines[1:] + blank)),
+                                  (3, long[:50] + long[150:])], "doc_id long, text string")
+    found = {x.doc_id: (x.n_dropped, x.text) for x in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {1: (0, "\n".join(lines + blank)), 2: (5, "\n".join(blank)), 3: (0, long[:50] + long[150:])}
