@@ -49,6 +49,13 @@ def test_views_keep_each_rows_region(spark, clean, tmp_path):
     assert {(r.lien, r.region_label) for r in stored["listings_full"].collect()} == want
 
 
+def test_wide_view_joins_the_star_schema(spark, root, clean):
+    view = C.listings_full(spark, root)
+    assert view._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 3
+    rows = W.listing_rows(clean)
+    assert view.count() == rows.count() and view.exceptAll(rows).isEmpty()
+
+
 def test_location_is_the_same_after_reordering(clean):
     rows = clean.where("ville is not null").withColumn("loaded_at", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz"))
     first = {tuple(r) for r in W.dim_location(rows).collect()}
