@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,3 +120,23 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         open_ = label[a] != label[b]
         a, b = a[open_], b[open_]
     return label
+
+
+def sorted_groups(batches, key: str, least_rows: int = 4096):
+    """Whole groups from pandas batches sorted by ``key``, several small ones at a time."""
+    held: list[pd.DataFrame] = []
+    rows = 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        rows += len(batch)
+        if rows < least_rows or held[0][key].iat[0] == batch[key].iat[-1]:
+            continue
+        full = pd.concat(held, ignore_index=True)
+        keys = full[key].to_numpy()
+        cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1
+        yield full.iloc[:cut]
+        held, rows = [full.iloc[cut:].reset_index(drop=True)], len(full) - cut
+    if rows:
+        yield pd.concat(held, ignore_index=True)
