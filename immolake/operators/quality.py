@@ -46,7 +46,7 @@ class Rule:
     not all of them exist.
     kind ``ratio``: ``value`` is an aggregate expression compared to ``max_value``.
     kind ``dup``: counts rows (``count_rows``) or keys sharing a non-null,
-    non-blank ``key`` value.
+    non-blank ``key`` value; with ``blank_keys`` blank text counts as a value too.
     """
 
     name: str
@@ -61,10 +61,16 @@ class Rule:
     absent: bool = False
     key: str | None = None
     count_rows: bool = False
+    blank_keys: bool = False
     value: Column | None = None
     max_value: float | None = None
 
 
+def _has_key(rule: Rule) -> Column:
+    k = F.col(rule.key)
+    return k.isNotNull() if rule.blank_keys else k.isNotNull() & (F.trim(k) != "")
+
+
 def evaluate(df: DataFrame, suite: str, rules: list[Rule]) -> list[tuple]:
     """Evaluate ``rules`` on ``df`` with one aggregate (plus one keyed count per
     uniqueness rule) and return the report rows."""
@@ -106,14 +112,63 @@ def evaluate(df: DataFrame, suite: str, rules: list[Rule]) -> list[tuple]:
             out.append((suite, r.name, r.severity, n, 0 if ok else 1, v,
                         float(r.max_value) if r.max_value is not None else None, ok))
         elif r.kind == "dup":
-            k = F.col(r.key)
-            keyed = df.where(k.isNotNull() & (F.trim(k) != "")).groupBy(k).count().where("count > 1")
+            keyed = df.where(_has_key(r)).groupBy(r.key).count().where("count > 1")
             agg = keyed.agg(F.count(F.lit(1)).alias("keys"), F.sum("count").alias("rows")).collect()[0]
             bad = int((agg["rows"] if r.count_rows else agg["keys"]) or 0)
             out.append((suite, r.name, r.severity, n, bad, float(bad), 0.0, bad == 0))
     return out
 
 
+def _verdict(i: int, r: Rule, cols: set[str]) -> list[Column]:
+    """Rows checked, rows failed, observed value, threshold and result of a rule, from the group's aggregates."""
+    n, none = F.col("__rows"), F.lit(None).cast("double")
+    if r.kind == "rows":
+        failed, checked = F.col(f"f{i}"), F.col(f"c{i}")
+        ratio = F.when(checked > 0, (checked - failed) / checked).otherwise(1.0)
+        passed = failed == 0 if r.min_ratio is None else ratio >= r.min_ratio
+        return [checked, failed, ratio, F.lit(r.min_ratio).cast("double"), passed]
+    if r.kind == "count":
+        passed = (n >= (r.min_rows or 0)) & (F.lit(r.max_rows is None) | (n <= F.lit(r.max_rows)))
+        return [n, F.when(passed, 0).otherwise(1), n.cast("double"), F.lit(r.min_rows).cast("double"), F.coalesce(passed, F.lit(True))]
+    if r.kind == "columns":
+        missing = sum(c not in cols for c in r.columns)
+        passed = missing > 0 if r.absent else missing == 0
+        return [F.lit(len(r.columns)), F.lit(int(not passed) if r.absent else missing), none, none, F.lit(passed)]
+    if r.kind == "ratio":
+        value = F.col(f"v{i}").cast("double")
+        passed = F.lit(True) if r.max_value is None else F.coalesce(value <= r.max_value, F.lit(True))
+        return [n, F.when(passed, 0).otherwise(1), value, F.lit(r.max_value).cast("double"), passed]
+    repeated = F.coalesce(F.col(f"d{i}"), F.lit(0))
+    return [n, repeated, repeated.cast("double"), F.lit(0.0), repeated == 0]
+
+
+def evaluate_by(df: DataFrame, by: str, suite: str, rules: list[Rule]) -> DataFrame:
+    """The report of :func:`evaluate` for every group of ``df``: one row per value of ``by`` and rule.
+
+    All groups are checked in one aggregate, plus one keyed count for each
+    uniqueness rule; nothing reaches the driver.  A group needs at least one row.
+    """
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, r in enumerate(rules):
+        if r.kind == "rows":
+            checked = r.checked if r.checked is not None else F.lit(True)
+            aggs += [F.count_if(checked & F.coalesce(r.failed, F.lit(False))).alias(f"f{i}"), F.count_if(checked).alias(f"c{i}")]
+        elif r.kind == "ratio":
+            aggs.append(r.value.alias(f"v{i}"))
+    groups = df.groupBy(by).agg(*aggs)
+    for i, r in enumerate(rules):
+        if r.kind == "dup":
+            keyed = df.where(_has_key(r)).groupBy(by, r.key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+            counted = F.sum("_n") if r.count_rows else F.count(F.lit(1))
+            groups = groups.join(keyed.groupBy(by).agg(counted.alias(f"d{i}")), by, "left")
+    names = [f.name for f in REPORT_SCHEMA]
+    types = [f.dataType for f in REPORT_SCHEMA]
+    results = F.array(*[F.struct(*[v.cast(t).alias(n) for v, n, t in zip(
+        [F.lit(suite), F.lit(r.name), F.lit(r.severity), *_verdict(i, r, set(df.columns))], names, types)])
+        for i, r in enumerate(rules)])
+    return groups.select(by, F.explode(results).alias("r")).select(by, "r.*")
+
+
 def report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """The rule report as a DataFrame (one row per rule, so always small)."""
     return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -96,11 +96,12 @@ def quarantine(df: DataFrame) -> DataFrame:
 
 
 def pick_per_link(df: DataFrame, order: str = "seq", first: bool = True,
-                  fields: tuple[str, ...] = RAW_TEXT_FIELDS + ("run_id", "seq")) -> DataFrame:
-    """One row per ``lien``: the row with the smallest (or greatest) ``order``."""
+                  fields: tuple[str, ...] = RAW_TEXT_FIELDS + ("run_id", "seq"),
+                  keys: tuple[str, ...] = ("lien",)) -> DataFrame:
+    """One row per ``lien`` (or per ``keys``): the row with the smallest (or greatest) ``order``."""
     pick = F.min_by if first else F.max_by
-    rec = F.struct(*[F.col(f) for f in fields])
-    return df.groupBy("lien").agg(pick(rec, F.col(order)).alias("_r")).select("lien", "_r.*")
+    rec = F.struct(*[F.col(f) for f in fields if f not in keys])
+    return df.groupBy(*keys).agg(pick(rec, F.col(order)).alias("_r")).select(*keys, "_r.*")
 
 
 def stage_rows(run: DataFrame, load_time: str | None = None, cfg: MarketConfig = DEFAULT) -> DataFrame:

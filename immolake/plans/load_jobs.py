@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from immolake.operators.quality import GateError, evaluate, gate, report
 from immolake.session import fresh_dir, shared_dir
 from immolake.operators.lookup import known_subset
 from immolake.sources.snapshots import VersionedTable, attempt_folder, write_snapshot
-from immolake.sources.tables import raw_ads, table
+from immolake.sources.tables import raw_ads, read_bronze_snapshot, table
 
 
 class Warehouse:
@@ -94,12 +95,18 @@ def expect_raw(spark: SparkSession, root: str, run_id: str | None = None, max_ro
 
 def stage_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None = None,
               load_time: str | None = None, cfg: MarketConfig = DEFAULT) -> tuple[str, DataFrame, DataFrame]:
+    """:func:`stage_records` for one run of the raw table, by default the newest."""
+    rid, run = raw_run(spark, root, run_id)
+    return stage_records(spark, wh, rid, run, load_time, cfg)
+
+
+def stage_records(spark: SparkSession, wh: Warehouse, rid: str, run: DataFrame, load_time: str | None = None,
+                  cfg: MarketConfig = DEFAULT) -> tuple[str, DataFrame, DataFrame]:
     """Bronze gate, quarantine, first record per link, upsert into staging.
 
     Returns ``(run_id, staged rows of the run, rule report)``.  Nothing is
     written when a hard rule fails.
     """
-    rid, run = raw_run(spark, root, run_id)
     # The run feeds the rule suites, the quarantine and the staging pick: scan and
     # de-duplicate it once (recomputed from the scan if an executor is lost).
     run = run.persist()
@@ -158,14 +165,20 @@ def _assign_ids(batch: DataFrame, state: DataFrame | None) -> DataFrame:
 
 def clean_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None = None,
               as_of: str | None = None, base_clean: DataFrame | None = None,
-              cfg: MarketConfig = DEFAULT, write: bool = True) -> tuple[DataFrame, list, str | None]:
+              cfg: MarketConfig = DEFAULT, write: bool = True,
+              records: DataFrame | None = None) -> tuple[DataFrame, list, str | None]:
     """Stage then clean one run; gate, snapshot and upsert into the clean table.
 
-    Returns the cleaned batch (the 17 clean columns), the rule reports and the
-    silver snapshot folder.
+    The run is ``run_id`` of the raw table, or ``records``, the bronze records of
+    that run from elsewhere.  Listings that come out as they are stored stay untouched
+    in that case.  Returns the cleaned batch (the 17 clean columns), the rule reports
+    and the silver snapshot folder.
     """
     as_of = as_of or _now_text()
-    rid, staged, bronze_report = stage_run(spark, root, wh, run_id, as_of, cfg)
+    if records is None:
+        rid, staged, _ = stage_run(spark, root, wh, run_id, as_of, cfg)
+    else:
+        rid, staged, _ = stage_records(spark, wh, run_id, records, as_of, cfg)
     pre = evaluate(staged, "pre_clean", staging.pre_clean_rules(cfg, set(staged.columns)))
     gate(pre)
     n_staging = staged.count()
@@ -186,15 +199,47 @@ def clean_run(spark: SparkSession, root: str, wh: Warehouse, run_id: str | None
         day = dt.date.fromisoformat(as_of[:10])
         folder = attempt_folder(os.path.join(wh.snapshots, "silver"), day, rid)
         write_snapshot(batch, folder, "clean")
+        changed = batch if records is None or state is None else changed_listings(batch, state)
         if state is None:
             wh.clean.write(batch)
-        else:
-            wh.clean.write(W.current_schema(state).join(batch.select("lien"), "lien", "left_anti").unionByName(batch))
+        elif records is None or not changed.isEmpty():
+            wh.clean.write(W.current_schema(state).join(changed.select("lien"), "lien", "left_anti").unionByName(changed))
         # The written snapshot is the batch from now on.
         batch = spark.read.parquet(os.path.join(folder, "clean.parquet"))
     return batch, pre + post, folder
 
 
+def changed_listings(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that are new or differ from their listing in ``state`` in anything but the load time."""
+    same = None
+    for name in batch.columns:
+        if name != "loaded_at":
+            equal = F.col(f"b.{name}").eqNullSafe(F.col(f"s.{name}")) if name != "lien" else F.col("b.lien") == F.col("s.lien")
+            same = equal if same is None else same & equal
+    return batch.alias("b").join(W.current_schema(state).alias("s"), same, "left_anti")
+
+
+def load_pages_to_clean(spark: SparkSession, root: str, warehouse: str | None = None, as_of: str | None = None) -> DataFrame:
+    """Load the stored listing pages into the clean table; returns the listings of this load.
+
+    The pages' records are saved as a dated JSON snapshot, numbered in the order they
+    were fetched, and that snapshot is staged, cleaned and upserted behind the same
+    gates as a crawl run.  Loading the same pages again changes no listing.
+    """
+    from immolake.plans.page_jobs import usable_records
+    wh = _warehouse(spark, warehouse, "pages")
+    as_of = as_of or _now_text()
+    run_id = f"pages-{uuid.uuid4()}"
+    # scraped_at is ISO text, so its order is that of time
+    numbered = A.global_numbering(usable_records(table(spark, root, "ad_pages")), [F.col("scraped_at"), F.col("page_id")], "seq")
+    bronze = os.path.join(wh.path, "bronze")
+    (numbered.drop("page_id").withColumn("snapshot_date", F.lit(as_of[:10])).withColumn("run_id", F.lit(run_id))
+     .write.mode("append").partitionBy("snapshot_date", "run_id").json(bronze))
+    records = read_bronze_snapshot(spark, bronze, run_id)
+    batch, _, _ = clean_run(spark, root, wh, run_id, as_of, records=records)
+    return batch.drop("id", "loaded_at")
+
+
 def clean_staged_run(spark: SparkSession, root: str, run_id: str | None = None, warehouse: str | None = None,
                      as_of: str | None = None) -> DataFrame:
     """Clean one staged run into typed silver listings and upsert them into the

@@ -26,11 +26,11 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _raw_cols(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """The named raw columns once per ``seq`` (see :func:`_per_record`)."""
-    return _per_record(raw_ads(spark, root).select("seq", *cols))
+    """The named raw columns once per ``seq`` (see :func:`per_record`)."""
+    return per_record(raw_ads(spark, root).select("seq", *cols))
 
 
-def _per_record(df: DataFrame) -> DataFrame:
+def per_record(df: DataFrame) -> DataFrame:
     """One output row per arrival number.
 
     Rows equal in ``seq`` are writer retries with identical fields, so their
@@ -42,7 +42,7 @@ def _per_record(df: DataFrame) -> DataFrame:
 
 def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Price and surface text parsed into numbers, one row per record."""
-    return _per_record(raw_ads(spark, root).select("seq", X.parse_number("prix").alias("prix"),
+    return per_record(raw_ads(spark, root).select("seq", X.parse_number("prix").alias("prix"),
                                                    X.parse_number("surface").alias("surface")))
 
 
@@ -54,7 +54,7 @@ FROM raw_ads
 
 def parse_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bedroom and bathroom counts as whole numbers within 1..32767."""
-    return _per_record(raw_ads(spark, root).select("seq", X.parse_count("nb_chambres").alias("nb_chambres"),
+    return per_record(raw_ads(spark, root).select("seq", X.parse_count("nb_chambres").alias("nb_chambres"),
                                                    X.parse_count("nb_salles_bain").alias("nb_salles_bain")))
 
 
@@ -71,7 +71,7 @@ def _with_city(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
 
 def standardize_city(spark: SparkSession, root: str) -> DataFrame:
     """Canonical city per record: alias table first, else Python-style title case."""
-    return _per_record(_with_city(spark, root, raw_ads(spark, root)).select("seq", F.col("_ville").alias("ville")))
+    return per_record(_with_city(spark, root, raw_ads(spark, root)).select("seq", F.col("_ville").alias("ville")))
 
 
 _CITY_SQL = f"""
@@ -87,7 +87,7 @@ LEFT JOIN city_aliases a ON a.alias = {D_CITY_KEY.format(c='r.ville')}
 
 def normalize_district(spark: SparkSession, root: str) -> DataFrame:
     """District per record: placeholders empty, centre unified, French title case."""
-    return _per_record(raw_ads(spark, root).select("seq", X.normalize_district("quartier").alias("quartier")))
+    return per_record(raw_ads(spark, root).select("seq", X.normalize_district("quartier").alias("quartier")))
 
 
 NORMALIZE_DISTRICT_SQL = f"""
@@ -97,7 +97,7 @@ SELECT DISTINCT ON (seq) seq, {duck_district('quartier')} AS quartier FROM raw_a
 
 def normalize_floor(spark: SparkSession, root: str) -> DataFrame:
     """Floor level per record: ground floor 0, up to 50, else unknown."""
-    return _per_record(raw_ads(spark, root).select("seq", X.floor_level("etage").alias("etage_level")))
+    return per_record(raw_ads(spark, root).select("seq", X.floor_level("etage").alias("etage_level")))
 
 
 NORMALIZE_FLOOR_SQL = f"""
@@ -114,7 +114,7 @@ def _typed(spark: SparkSession, root: str, cfg: MarketConfig = DEFAULT) -> DataF
 
 def flag_daily_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rents implausibly cheap for their city become suspected daily rentals."""
-    return _per_record(_typed(spark, root).select("seq", F.col("_ptype").alias("prix_type")))
+    return per_record(_typed(spark, root).select("seq", F.col("_ptype").alias("prix_type")))
 
 
 def _major_list(cfg: MarketConfig = DEFAULT) -> str:
@@ -136,7 +136,7 @@ LEFT JOIN city_aliases a ON a.alias = {D_CITY_KEY.format(c='r.ville')}
 
 def price_band(spark: SparkSession, root: str) -> DataFrame:
     """Price band per record on the daily, monthly or sale scale."""
-    return _per_record(_typed(spark, root).select("seq", X.price_band("_prix_num", "_ptype").alias("categorie_prix")))
+    return per_record(_typed(spark, root).select("seq", X.price_band("_prix_num", "_ptype").alias("categorie_prix")))
 
 
 def _duck_bands(p: str, bands, top: str) -> str:
@@ -161,7 +161,7 @@ def enrich_geography(spark: SparkSession, root: str) -> DataFrame:
     """Region label and major-city flag of each record's canonical city."""
     df = _with_city(spark, root, raw_ads(spark, root))
     df = attach_region(df, table(spark, root, "city_regions"), "_ville")
-    return _per_record(df.select("seq", F.col("_ville").alias("ville"), "region_label", "is_grande_ville"))
+    return per_record(df.select("seq", F.col("_ville").alias("ville"), "region_label", "is_grande_ville"))
 
 
 ENRICH_GEOGRAPHY_SQL = f"""
@@ -178,7 +178,7 @@ FROM t LEFT JOIN city_regions g ON g.ville = t.ville
 def price_per_m2(spark: SparkSession, root: str) -> DataFrame:
     """Price per square metre of each record, two places, ties to even."""
     df = raw_ads(spark, root)
-    return _per_record(df.select("seq", X.price_per_m2(X.parse_number("prix"), X.parse_number("surface"))
+    return per_record(df.select("seq", X.price_per_m2(X.parse_number("prix"), X.parse_number("surface"))
                                  .alias("prix_par_m2")))
 
 

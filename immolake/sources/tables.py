@@ -58,6 +58,15 @@ def read_bronze_json(spark: SparkSession, path: str, multiline: bool = True) ->
     return reader.json(path)
 
 
+def read_bronze_snapshot(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
+    """Bronze records of one run below ``path``, by default the newest.
+
+    ``path`` holds JSON Lines in ``snapshot_date=/run_id=`` folders; only the run's own folder is read.
+    """
+    records = spark.read.schema(BRONZE_SCHEMA).json(path)
+    return latest_snapshot(records) if run_id is None else records.where(F.col("run_id") == run_id)
+
+
 def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date", run_col: str = "run_id") -> DataFrame:
     """Rows of the newest snapshot, the greatest (date, run) pair.
 
