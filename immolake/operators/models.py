@@ -8,14 +8,17 @@ statistics (coefficients, importances, fold scores) reach the driver.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.config import DEFAULT
 from immolake.operators.analytics import attach_stats
+from immolake.session import shared_dir
 
 TARGET = "log_prix"
+# Boosting stages between two stored copies of the residuals.
+STORED_STAGES = 10
 
 
 def hash_bucket(key: str, seed: int, buckets: int) -> F.Column:
@@ -88,12 +91,34 @@ class MeanOffsetModel:
 
 def gradient_boosting(train: DataFrame, features: list[str], stages: int = 100, depth: int = 3,
                       rate: float = 0.1, seed: int = DEFAULT.seed) -> MeanOffsetModel:
-    """Squared-error boosting from the training mean."""
+    """Squared-error boosting from the training mean, every stage with the weight ``rate``.
+
+    MLlib's own boosting gives its first tree the weight 1.  Here each stage fits a
+    tree to what the stages before it left over; these residuals are stored in the
+    shared folder every ``STORED_STAGES`` stages.
+    """
+    shared_dir(train.sparkSession)
     mean = float(train.agg(F.avg(TARGET)).collect()[0][0])
-    gb = GBTRegressor(featuresCol="features", labelCol="_resid", maxIter=stages, maxDepth=depth, stepSize=rate,
-                      seed=seed, lossType="squared", maxBins=64)
-    data = assemble(train, features).withColumn("_resid", F.col(TARGET) - F.lit(mean))
-    return MeanOffsetModel(gb.fit(data), mean)
+    fitter = DecisionTreeRegressor(featuresCol="features", labelCol="left_over", maxDepth=depth, maxBins=64, seed=seed)
+    data = assemble(train, features).select("features", (F.col(TARGET) - mean).alias("left_over")).checkpoint()
+    trees = []
+    for stage in range(1, stages + 1):
+        trees.append(fitter.fit(data))
+        data = trees[-1].transform(data).select("features", (F.col("left_over") - rate * F.col("prediction")).alias("left_over"))
+        if stage % STORED_STAGES == 0 and stage < stages:
+            data = data.checkpoint()
+    return MeanOffsetModel(weighted_trees(trees, rate), mean)
+
+
+def weighted_trees(trees: list, weight: float) -> GBTRegressionModel:
+    """One model that adds up ``trees``, each with the same weight."""
+    context = SparkSession.active().sparkContext
+    gateway, jvm = context._gateway, context._jvm
+    members = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i], weights[i] = tree._java_obj, weight
+    return GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(f"boosted-{trees[0].uid}", members, weights))
 
 
 def predict(model, test: DataFrame, features: list[str]) -> DataFrame:

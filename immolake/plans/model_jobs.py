@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from immolake.config import DEFAULT
 from immolake.operators import analytics as A
 from immolake.operators import models as M
+from immolake.operators import rents as R
 from immolake.session import shared_dir
 from immolake.sources.tables import table
 
@@ -79,6 +80,11 @@ def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, r2 double, mae double, mae_ratio double, rank int")
 
 
+def estimate_fair_rents(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly rent each listing should have by the other listings, the most underpriced first."""
+    return R.fair_rents(table(spark, root, "clean_ads"))
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importances of a 200-tree forest fitted on all model rows."""
     model = M.random_forest(_rows(spark, root), FEATURES, 200)
