@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm.common import Scratch, connected_components, deal_cells, local_components, read_table
+from immolake.llm.common import Scratch, broadcast_small, connected_components, deal_cells, local_components, read_table
 
 SKETCH = 128
 TREES = 10
@@ -187,23 +187,19 @@ def _confirm(words: int, percent: int, least: float) -> Callable:
 
 
 def _leaves(scratch: Scratch, documents: DataFrame) -> DataFrame:
-    """Each document's node in each tree: the first on its path that is small enough, or the last."""
-    paths = documents.select("doc_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("path", t * DEPTH + 1, DEPTH))).alias("path"))
-    large = scratch.keep(
-        paths.select(F.explode("path").alias("node")).groupBy("node").agg(F.count("*").alias("n_docs"))
-        .where(F.col("n_docs") > NODE_DOCS), "large-nodes")
-    left, leaves = paths, []
-    for depth in range(DEPTH):
-        here = left.withColumn("node", F.col("path")[depth]).join(large, "node", "left")
-        last = depth == DEPTH - 1
-        leaves.append((here if last else here.where("n_docs is null"))
-                      .select("doc_id", "node", F.coalesce("n_docs", F.lit(1)).alias("n_docs")))
-        left = here.where("n_docs is not null").select("doc_id", "path")
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionByName(more)
-    return out
+    """(doc_id, node, n_docs): each document's node in each tree, the first on its path that is small enough, or the last.
+
+    Nodes that hold one document have nothing to compare and are left out.
+    """
+    steps = documents.select("doc_id", F.posexplode("path").alias("at", "node"))
+    large = scratch.keep(steps.groupBy("node").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > NODE_DOCS), "large-nodes")
+    settled = F.col("n_docs").isNull() | (F.col("at") % DEPTH == DEPTH - 1)
+    leaves = scratch.keep(
+        steps.join(broadcast_small(large), "node", "left").groupBy("doc_id", F.floor(F.col("at") / DEPTH).alias("tree"))
+        .agg(F.min(F.when(settled, F.struct("at", "node", "n_docs"))).alias("leaf")).select("doc_id", "leaf.node", "leaf.n_docs"), "leaves")
+    small = leaves.where("n_docs is null").drop("n_docs")
+    shared = small.groupBy("node").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    return leaves.where("n_docs is not null").unionByName(small.join(shared, "node"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -227,8 +223,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     classes = scratch.keep(known.select("doc_id", "set_id").join(same, "set_id").select("doc_id", "first_id"),
                            "classes")
+    counts = scratch.keep(sketches.select("doc_id", "n_shingles"), "counts")
     single = classes.where("doc_id = first_id").select("doc_id").distinct()
-    distinct = scratch.keep(known.join(single, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct")
+    distinct = scratch.keep(known.join(single, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+        "doc_id", "sketch", "path"), "distinct")
+    scratch.drop(sketches)
 
     leaves = _leaves(scratch, distinct)
     cells = deal_cells(leaves, "node", "n_docs", "doc_id", NODE_DOCS)
@@ -238,15 +237,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     groups = scratch.keep(groups, "groups")
     sizes = groups.groupBy("component").agg(F.count("*").alias("n_docs"))
-    members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "n_docs")
-    texts = rows.join(members, "doc_id").join(distinct.select("doc_id", "sketch"), "doc_id")
+    members = scratch.keep(groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "n_docs"), "members")
+    texts = rows.join(broadcast_small(members), "doc_id").join(distinct.select("doc_id", "sketch"), "doc_id")
     dealt = (deal_cells(texts, "component", "n_docs", "doc_id", BLOCK_DOCS).select("cell", "doc_id", "sketch", "text")
              .repartition("cell").sortWithinPartitions("cell"))
     found = connected_components(scratch, dealt.mapInPandas(_confirm(words, percent, least), "a long, b long"))
 
     ends = (classes.join(found, F.col("first_id") == F.col("node"), "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("component", "first_id")).alias("component_id")))
-    return (sketches.select("doc_id", "n_shingles").join(ends, "doc_id", "left")
+    return (counts.join(ends, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
