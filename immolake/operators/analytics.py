@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from immolake.config import DEFAULT, MarketConfig
 from immolake.functions import text as X
+from immolake.operators.lookup import broadcast_if_small
+from immolake.operators.ranks import as_row, column_values, ranked_percentiles
 
 DOUBLE_COLS = ("prix", "surface_m2", "prix_par_m2")
 
@@ -66,21 +68,30 @@ def percentiles(df: DataFrame, column: str, at, out: str, *keys: str, count: str
     return counts.groupBy(*keys).agg(F.percentile(column, shares, F.col("_times")).alias(out), *more)
 
 
+def column_medians(df: DataFrame, columns, prefix: str = "") -> DataFrame:
+    """One row with the median of each of ``columns``, which have few distinct values; see :func:`percentiles`."""
+    medians = percentiles(column_values(df, columns), "value", 0.5, "_median", "column_name")
+    return medians.agg(*[F.max(F.when(F.col("column_name") == c, F.col("_median"))).alias(f"{prefix}{c}") for c in columns])
+
+
 # ---------------------------------------------------------------- dashboard
 
 
 def kpi_summary(dash: DataFrame) -> DataFrame:
     flag = F.col("is_grande_ville")
-    return dash.agg(
+    figures = dash.agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_distinct("ville").alias("cities"),
         round_even(F.avg("prix")).alias("avg_prix"),
-        round_even(F.median("prix")).alias("median_prix"),
         round_even(F.avg("surface_m2"), 1).alias("avg_surface"),
         round_even(F.avg("prix_par_m2"), 1).alias("avg_prix_m2"),
         round_even(F.try_divide(100.0 * F.count_if(flag), F.count(flag))).alias("pct_grande_ville"),
         round_even(F.try_divide(100.0 * F.count("surface_m2"), F.count(F.lit(1)))).alias("pct_surface"),
         F.min("prix").alias("prix_min"), F.max("prix").alias("prix_max"))
+    median = percentiles(dash, "prix", 0.5, "_median").select(round_even(F.col("_median")).alias("median_prix"))
+    return attach_stats(figures, median).select(
+        "listings", "cities", "avg_prix", "median_prix", "avg_surface", "avg_prix_m2", "pct_grande_ville", "pct_surface",
+        "prix_min", "prix_max")
 
 
 def city_stats(dash: DataFrame) -> DataFrame:
@@ -119,10 +130,13 @@ def property_type(titre: Column | str, cfg: MarketConfig = DEFAULT) -> Column:
 
 
 def property_type_stats(dash: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    per = dash.groupBy(property_type("titre", cfg).alias("property_type")).agg(
-        F.count(F.lit(1)).alias("listings"),
-        round_even(F.median("prix")).alias("median_prix"),
-        round_even(F.avg("surface_m2")).alias("mean_surface"))
+    typed = dash.select(property_type("titre", cfg).alias("property_type"), "prix", "surface_m2")
+    medians = percentiles(typed, "prix", 0.5, "_median", "property_type").select(
+        "property_type", round_even(F.col("_median")).alias("median_prix"))
+    # at most five types
+    per = typed.groupBy("property_type").agg(
+        F.count(F.lit(1)).alias("listings"), round_even(F.avg("surface_m2")).alias("mean_surface")).join(
+        F.broadcast(medians), "property_type", "left")
     # At most five rows here, so one window over the aggregate is cheap.
     total = F.sum("listings").over(Window.partitionBy(F.lit(1)))
     return (per.withColumn("share", 100.0 * F.col("listings") / total)
@@ -220,9 +234,8 @@ def ordinal_encode(df: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
 
 def target_encode(df: DataFrame) -> DataFrame:
     """Median log price of the row's city (null city: null)."""
-    med = df.where(F.col("ville").isNotNull() & F.col("log_prix").isNotNull()) \
-        .groupBy("ville").agg(F.median("log_prix").alias("ville_target_enc"))
-    return df.join(med, "ville", "left")
+    med = percentiles(df.where(F.col("ville").isNotNull()), "log_prix", 0.5, "ville_target_enc", "ville")
+    return df.join(broadcast_if_small(med), "ville", "left")
 
 
 def model_frame(clean: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
@@ -242,8 +255,8 @@ def ml_dataset(clean: DataFrame, cfg: MarketConfig = DEFAULT, with_prix: bool =
     feats = list(cfg.model_features)
     df = model_frame(clean, cfg).select("lien", *[F.col(f).cast("double").alias(f) for f in feats],
                                         F.col("log_prix").cast("double"), "prix")
-    meds = df.agg(*[F.median(f).alias(f"_m_{f}") for f in feats],
-                  *[F.count_if(F.col(f).isNull()).alias(f"_n_{f}") for f in feats])
+    meds = attach_stats(df.agg(*[F.count_if(F.col(f).isNull()).alias(f"_n_{f}") for f in feats]),
+                        column_medians(df, feats, "_m_"))
     j = attach_stats(df, meds.select(*[f"_m_{f}" for f in feats]))
     filled = j.select("lien", *[F.coalesce(F.col(f), F.col(f"_m_{f}")).alias(f) for f in feats], "log_prix", "prix")
     rows = filled.dropna(subset=feats + ["log_prix"])
@@ -308,9 +321,8 @@ def describe_numeric(clean: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q")]
-    agg = df.agg(*aggs)
+                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    agg = attach_stats(df.agg(*aggs), as_row(ranked_percentiles(df, columns, (0.25, 0.5, 0.75)), columns))
     stack = ", ".join(
         f"'{c}', `{c}__n`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__q`[0], `{c}__q`[1], `{c}__q`[2], `{c}__max`"
         for c in columns)
@@ -395,25 +407,19 @@ def histogram(clean: DataFrame, column: str = "prix", bins: int = 20) -> DataFra
 
 def box_stats(clean: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     df = no_nan(clean).where(F.col("prix").isNotNull() & (F.col("ville").isNull() | ~X.is_artefact_upper("ville", cfg)))
-    q = percentiles(df, "prix", (0.25, 0.5, 0.75), "_q", "ville")
+    # few prices differ, so both steps read one small table of counts
+    counts = df.groupBy("ville", "prix").agg(F.count(F.lit(1)).alias("times"))
+    q = counts.groupBy("ville").agg(F.percentile("prix", F.array(*map(F.lit, (0.25, 0.5, 0.75))), F.col("times")).alias("_q"))
     q = q.select(F.col("ville").alias("_v"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
-    j = df.join(q, df["ville"].eqNullSafe(q["_v"]))
-    iqr = F.col("q3") - F.col("q1")
-    lo_f, hi_f = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    per = j.groupBy("ville").agg(
-        F.count(F.lit(1)).alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.min(F.when(F.col("prix") >= lo_f, F.col("prix"))).alias("whisker_lo"),
-        F.max(F.when(F.col("prix") <= hi_f, F.col("prix"))).alias("whisker_hi"))
-    # Outliers lie outside the whiskers: count them against the per-city whiskers.
-    w = per.select(F.col("ville").alias("_v"), "whisker_lo", "whisker_hi")
-    out = df.join(w, df["ville"].eqNullSafe(w["_v"])).groupBy("_v").agg(
-        F.count_if((F.col("prix") < F.col("whisker_lo")) | (F.col("prix") > F.col("whisker_hi"))).alias("outliers"))
-    return (per.join(out, per["ville"].eqNullSafe(out["_v"]), "left").drop("_v")
-            .select("ville", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi",
-                    F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
-            .orderBy(F.desc("median"), F.asc_nulls_first("ville")))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("prix") >= F.col("q1") - reach, F.col("prix") <= F.col("q3") + reach
+    # what lies beyond the whiskers lies beyond these fences too
+    return (counts.join(q, counts["ville"].eqNullSafe(q["_v"])).groupBy("ville", "q1", "median", "q3").agg(
+        F.sum("times").alias("n"), F.min(F.when(low, F.col("prix"))).alias("whisker_lo"),
+        F.max(F.when(high, F.col("prix"))).alias("whisker_hi"), F.sum(F.when(~(low & high), F.col("times")).otherwise(0)).alias("outliers"))
+        .select("ville", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers")
+        .orderBy(F.desc("median"), F.asc_nulls_first("ville")))
 
 
 def density_grid(clean: DataFrame, size: int = 40) -> DataFrame:
@@ -540,9 +546,8 @@ def consistency_checks(clean: DataFrame, as_of: str = "2026-07-01 00:00:00", cfg
 def iqr_outliers(clean: DataFrame, columns: tuple[str, ...] = DOUBLE_COLS) -> tuple[DataFrame, DataFrame]:
     """Fences and outlier counts per column, and the outlier rows."""
     df = no_nan(clean)
-    qs = df.agg(F.count(F.lit(1)).alias("_rows"),
-                *[F.count(c).alias(f"{c}__n") for c in columns],
-                *[F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).alias(f"{c}__q") for c in columns])
+    qs = attach_stats(df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"{c}__n") for c in columns]),
+                      as_row(ranked_percentiles(df, columns, (0.25, 0.75)), columns))
     fences = {}
     for c in columns:
         q1, q3 = F.col(f"{c}__q")[0], F.col(f"{c}__q")[1]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolake.config import DEFAULT
-from immolake.operators.analytics import attach_stats
+from immolake.operators.analytics import attach_stats, percentiles
 from immolake.session import shared_dir
 
 TARGET = "log_prix"
@@ -49,8 +49,8 @@ def assemble(rows: DataFrame, features: list[str]) -> DataFrame:
 
 def median_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     """Every prediction is the training median of the target."""
-    med = train.agg(F.median(TARGET).alias("prediction"), F.count(F.lit(1)).alias("_n"))
-    if med.collect()[0]["_n"] == 0:
+    med = percentiles(train, TARGET, 0.5, "prediction", count="_n")
+    if not med.collect()[0]["_n"]:
         raise ValueError("baseline model: no training rows")
     return attach_stats(test, med.select("prediction"))
 

@@ -258,7 +258,7 @@ def validate_clean(spark: SparkSession, root: str, run_id: str | None = None, as
     staged = staged_run(spark, root, run_id, as_of, cfg)
     n_staging = staged.count()
     cleaned = cleaning.clean_listings(staged, table(spark, root, "city_aliases"),
-                                      table(spark, root, "city_regions"), as_of, cfg)
+                                      table(spark, root, "city_regions"), as_of, cfg).checkpoint()
     rows = evaluate(cleaned, "post_clean", suites.post_clean_rules(cleaned, n_staging, as_of, cfg))
     n = cleaned.count()
     drop = round(1 - n / max(n_staging, 1), 3)
@@ -273,7 +273,7 @@ def expect_clean(spark: SparkSession, root: str, run_id: str | None = None, as_o
     as_of = as_of or _now_text()
     staged = staged_run(spark, root, run_id, as_of, cfg)
     cleaned = cleaning.clean_listings(staged, table(spark, root, "city_aliases"),
-                                      table(spark, root, "city_regions"), as_of, cfg)
+                                      table(spark, root, "city_regions"), as_of, cfg).checkpoint()
     return report(spark, evaluate(cleaned, "expect_clean", suites.silver_expectations(cleaned, cfg, max_rows)))
 
 
@@ -339,7 +339,9 @@ def export_views(spark: SparkSession, wh: Warehouse, day: dt.date | None = None)
     v = views(wh.fact.read(), wh.dim_location.read(), wh.dim_characteristics.read(), wh.dim_date.read())
     folder = attempt_folder(os.path.join(wh.snapshots, "gold_bi"), day)
     out = []
+    shared_dir(spark)
     for name, df in v.items():
+        df = df.checkpoint()
         n = df.count()
         if n:
             write_snapshot(df, folder, name)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from immolake.config import DEFAULT, MarketConfig
 from immolake.functions import text as X
 from immolake.operators import cleaning, staging
-from immolake.operators.analytics import attach_stats, percentiles
+from immolake.operators.analytics import attach_stats, column_medians, percentiles
 from immolake.operators.lookup import attach_city, attach_region
+from immolake.operators.ranks import box_numbers
 from immolake.sources.tables import distinct_seq, raw_ads, table
 from immolake.sql_text import (
     ASCII_LIT, D_CITY_KEY, D_COUNT, D_NUM, D_STRIP, DIGITS_LIT, duck_district, duck_floor_level, duck_title,
@@ -259,9 +260,9 @@ def coerce_raw(spark: SparkSession, root: str) -> DataFrame:
 def impute_exploratory(spark: SparkSession, root: str) -> DataFrame:
     """Median fill of surface and room counts, most frequent floor, on typed raw records."""
     df = coerce_raw(spark, root)
-    meds = df.agg(F.median("surface").alias("m_s"), F.median("nb_chambres").alias("m_c"),
-                  F.median("nb_salles_bain").alias("m_b"), F.mode("etage", True).alias("m_e"))
-    j = attach_stats(df, meds)
+    columns = ["surface", "nb_chambres", "nb_salles_bain"]
+    meds = column_medians(df, columns).toDF("m_s", "m_c", "m_b")
+    j = attach_stats(attach_stats(df, meds), df.agg(F.mode("etage", True).alias("m_e")))
     return j.select(
         "seq",
         F.coalesce(F.col("surface").cast("double"), "m_s").alias("surface"),
@@ -270,6 +271,11 @@ def impute_exploratory(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("etage", "m_e").alias("etage"))
 
 
+def exploratory_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers of surface and bedrooms after the exploratory gap filling."""
+    return box_numbers(impute_exploratory(spark, root), ("surface", "nb_chambres"))
+
+
 def price_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per run: monthly, daily and all other price types."""
     t = F.col("prix_type")
@@ -448,6 +454,18 @@ FROM c, m
 """
 
 
+EXPLORATORY_BOX_STATS_SQL = f"""
+WITH i AS ({IMPUTE_EXPLORATORY_SQL}), v AS (
+  SELECT 'surface' AS column_name, surface AS x FROM i UNION ALL SELECT 'nb_chambres', nb_chambres FROM i),
+q AS (SELECT column_name, count(x) AS n, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY column_name HAVING count(x) > 0),
+w AS (SELECT column_name, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lo, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS hi
+      FROM v JOIN q USING (column_name) GROUP BY column_name)
+SELECT column_name, n, q1, median, q3, lo AS whisker_lo, hi AS whisker_hi,
+  (SELECT count(*) FROM v WHERE v.column_name = q.column_name AND (x < lo OR x > hi)) AS outliers FROM q JOIN w USING (column_name)
+"""
+
+
 def _linked(df: DataFrame) -> DataFrame:
     """Records without an error that name their listing."""
     return df.where(F.col("error").isNull() & ~X.is_blank("lien"))

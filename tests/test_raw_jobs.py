@@ -21,6 +21,7 @@ CASES = [
     ("run_quality_trend", R.run_quality_trend, R.RUN_QUALITY_TREND_SQL),
     ("coerce_raw", R.coerce_raw, R.COERCE_RAW_SQL),
     ("impute_exploratory", R.impute_exploratory, R.IMPUTE_EXPLORATORY_SQL),
+    ("exploratory_box_stats", R.exploratory_box_stats, R.EXPLORATORY_BOX_STATS_SQL),
 ]
 
 
