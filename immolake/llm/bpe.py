@@ -82,8 +82,8 @@ def _add_binary(df: DataFrame, source: str, out: str, convert) -> DataFrame:
     return df.mapInArrow(run, f"{kept}, `{out}` binary")
 
 
-def encode(docs: DataFrame, folder: str | None = None, ranks: str = RANKS) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs``: the tokens of its whole text, packed as
+def encode(docs: DataFrame, folder: str | None = None, ranks: str = RANKS, with_text: bool = False) -> DataFrame:
+    """(doc_id, ids), or with the text between them, for every row of ``docs``: the tokens of its whole text, packed as
     little-endian unsigned 32-bit integers.
 
     A null or empty text has no tokens.  Repeated rows give repeated results, other
@@ -91,7 +91,7 @@ def encode(docs: DataFrame, folder: str | None = None, ranks: str = RANKS) -> Da
     """
     path = os.path.join(tokenizer_folder(folder), ranks)
     tokens = _add_binary(docs.select("doc_id", "text"), "text", "ids", lambda text: encode_text(text, path))
-    return tokens.select("doc_id", "ids")
+    return tokens.select("doc_id", "text", "ids") if with_text else tokens.select("doc_id", "ids")
 
 
 def decode(tokens: DataFrame, folder: str | None = None, ranks: str = RANKS) -> DataFrame:
@@ -100,11 +100,14 @@ def decode(tokens: DataFrame, folder: str | None = None, ranks: str = RANKS) ->
     return _add_binary(tokens, "ids", "decoded", lambda ids: decode_ids(ids, path))
 
 
-def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Per document the number of tokens, and digests of its ids and of their decoded bytes."""
-    return decode(encode(docs, folder), folder).select(
+def token_digests(docs: DataFrame, folder: str | None = None, with_tokens: bool = False) -> DataFrame:
+    """Per document the number of tokens, and digests of its ids and of their decoded bytes.
+
+    ``with_tokens`` adds the text and the ids themselves.
+    """
+    return decode(encode(docs, folder, with_text=with_tokens), folder).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *(["text", "ids"] if with_tokens else []))
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ two families, vote: first for the family, then for a language of that family.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -17,13 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolake.llm.common import local_components, read_table
+from immolake.llm.common import read_table
 from immolake.llm.toxicity import held_out
 
 FEATURES = 4096
 # Labelled documents per language that the machines are fitted on, about.
 FIT_DOCUMENTS = 500
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that aren't letters separate words.
 BLANKS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 NO_LETTERS = "und"
@@ -31,7 +29,7 @@ NO_LETTERS = "und"
 
 def features(text: str | None) -> np.ndarray | None:
     """Square roots of the counts of letter pairs and triples, hashed and of unit length; None without letters."""
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return None
     b = np.frombuffer((" ".join(text.lower().encode("utf-8", "replace").translate(BLANKS).decode("utf-8").split())
                        .join("  ")).encode(), dtype=np.uint8).astype(np.uint32)
@@ -106,12 +104,24 @@ class LanguageModel:
 
 
 def families(centres: np.ndarray) -> np.ndarray:
-    """Family number of each language: languages more alike than languages are on average go together."""
+    """Family number of each language, the number of its first member.
+
+    The two most alike families become one, by the mean over their members, while
+    they are more alike than languages are on average.  At least two families remain.
+    """
     unit = centres / np.linalg.norm(centres, axis=1, keepdims=True)
     alike = unit @ unit.T
-    i, j = np.triu_indices(len(unit), 1)
-    near = alike[i, j] > alike[i, j].mean() if len(i) > 1 else np.zeros(len(i), bool)
-    return local_components(len(unit), i[near], j[near])
+    groups = [[k] for k in range(len(unit))]
+    usual = alike[np.triu_indices(len(unit), 1)].mean() if len(unit) > 1 else 1.0
+    while len(groups) > 2:
+        likeness, i, j = max((alike[np.ix_(a, b)].mean(), i, j) for i, a in enumerate(groups) for j, b in enumerate(groups[:i]))
+        if likeness <= usual:
+            break
+        groups[j] += groups.pop(i)
+    family = np.empty(len(unit), dtype=int)
+    for group in groups:
+        family[group] = min(group)
+    return family
 
 
 def fit_model(docs: DataFrame, per_language: int = FIT_DOCUMENTS) -> LanguageModel:

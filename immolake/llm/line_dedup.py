@@ -172,6 +172,24 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
     return lines.join(known, "set_id").where(place != F.col("stays")).select("doc_id", "at")
 
 
+def cleaned_rows(docs: DataFrame) -> DataFrame:
+    """(row, text, n_lines, n_dropped): each row of ``docs`` as it is, and its text without repeated lines.
+
+    The row is packed, so that no column of ``docs`` can clash with those added here.
+    """
+    scratch = Scratch(docs.sparkSession, "line-dedup")
+    drops = scratch.keep(repeated_lines(scratch, docs).groupBy("doc_id").agg(F.collect_set("at").alias("drop")),
+                         "dropped-lines").withColumnRenamed("doc_id", "of_doc")
+    packed = docs.select(F.struct("*").alias("row"))
+    text = F.col("row")["text"]
+    lines = F.split(text, "\n")
+    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("drop", i)), "\n")
+    return packed.join(drops, F.col("row")["doc_id"] == F.col("of_doc"), "left").select(
+        "row", F.when(F.col("drop").isNull(), text).otherwise(rest).alias("text"),
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with only the first of all alike lines in the corpus; adds ``n_lines`` and ``n_dropped``.
 
@@ -183,17 +201,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     a doc_id are unchanged.
     Columns named like the added ones are replaced.
     """
-    scratch = Scratch(docs.sparkSession, "line-dedup")
-    drops = scratch.keep(repeated_lines(scratch, docs).groupBy("doc_id").agg(F.collect_set("at").alias("drop")),
-                         "dropped-lines").withColumnRenamed("doc_id", "of_doc")
-    others = docs.drop("n_lines", "n_dropped", "of_doc", "drop")
-    joined = others.join(drops, F.col("doc_id") == F.col("of_doc"), "left")
-    lines = F.split("text", "\n")
-    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("drop", i)), "\n")
-    return (joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("drop"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("drop").isNull(), F.col("text")).otherwise(rest))
-            .drop("of_doc", "drop"))
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return cleaned_rows(docs).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in kept],
+                                     "n_lines", "n_dropped")
 
 
 def clean_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from bisect import bisect_left
 
 import pyarrow as pa
@@ -20,8 +21,14 @@ OVERLAP_CHARS = 512
 
 
 def _is_cut(text: str, at: int) -> bool:
-    """A word starts at ``at`` after a lone space: tokens end there whatever surrounds it."""
-    return at >= 2 and text[at - 1] == " " and not text[at].isspace() and not text[at - 2].isspace()
+    """Tokens end at ``at`` whatever surrounds it.
+
+    Either a word starts there after a lone space, or a letter is followed by a mark:
+    no piece of the split pattern holds a letter and then something else.
+    """
+    if at >= 2 and text[at - 1] == " ":
+        return not text[at].isspace() and not text[at - 2].isspace()
+    return at >= 1 and text[at - 1].isalpha() and unicodedata.category(text[at])[0] in "PS"
 
 
 def count_huge(text: str, encode, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
@@ -30,7 +37,8 @@ def count_huge(text: str, encode, chunk: int = CHUNK_CHARS, overlap: int = OVERL
     ``encode`` gives the (start, end) character offsets of a text's tokens.  Two
     neighbouring chunks are spliced at a place in their overlap where both start
     a token and a word starts after a lone space.  Without such a place the
-    overlap doubles, up to a single chunk holding the rest of the text.
+    overlap doubles; when it covers the whole left chunk, that chunk is encoded again
+    at twice its length, so even a text without such places takes linear time.
     """
     total, start, wide = 0, 0, overlap
     left = [s for s, _ in encode(text[:chunk])]
@@ -39,7 +47,7 @@ def count_huge(text: str, encode, chunk: int = CHUNK_CHARS, overlap: int = OVERL
         while True:
             begin = max(start, end - wide)
             if begin == start:  # the overlap covers the whole left chunk: encode both as one
-                end = min(len(text), end + chunk)
+                end = min(len(text), start + 2 * (end - start))
                 left, wide = [start + s for s, _ in encode(text[start:end])], overlap
                 break
             stop = min(len(text), begin + max(chunk, 2 * wide))

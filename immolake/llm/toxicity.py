@@ -60,8 +60,9 @@ def segments(scores: list[tuple[int, float]], plain: float) -> list[tuple[int, i
     ``scores`` has the marked words as (place, score); all words between them
     score ``plain``, below zero, so only marked words can start or end a segment.
     """
-    # each entry: sum before it, sum at its end, first and last word
-    stack: list[tuple[float, float, int, int]] = []
+    # each entry: sum before it, sum at its end, first and last word, last entry with a lower sum before it
+    stack: list[tuple[float, float, int, int, int]] = []
+    final: list[tuple[int, int, float]] = []
     total, at = 0.0, 0
     for place, score in scores:
         total += plain * (place - at)
@@ -69,17 +70,21 @@ def segments(scores: list[tuple[int, float]], plain: float) -> list[tuple[int, i
         if score <= 0:
             continue
         low, high, first, last = before, total, place, place
-        while stack:
+        while True:
             # the last entry that began below this one
             k = len(stack) - 1
             while k >= 0 and stack[k][0] >= low:
-                k -= 1
+                k = stack[k][4]
+            if k < 0:
+                # no later segment can join these any more
+                final += [(a, b, end - start) for start, end, a, b, _ in stack]
+                stack = []
             if k < 0 or stack[k][1] >= high:
                 break
             low, first = stack[k][0], stack[k][2]
             del stack[k:]
-        stack.append((low, high, first, last))
-    return [(first, last, high - low) for low, high, first, last in stack]
+        stack.append((low, high, first, last, k))
+    return final + [(a, b, end - start) for start, end, a, b, _ in stack]
 
 
 def marked(words: list[str], model: ToxicModel) -> list[tuple[int, float]]:

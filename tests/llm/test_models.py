@@ -1,7 +1,10 @@
 """Held-out accuracy of the fitted models, and texts they must stand."""
 
 import os
+import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +42,43 @@ def test_segments_join_over_short_gaps_only():
     assert toxicity.segments([(0, -3.0)], -1.0) == []
 
 
+def all_segments(scores, first=0):
+    """The best range of all, then the same to its left and right."""
+    ranges = [(sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+    best, i, j = max(ranges, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    return all_segments(scores[:i], first) + [(first + i, first + j - 1)] + all_segments(scores[j:], first + j)
+
+
+def test_segments_match_all_ranges():
+    r = random.Random(3)
+    for _ in range(300):
+        marked = {k: r.uniform(-3, 6) for k in range(r.randint(0, 24)) if r.random() < 0.6}
+        scores = [marked.get(k, -1.0) for k in range(24)]
+        assert [s[:2] for s in toxicity.segments(sorted(marked.items()), -1.0)] == all_segments(scores)
+
+
+def test_many_segments_take_linear_time():
+    """Separate marked words, each segment beginning below all before it; a quadratic scan would take minutes."""
+    start = time.process_time()
+    assert len(toxicity.segments([(9 * k, 5.0) for k in range(300_000)], -1.0)) == 300_000
+    assert time.process_time() - start < 20
+
+
+def test_languages_fall_into_two_families_at_least():
+    centres = np.eye(5)[:, :5] * 0.1 + 1
+    assert len(set(language.families(centres))) == 2
+    alike = np.array([[1, 0.1, 0], [1, 0, 0.1], [0, 1, 1], [0.1, 1, 1]])
+    assert language.families(alike).tolist() == [0, 0, 2, 2]
+    assert language.families(np.ones((1, 3))).tolist() == [0]
+
+
+def test_numbers_in_other_forms_are_no_letters():
+    assert all(language.features(t) is None for t in ("½", "x²"[1:], "①", "Ⅷ", "12 !"))
+    assert language.features("é") is not None
+
+
 def test_odd_texts_get_a_result(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "123 !!"), (4, "word " * 50_000), (None, "text")],
                                  "doc_id long, text string")

@@ -2,6 +2,7 @@
 
 import io
 import os
+import random
 
 import numpy as np
 import pytest
@@ -47,6 +48,22 @@ def test_counts_match_the_library(docs, odd_texts, tokenizers):
         assert [token_counts.count_huge(t or "", offsets, chunk, overlap) for t in odd_texts] == list(want.values())
 
 
+def test_texts_without_spaces_take_linear_time(tokenizers):
+    """Made-up text in Chinese, once with full stops and once with none; no part is encoded more than a few times."""
+    library = Tokenizer.from_file(os.path.join(tokenizers, token_counts.TOKENIZER))
+    r = random.Random(1)
+    stops = "".join(chr(r.randrange(0x4E00, 0x9000)) + "。" * (k % 12 == 0) for k in range(20_000))
+    for text in (stops, stops.replace("。", "")):
+        encoded = []
+
+        def offsets(part):
+            encoded.append(len(part))
+            return library.encode(part, add_special_tokens=False).offsets
+
+        assert token_counts.count_huge(text, offsets, 1000, 50) == len(library.encode(text, add_special_tokens=False).ids)
+        assert sum(encoded) < 6 * len(text)
+
+
 def test_token_files_give_back_every_document(spark, docs, odd_texts, tokenizers, tmp_path):
     library = Tokenizer.from_file(os.path.join(tokenizers, token_counts.TOKENIZER))
     files = spark.createDataFrame(token_files.write_token_files(docs, f"file://{tmp_path}/tokens").collect())
