@@ -15,27 +15,37 @@ from immolake.llm.common import Scratch, read_table
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``rejected``; rows without a doc_id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    gone = rejected.select(F.col("doc_id").alias("rejected_doc")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["rejected_doc"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents not predicted to be toxic."""
+    """Documents not predicted to be toxic; repeated rows go or stay together."""
     scored = toxicity.score_texts(docs, toxicity.fit(spark, sf_dir))
     return _without(docs, scored.where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one; a document that loses every line goes."""
-    cleaned = line_dedup.drop_repeated_lines(docs).where("n_dropped < n_lines or n_dropped = 0")
+    """Documents without lines that repeat an earlier one; a document that loses every line goes.
+
+    ``n_chars`` follows the text, other columns stay as they are.  Null and empty texts stay.
+    """
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    cleaned = line_dedup.cleaned_rows(docs).where("n_dropped < n_lines or n_dropped = 0")
+    return cleaned.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    Of rows with the same doc_id and text one stays.  Documents without words and rows
+    without a doc_id stay.
+    """
     groups = similar_documents.near_duplicates(docs)
-    return _without(docs, groups.where("not kept")).dropDuplicates()
+    left = _without(docs, groups.where("not kept"))
+    return left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(left.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +54,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The tokens of each document, with digests of them and of the bytes they decode to."""
-    return bpe.token_digests(docs)
+    """Each document's cleaned text and its token ids, with digests of the ids and of the bytes they decode to.
+
+    The ids are packed as little-endian unsigned 32-bit integers.  Null and empty texts have none.
+    """
+    return bpe.token_digests(docs, with_tokens=True)
 
 
 STAGES = [
