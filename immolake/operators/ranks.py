@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immolake.session import shared_dir
+from immolake.session import fresh_dir
 
 
 def column_values(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
@@ -27,12 +27,13 @@ def ranked_percentiles(df: DataFrame, columns: tuple[str, ...] | list[str], shar
     column without values gives no row.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = column_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("times"))
     # stored, so that the totals and the values come from the same ranges
-    dealt = (counts.repartitionByRange(ranges, "column_name", "value")
-             .withColumn("range", F.spark_partition_id()).checkpoint())
+    stored = fresh_dir(spark, "ranges")
+    sorted_ = counts.repartitionByRange(ranges, "column_name", "value").withColumn("range", F.spark_partition_id())
+    sorted_.write.parquet(stored)
+    dealt = spark.read.schema(sorted_.schema).parquet(stored)
     column = Window.partitionBy("column_name")
     # one row for each range and column from here on
     totals = dealt.groupBy("column_name", "range").agg(F.sum("times").alias("inside"))

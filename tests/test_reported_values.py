@@ -25,7 +25,6 @@ def test_percentiles_by_rank_match_numpy(spark):
 
 def test_no_task_sorts_all_values(spark):
     df = spark.range(20_000).select((F.col("id") * 1.5).alias("x"))
-    ranks.shared_dir(spark)
     dealt = ranks.column_values(df, ["x"]).repartitionByRange(8, "column_name", "value")
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 5000
