@@ -3,6 +3,7 @@
 import pytest
 
 from immolake.plans import clean_jobs as C
+from immolake.plans import page_jobs
 from immolake.plans import raw_jobs as R
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "MapInArrow",
@@ -34,3 +35,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, root):
 def test_pick_per_link_is_an_aggregate_not_a_window(spark, root):
     plan = R.dedup_latest(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "max_by" in plan
+
+
+def test_page_elements_are_not_shuffled(spark, root):
+    """Only the few short fields of a page leave the task that parsed it."""
+    plan = page_jobs.extract_attributes(spark, root)._jdf.queryExecution().executedPlan().toString()
+    after_parsing = plan[:plan.index("MapInArrow")]
+    assert after_parsing.count("Exchange") == 1
+    assert "elements" not in after_parsing[:after_parsing.index("Exchange")]
