@@ -32,12 +32,17 @@ PRIOR = 10.0
 LEAST_DOCUMENTS, LEAST_SCORE = 4, 3.0
 MOST_SCORE = 8.0
 THRESHOLD = 0.7
+# A passage is toxic if plain text has fewer segments like it than this, on average.
+SIGNIFICANT = 0.05
 
 
 @dataclass
 class ToxicModel:
     """Scores of marked words and word starts, the score of all other words, and the
-    extreme-value and calibration constants."""
+    extreme-value and calibration constants.
+
+    By the extreme-value law, plain text of n words has about density * n * exp(-decay * s)
+    segments that score s or more."""
 
     words: dict[str, float]
     starts: dict[str, float]
@@ -45,6 +50,11 @@ class ToxicModel:
     decay: float
     weight: float
     shift: float
+    density: float = 1.0
+
+    def chance(self, score: float, n_words: int) -> float:
+        """How many segments of that score or more plain text of ``n_words`` has on average."""
+        return self.density * n_words * math.exp(-self.decay * score)
 
     def __post_init__(self):
         self.heads = {s[:START_CHARS[0]] for s in self.starts}
@@ -99,18 +109,32 @@ def marked(words: list[str], model: ToxicModel) -> list[tuple[int, float]]:
     return found
 
 
-def evidence(text: str | None, model: ToxicModel) -> float:
-    """How surprising the text's segments are for plain text, as a sum of -log expected counts.
+def surprise(found: list[tuple[int, int, float]], n_words: int, model: ToxicModel) -> float:
+    """How unlikely the segments are in plain text, as a sum of -log P.
 
-    Plain text of n words has K n exp(-decay s) segments of score s or more.
+    P is the chance that plain text of that length has any segment of the same score
+    or more.  Weak segments, which long texts gather by the dozen, add next to nothing.
     """
-    words = tokens(text)
-    size = math.log(len(words) + 1)
-    return sum(max(0.0, model.decay * score - 0.5 * size) for _, _, score in segments(marked(words, model), model.plain))
+    return sum(-math.log(-math.expm1(-max(model.chance(score, n_words), 1e-300))) for _, _, score in found)
 
 
-def probability(surprise: float, model: ToxicModel) -> float:
-    return 1 / (1 + math.exp(-max(-30.0, min(30.0, model.weight * surprise + model.shift))))
+def decay_of(scores: np.ndarray, shares: np.ndarray, most: float = 5.0) -> float:
+    """The positive solution of sum(shares * exp(decay * scores)) = 1, for words that score below zero on average.
+
+    Where they don't, long segments are no surprise and the smallest decay is returned.
+    """
+    low, high = 1e-3, most
+    for _ in range(60):
+        middle = (low + high) / 2
+        if shares @ np.exp(middle * scores) < 1:
+            low = middle
+        else:
+            high = middle
+    return low
+
+
+def probability(total: float, model: ToxicModel) -> float:
+    return 1 / (1 + math.exp(-max(-30.0, min(30.0, model.weight * total + model.shift))))
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, label: str, most: int, *columns: str) -> DataFrame:
@@ -160,15 +184,49 @@ def fit_model(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) ->
     model = ToxicModel(dict(listed.itertuples(index=False, name=None)), dict(marks.itertuples(index=False, name=None)),
                        -1.0, 1.0, 1.0, 0.0)
 
-    def surprise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    model.decay, model.density = chance_law(sample.where("label = 0"), model)
+
+    def surprises(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"x": [evidence(t, model) for t in batch["text"]], "y": batch["label"]})
+            split = [tokens(t) for t in batch["text"]]
+            yield pd.DataFrame({"x": [surprise(segments(marked(w, model), model.plain), len(w), model) for w in split],
+                                "y": batch["label"]})
 
-    seen = sample.mapInPandas(surprise, "x double, y long").toPandas()
+    seen = sample.mapInPandas(surprises, "x double, y long").toPandas()
     model.weight, model.shift = calibrate(seen["x"].to_numpy(), seen["y"].to_numpy())
     return model
 
 
+def chance_law(plain: DataFrame, model: ToxicModel) -> tuple[float, float]:
+    """Decay and density of chance segments, from the words and segments of ``plain`` (text).
+
+    The decay follows from how often each score occurs; the density makes the law
+    give as many segments as there are.  Spark counts both by score.
+    """
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                words = tokens(text)
+                found = marked(words, model)
+                rows.append((False, model.plain, len(words) - len(found)))
+                rows += [(False, round(s, 1), 1) for _, s in found]
+                rows += [(True, round(s, 1), 1) for _, _, s in segments(found, model.plain)]
+            yield pd.DataFrame(rows, columns=["segment", "score", "n"])
+
+    seen = (plain.select("text").mapInPandas(scores, "segment boolean, score double, n long")
+            .groupBy("segment", "score").agg(F.sum("n").alias("n")).toPandas())
+    words, found = seen[~seen["segment"]], seen[seen["segment"]]
+    n_words = int(words["n"].sum())
+    # one more word of the highest score stands for those that this text happens not to have
+    score = np.append(words["score"].to_numpy(dtype=float), MOST_SCORE)
+    count = np.append(words["n"].to_numpy(dtype=float), 1.0)
+    decay = decay_of(score, count / count.sum())
+    # marked words score LEAST_SCORE or more, and so do the segments that they begin
+    n_segments = int(found.loc[found["score"] >= LEAST_SCORE, "n"].sum()) + 1
+    return decay, n_segments / (n_words + 1) * math.exp(decay * LEAST_SCORE)
+
+
 def calibrate(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Weight and shift of a logistic curve through (x, y), lightly held towards zero."""
     design = np.column_stack([x, np.ones(len(x))])
@@ -185,7 +243,8 @@ def calibrate(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
 def score_texts(docs: DataFrame, model: ToxicModel, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, score, predicted, passages) for every row of ``docs``.
 
-    ``passages`` lists the toxic segments as first word, last word and score.  Null
+    ``passages`` lists the segments that plain text of that length has with a chance
+    below ``SIGNIFICANT``, as first word, last word and score.  Null
     and empty texts have none and get the score of plain text.  Repeated rows are
     scored each; other columns are ignored.
     """
@@ -195,10 +254,10 @@ def score_texts(docs: DataFrame, model: ToxicModel, threshold: float = THRESHOLD
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = tokens(text)
                 found = segments(marked(words, model), model.plain)
-                size = 0.5 * math.log(len(words) + 1)
-                score = probability(sum(max(0.0, model.decay * s - size) for _, _, s in found), model)
+                score = probability(surprise(found, len(words), model), model)
                 rows.append((doc_id, score, int(score >= threshold),
-                             [{"first": a, "last": b, "score": s} for a, b, s in found if model.decay * s > size]))
+                             [{"first": a, "last": b, "score": s} for a, b, s in found
+                              if model.chance(s, len(words)) < SIGNIFICANT]))
             yield pd.DataFrame(rows, columns=["doc_id", "score", "predicted", "passages"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
