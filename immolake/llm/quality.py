@@ -22,6 +22,8 @@ from immolake.llm.toxicity import _labelled, calibrate, held_out
 
 FIT_DOCUMENTS = 4_000
 THRESHOLD = 0.3
+# Strength of the pull of all weights towards zero.
+HOLD = 1.0
 CAPITALS = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))
 SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,'\"-()")
@@ -79,6 +81,98 @@ def marginals(odds: np.ndarray, same: float) -> np.ndarray:
     return out
 
 
+def chains(odds: np.ndarray, sizes: np.ndarray, same: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over many texts at once, whose lines follow each other in ``odds``.
+
+    Returns each line's probability of being good, that of being of the same kind as
+    the line before it (1 for a first line), and the logarithm of each text's normaliser.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    starts = (np.cumsum(sizes) - sizes)[order]
+    # lines at the same place of all texts that are long enough
+    steps = [starts[:n] + k for k, n in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left"))]
+    stay = 1 / (1 + math.exp(-same))
+    u = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    ahead, good_line, alike = np.empty(len(u)), np.empty(len(u)), np.ones(len(u))
+    total = np.zeros(len(sizes))
+    p = np.full(len(sizes), 0.5)
+    for at in steps:
+        p = p[:len(at)]
+        good = (p * stay + (1 - p) * (1 - stay)) * u[at]
+        bad = (p * (1 - stay) + (1 - p) * stay) * (1 - u[at])
+        total[:len(at)] += np.log(good + bad)
+        ahead[at] = p = good / (good + bad)
+    back = np.empty(0)
+    for k in range(len(steps) - 1, -1, -1):
+        at = steps[k]
+        back = np.append(back, np.full(len(at) - len(back), 0.5))
+        good, bad = ahead[at] * back, (1 - ahead[at]) * (1 - back)
+        good_line[at] = good / (good + bad)
+        good, bad = back * u[at], (1 - back) * (1 - u[at])
+        if k:
+            before = ahead[at - 1]
+            equal = (before * good + (1 - before) * bad) * stay
+            alike[at] = equal / (equal + (before * bad + (1 - before) * good) * (1 - stay))
+        good, bad = good * stay + bad * (1 - stay), good * (1 - stay) + bad * stay
+        back = good / (good + bad)
+    normaliser = np.empty(len(sizes))
+    normaliser[order] = total
+    return good_line, alike, normaliser
+
+
+def likelihood(w: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> tuple[float, np.ndarray]:
+    """Log likelihood of the line labels ``y`` under the chain, and its slope in the weights.
+
+    ``w`` has the weights of the columns of ``x`` and, last, that of two neighbours of the same kind.
+    """
+    odds, same = x @ w[:-1], w[-1]
+    good, alike, normaliser = chains(odds, sizes, same)
+    first = np.zeros(len(y), dtype=bool)
+    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    equal = np.append(True, y[1:] == y[:-1]) | first
+    clipped = np.clip(odds, -30, 30)
+    own = -np.logaddexp(0, np.where(y > 0, -clipped, clipped)).sum()
+    pairs = -np.logaddexp(0, np.where(equal, -same, same))[~first].sum()
+    value = own + pairs + math.log(0.5) * (sizes > 0).sum() - normaliser.sum()
+    return value, np.append(x.T @ (y - good), (equal.astype(float) - alike).sum())
+
+
+def fit_chain(w: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: np.ndarray, steps: int = 40) -> np.ndarray:
+    """Weights of lines and of neighbours that together make the labels likeliest, lightly held towards zero.
+
+    Climbs by quasi-Newton steps (BFGS), each shortened until the likelihood grows.
+    """
+    def held(w: np.ndarray) -> tuple[float, np.ndarray]:
+        value, slope = likelihood(w, x, y, sizes)
+        return value - HOLD * (w @ w) / 2, slope - HOLD * w
+
+    p = 1 / (1 + np.exp(-np.clip(x @ w[:-1], -30, 30)))
+    curve = HOLD * np.eye(len(w))
+    curve[:-1, :-1] += (x * (p * (1 - p))[:, None]).T @ x
+    curve[-1, -1] += len(y) / 4
+    inverse = np.linalg.inv(curve)
+    value, slope = held(w)
+    for _ in range(steps):
+        step = inverse @ slope
+        step *= min(1.0, 5 / (np.abs(step).max() + 1e-12))
+        gain = slope @ step
+        for _ in range(20):
+            new_value, new_slope = held(w + step)
+            if new_value >= value + 1e-4 * gain:
+                break
+            step, gain = step / 2, gain / 2
+        else:
+            break
+        change = slope - new_slope
+        w, slope, grown, value = w + step, new_slope, new_value - value, new_value
+        if (scale := change @ step) > 1e-10:
+            turn = np.eye(len(w)) - np.outer(step, change) / scale
+            inverse = turn @ inverse @ turn.T + np.outer(step, step) / scale
+        if grown < 1e-6 * len(y):
+            break
+    return w
+
+
 def line_marginals(text: str | None, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
     """Probability of being good and length of each line that isn't blank."""
     lines = [x for x in (text or "").split("\n") if x.strip()]
@@ -109,8 +203,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, size: np.ndarray, steps: int = 25) -
 def fit_model(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, rounds: int = 3) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality) and the texts of ``docs``, at most ``most`` of them.
 
-    Only documents are labelled.  Lines start with their document's label; in
-    each further round the lines of bad documents that look good change sides.
+    Only documents are labelled.  Lines start with their document's label and are
+    first told apart one by one.  In each round the lines of bad documents that look
+    good change sides, and the chain is fitted to the new labels as a whole.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -128,19 +223,18 @@ def fit_model(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, rou
         return QualityModel(np.zeros(3 * OWN + 1), 0.0, 0.0, 30.0 if len(y) and y[0] else -30.0)
     x = [with_neighbours(np.frombuffer(o, dtype="f4").reshape(-1, OWN).astype(float)) for o in found["own"]]
     size = [np.frombuffer(s, dtype="f4").astype(float) for s in found["size"]]
-    ends = np.cumsum([len(v) for v in x])[:-1]
+    sizes = np.array([len(v) for v in x])
     every, weight = np.vstack(x), np.sqrt(np.concatenate(size))
     weight /= weight.mean()
-    line_label = np.concatenate([np.full(len(v), label) for v, label in zip(x, y)])
+    line_label = np.repeat(y, sizes)
     of_bad = line_label == 0
-    model = QualityModel(np.zeros(every.shape[1]), 0.0, 1.0, 0.0)
+    w = np.append(_logistic(every, line_label, weight), 0.0)
     for _ in range(rounds):
-        model.lines = _logistic(every, line_label, weight)
-        pairs = [(v[1:] == v[:-1]) for v in np.split(line_label, ends)]
-        same = np.concatenate(pairs)
-        model.same = min(3.0, math.log((same.sum() + 1) / ((~same).sum() + 1)))
-        good = np.concatenate([marginals(v @ model.lines, model.same) for v in x])
+        good = chains(every @ w[:-1], sizes, w[-1])[0]
         line_label = np.where(of_bad & (good > 0.5), 1.0, line_label)
+        w = fit_chain(w, every, line_label, sizes)
+    good = chains(every @ w[:-1], sizes, w[-1])[0]
+    model, ends = QualityModel(w[:-1], float(w[-1]), 1.0, 0.0), np.cumsum(sizes)[:-1]
     share = np.array([g @ s / s.sum() if len(s) else 0.0 for g, s in zip(np.split(good, ends), size)])
     model.weight, model.shift = calibrate(share, y)
     return model

@@ -1,5 +1,7 @@
 """Held-out accuracy of the fitted models, and texts they must stand."""
 
+import itertools
+import math
 import os
 import random
 import time
@@ -66,6 +68,54 @@ def test_many_segments_take_linear_time():
     assert time.process_time() - start < 20
 
 
+def test_chance_segments_follow_the_fitted_law(spark):
+    """Made-up plain text of independent words, one in fifty of them marked."""
+    r = random.Random(11)
+    model = toxicity.ToxicModel({"bad": 4.0, "worse": 6.0}, {}, -1.0, 1.0, 1.0, 0.0)
+    def text(n):
+        return " ".join(r.choices(["plain", "bad", "worse"], [0.98, 0.015, 0.005], k=n))
+    docs = spark.createDataFrame([(text(2_000),) for _ in range(200)], "text string")
+    model.decay, model.density = toxicity.chance_law(docs, model)
+    assert abs(0.98 * np.exp(-model.decay) + 0.015 * np.exp(4 * model.decay) + 0.005 * np.exp(6 * model.decay) - 1) < 3e-2
+    found = [s for _ in range(100) for _, _, s in toxicity.segments(toxicity.marked(text(2_000).split(), model), -1.0)]
+    for score in (6, 10, 14):
+        expected = 100 * model.chance(score, 2_000)
+        assert expected / 3 < sum(s >= score for s in found) < expected * 3
+    # a clean text stays unsuspicious however long it is
+    words = text(300_000).split()
+    assert toxicity.surprise(toxicity.segments(toxicity.marked(words, model), -1.0), len(words), model) < 15
+
+
+def test_chain_matches_all_labellings():
+    r = np.random.default_rng(2)
+    x, w, sizes = r.normal(size=(9, 3)), r.normal(size=4), np.array([4, 0, 1, 4])
+    y = np.array([1, 1, 0, 1, 0, 1, 0, 0, 0.])
+    good, alike, _ = quality.chains(x @ w[:-1], sizes, w[-1])
+    total, at = 0.0, 0
+    for n in sizes:
+        odds, weights = x[at:at + n] @ w[:-1], {}
+        for ways in itertools.product((0, 1), repeat=int(n)):
+            kind = np.array(ways)
+            weights[ways] = math.exp(odds @ kind + w[-1] * (kind[1:] == kind[:-1]).sum()) if n else 1.0
+        z = sum(weights.values())
+        for k in range(n):
+            assert good[at + k] == pytest.approx(sum(v for ways, v in weights.items() if ways[k]) / z)
+            if k:
+                assert alike[at + k] == pytest.approx(sum(v for ways, v in weights.items() if ways[k] == ways[k - 1]) / z)
+        if n:
+            assert good[at:at + n] == pytest.approx(quality.marginals(odds, w[-1]))
+        total += math.log(weights[tuple(int(v) for v in y[at:at + n])] / z)
+        at += n
+    value, slope = quality.likelihood(w, x, y, sizes)
+    assert value == pytest.approx(total)
+    for k in range(4):
+        step = np.eye(4)[k] * 1e-5
+        rise = quality.likelihood(w + step, x, y, sizes)[0] - quality.likelihood(w - step, x, y, sizes)[0]
+        assert slope[k] == pytest.approx(rise / 2e-5, abs=1e-4)
+    best = quality.fit_chain(np.zeros(4), x, y, sizes)
+    assert np.abs(quality.likelihood(best, x, y, sizes)[1] - quality.HOLD * best).max() < 1e-2
+
+
 def test_languages_fall_into_two_families_at_least():
     centres = np.eye(5)[:, :5] * 0.1 + 1
     assert len(set(language.families(centres))) == 2
