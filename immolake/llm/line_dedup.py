@@ -35,7 +35,7 @@ STARTS = rf"(?s)(?=([^ ].{{0,{SHINGLE - 1}}}))(?:(?<![^ ])[^ ]{{1,{SHINGLE}}}+(?
 def shingles(line: Column) -> Column:
     """Sorted distinct hashes of the line's shingles, letter case aside."""
     return F.sort_array(F.array_distinct(F.transform(
-        F.regexp_extract_all(F.lower(line), F.lit(STARTS), F.lit(1)), lambda s: F.xxhash64(s))))
+        F.regexp_extract_all(F.lower(line), F.lit(STARTS), F.lit(1)), lambda s: F.hash(s))))
 
 
 def bands(hashes: Column) -> Column:
@@ -70,6 +70,30 @@ def alike(one: Column, other: Column) -> Column:
             & (shared >= SIMILARITY * (F.size(one) + F.size(other) - shared)))
 
 
+def parities(hashes: Column) -> Column:
+    """256 bits in four numbers: whether the set has an odd number of shingles whose hash ends in each of 256 ways.
+
+    The bits in which two sets differ are at most as many as the shingles that only one of them has.
+    """
+    def part(k: int) -> Column:
+        def flip(bits: Column, h: Column) -> Column:
+            here = F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(3)) == k
+            return bits.bitwiseXOR(F.when(here, F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63))))
+                                   .otherwise(F.lit(0).cast("long")))
+        return F.aggregate(hashes, F.lit(0).cast("long"), flip).alias(f"p{k}")
+    return F.struct(*[part(k) for k in range(4)])
+
+
+def may_be_alike(one: Column, other: Column, n_one: Column, n_other: Column) -> Column:
+    """False only for sets that are surely not alike, by their :func:`parities` and sizes.
+
+    Alike sets differ in at most (1 - s) / (1 + s) of the sum of their sizes, s being ``SIMILARITY``.
+    """
+    apart = sum((F.bit_count(one[f"p{k}"].bitwiseXOR(other[f"p{k}"])) for k in range(1, 4)),
+                F.bit_count(one["p0"].bitwiseXOR(other["p0"])))
+    return apart <= (n_one + n_other) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+
+
 def _links(pairs: DataFrame, full: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets in ``full`` (set_id, hashes) are alike."""
     one = full.select(F.col("set_id").alias("a"), F.col("hashes").alias("a_hashes"))
@@ -94,7 +118,7 @@ def rare_shingles(scratch: Scratch, full: DataFrame) -> DataFrame:
 
 
 def _open_links(scratch: Scratch, keyed: DataFrame, full: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): for lines of large groups of ``keyed`` (set_id, rare) an alike line's component other than their own.
+    """(a, b): the components of alike lines in large groups of ``keyed`` (set_id, rare), where they differ.
 
     Lines in the component of their group's first line are only looked up.  The
     group's lines are dealt over blocks, and every other line meets all blocks.
@@ -107,32 +131,41 @@ def _open_links(scratch: Scratch, keyed: DataFrame, full: DataFrame, groups: Dat
              .where((F.col("n") > SMALL_BAND) & (F.col("low") != F.col("high")))
              # groups of the same lines need one comparison
              .dropDuplicates(["n", "members"]).select("rare", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    members = scratch.keep(named.join(mixed, "rare").join(full, "set_id"), "open-groups")
+    members = scratch.keep(named.join(mixed, "rare").join(full.withColumn("odd", parities(F.col("hashes"))), "set_id"),
+                           "open-groups")
     blocks = (members.groupBy("rare", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block"))
-              .agg(F.collect_list(F.struct("component", "hashes")).alias("others")))
+              .agg(F.collect_list(F.struct("component", "odd", "hashes")).alias("others")))
     asking = (members.where("component != main")
-              .select("rare", "component", "hashes", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    found = F.filter("others", lambda o: (o["component"] != F.col("component")) & alike(F.col("hashes"), o["hashes"]))
-    return (asking.join(blocks, ["rare", "block"]).select(F.col("component").alias("a"), F.get(found, F.lit(0))["component"].alias("b"))
-            .where("b is not null").distinct())
+              .select("rare", "component", "odd", "hashes", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    found = F.filter("others", lambda o: (o["component"] != F.col("component"))
+                     & may_be_alike(F.col("odd"), o["odd"], F.size("hashes"), F.size(o["hashes"]))
+                     & alike(F.col("hashes"), o["hashes"]))
+    links = scratch.keep(
+        asking.join(blocks, ["rare", "block"])
+        .select(F.col("component").alias("a"), F.explode(F.array_distinct(F.transform(found, lambda o: o["component"]))).alias("b"))
+        .distinct(), "open-links")
+    scratch.drop(members)
+    return links
 
 
 def alike_groups(scratch: Scratch, keyed: DataFrame, pairs: DataFrame, full: DataFrame) -> DataFrame:
     """(node, component) of the lines alike to another, from ``keyed`` (set_id, band), its ``pairs`` and their sets.
 
     Lines of large bands are grouped anew by their rarest shingles, which misses no
-    alike pair.  Where such a group is large too, its lines are compared until no
-    two alike ones are in different components.
+    alike pair.  Where such a group is large too, all its lines that are not yet in one
+    component are compared.  The tables passed in are removed after their last use.
     """
     large = keyed.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BAND).select("band")
     crowded = scratch.keep(full.join(keyed.join(large, "band").select("set_id").distinct(), "set_id"), "crowded")
+    direct = scratch.keep(_links(pairs, full), "links")
+    for used in (keyed, pairs, full):
+        scratch.drop(used)
     rare = scratch.keep(rare_shingles(scratch, crowded), "rare")
-    groups = connected_components(scratch, _links(pairs, full).unionByName(_links(_meetings(rare, "rare"), crowded)))
-    while True:
-        more = scratch.keep(_open_links(scratch, rare, crowded, groups), "open-links")
-        if more.isEmpty():
-            return groups
-        groups = connected_components(scratch, groups.toDF("a", "b").unionByName(more))
+    groups = connected_components(scratch, direct.unionByName(_links(_meetings(rare, "rare"), crowded)))
+    more = _open_links(scratch, rare, crowded, groups)
+    for used in (direct, rare, crowded):
+        scratch.drop(used)
+    return groups if more.isEmpty() else connected_components(scratch, groups.toDF("a", "b").unionByName(more))
 
 
 def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
@@ -163,6 +196,7 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
             w["set_id"].alias("set_id"), F.get("lines", w["at"]).alias("line")))).alias("w"))
         .where(F.xxhash64(F.lower("w.line")) == F.col("w.set_id"))
         .select("w.set_id", shingles(F.col("w.line")).alias("hashes")).dropDuplicates(["set_id"]), "full-sets")
+    scratch.drop(needed)
     groups = alike_groups(scratch, keyed, pairs, full)
 
     named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from immolake.llm import decontaminate, line_dedup, similar_documents, similar_vectors
 from immolake.llm.common import Scratch, connected_components
@@ -122,6 +123,23 @@ def test_alike_lines_match_all_pairs(spark):
     assert found == {k: int(want[k] != k) for k in want}
 
 
+def test_parities_rule_out_no_alike_lines(spark):
+    """Made-up sets of hashes, each beside one with a few elements exchanged."""
+    r = random.Random(8)
+    rows = []
+    for _ in range(500):
+        one = [r.randrange(-2**31, 2**31) for _ in range(r.randint(1, 120))]
+        kept = one[r.randint(0, len(one) // 5):]
+        rows.append((one, kept + [r.randrange(-2**31, 2**31) for _ in range(r.randint(0, len(one) // 5))]))
+    rows += [(rows[k][0], rows[k + 1][0]) for k in range(400)]
+    sets = spark.createDataFrame(rows, "a array<int>, b array<int>")
+    a, b = F.col("a"), F.col("b")
+    seen = sets.select(line_dedup.alike(a, b).alias("alike"), line_dedup.may_be_alike(
+        line_dedup.parities(a), line_dedup.parities(b), F.size(a), F.size(b)).alias("may")).collect()
+    assert sum(x.alike for x in seen) > 100 and all(x.may for x in seen if x.alike)
+    assert sum(x.may for x in seen[500:]) < 20
+
+
 def test_pairs_that_share_a_passage_are_all_found(spark):
     """Made-up lines: a long passage common to all, own words, and one near copy of each."""
     r = random.Random(11)
