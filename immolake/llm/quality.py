@@ -48,7 +48,8 @@ OWN = len(line_features(""))
 def with_neighbours(own: np.ndarray) -> np.ndarray:
     """A line's features, those of the lines before and after it, and a constant."""
     none = np.zeros((1, own.shape[1]))
-    return np.hstack([own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none]), np.ones((len(own), 1))])
+    before, after = np.vstack([none, own])[:len(own)], np.vstack([own, none])[1:]
+    return np.hstack([own, before, after, np.ones((len(own), 1))])
 
 
 @dataclass

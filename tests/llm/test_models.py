@@ -129,6 +129,15 @@ def test_numbers_in_other_forms_are_no_letters():
     assert language.features("é") is not None
 
 
+def test_quality_is_learned_beside_texts_without_lines(spark):
+    """Made-up labelled texts, some of them null, empty or blank."""
+    texts = [None, "", "\n \n"] * 3 + ["a calm line of words\nand another one"] * 20 + ["$$ 77 ## 99 !!\n%% 12 ## 34"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", F.coalesce(F.col("text").startswith("a calm"), F.lit(False)).cast("int").alias("quality"))
+    scored = quality.score_texts(docs, quality.fit_model(docs, labels)).join(labels, "doc_id")
+    assert scored.where("predicted = quality").count() == len(texts)
+
+
 def test_odd_texts_get_a_result(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "123 !!"), (4, "word " * 50_000), (None, "text")],
                                  "doc_id long, text string")
