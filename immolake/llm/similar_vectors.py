@@ -3,13 +3,14 @@
 Unit vectors are rounded to 8-bit steps.  The product of two rounded vectors
 differs from their cosine by at most a bound that follows from each vector's own
 rounding error, so only pairs whose product plus bound reaches the threshold are
-computed again in double precision.  Blocks of vectors are multiplied tile by
-tile; a tile reports one row per vector, never its pairs.
+computed again in double precision.  Blocks of vectors are stored once and
+multiplied tile by tile; a tile reports one row per vector, never its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from immolake.llm.common import Scratch, connected_components, local_components, read_table
 
-BLOCK_VECTORS = 2048
+BLOCK_VECTORS = 4096
+# Links found by a task are joined whenever they reach this many rows.
+HELD_ROWS = 1_000_000
 STEPS = 127
 
 
@@ -60,49 +63,98 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     return (np.concatenate(x), np.concatenate(y)) if x else (np.empty(0, int), np.empty(0, int))
 
 
-def _tiles(threshold: float) -> Callable:
-    """Per tile and vector: the vectors it links with there, and the smallest one joined to it by the tile."""
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        low, high = key
-        first = rows[rows["block"] == low]
-        second = rows[rows["block"] == high]
-        a = np.stack(first["unit"].to_numpy())
-        b = a if low == high else np.stack(second["unit"].to_numpy()) if len(second) else a[:0]
-        if not len(a) or not len(b):
-            return pd.DataFrame({"vec_id": [], "n_links": [], "least": []})
-        i, j = linked_pairs(a, b, threshold)
-        if low == high:
-            keep = i != j
-            i, j = i[keep], j[keep]
-            both = first
-            links = np.bincount(i, weights=second["copies"].to_numpy()[j], minlength=len(a))
-        else:
-            both = pd.concat([first, second])
-            links = np.concatenate([
-                np.bincount(i, weights=second["copies"].to_numpy()[j], minlength=len(a)),
-                np.bincount(j, weights=first["copies"].to_numpy()[i], minlength=len(b))])
-            j = j + len(a)
-        ids = both["vec_id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        rank = np.empty(len(ids), dtype=int)
-        rank[order] = np.arange(len(ids))
-        label = ids[order][local_components(len(ids), rank[i], rank[j])][rank]
-        linked = links > 0
-        return pd.DataFrame({"vec_id": ids[linked], "n_links": links[linked].astype("int64"), "least": label[linked]})
-    return run
+def _vector(values) -> np.ndarray | None:
+    """The vector with length 1; None without a direction: null, empty, zero or with null or non-finite components."""
+    v = None if values is None else np.array(values, dtype=float)
+    if v is None or not len(v) or not np.isfinite(v).all() or not v.any():
+        return None
+    v = v / np.abs(v).max()  # very small and very large components keep their precision
+    return v / np.linalg.norm(v)
 
 
-def _unit(batches):
+def _directions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The number of components of each vector and a digest of its direction."""
     for batch in batches:
-        units = []
-        for vector in batch["embedding"]:
-            v = None if vector is None else np.array(vector, dtype=float)
-            if v is None or not len(v) or not np.isfinite(v).all() or not v.any():
-                units.append(None)
-                continue
-            v = v / np.abs(v).max()  # very small and very large components keep their precision
-            units.append(v / np.linalg.norm(v))
-        yield pd.DataFrame({"vec_id": batch["vec_id"], "unit": units})
+        units = [_vector(v) for v in batch["embedding"]]
+        yield pd.DataFrame({
+            "vec_id": batch["vec_id"],
+            "n": [0 if u is None else len(u) for u in units],
+            # adding zero turns -0.0 into 0.0
+            "same": [None if u is None else hashlib.sha256((u + 0.0).tobytes()).digest() for u in units]})
+
+
+def _pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """A block of vectors as one row."""
+    units = np.stack([_vector(v) for v in rows["embedding"]])
+    return pd.DataFrame({"block": [key[0]], "last": [rows["last"].iat[0]], "ids": [rows["vec_id"].to_numpy("int64").tobytes()],
+                         "copies": [rows["copies"].to_numpy("int64").tobytes()], "units": [units.tobytes()]})
+
+
+def _joined(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """One row for each vector of ``parts`` (vec_id, n_links, least): all its links and the smallest vector joined to it."""
+    rows = pd.concat(parts, ignore_index=True)
+    nodes, place = np.unique(np.concatenate([rows["vec_id"], rows["least"]]), return_inverse=True)
+    label = nodes[local_components(len(nodes), place[:len(rows)], place[len(rows):])]
+    links = np.zeros(len(nodes), dtype="int64")
+    np.add.at(links, place[:len(rows)], rows["n_links"].to_numpy())
+    return pd.DataFrame({"vec_id": nodes, "n_links": links, "least": label})
+
+
+def _tile(a: np.ndarray, b: np.ndarray, ids: np.ndarray, copies: np.ndarray, same: bool, threshold: float) -> pd.DataFrame:
+    """Per linked vector of two blocks, or of one with itself: its links there and the smallest vector joined to it.
+
+    ``ids`` and ``copies`` are those of ``a``, then those of ``b`` unless it is the ``same`` block.
+    """
+    i, j = linked_pairs(a, b, threshold)
+    if same:
+        i, j = i[i != j], j[i != j]
+        links = np.bincount(i, weights=copies[j], minlength=len(ids))
+    else:
+        j = j + len(a)
+        links = (np.bincount(i, weights=copies[j], minlength=len(ids))
+                 + np.bincount(j, weights=copies[i], minlength=len(ids)))
+    order = np.argsort(ids, kind="stable")
+    rank = np.empty(len(ids), dtype=int)
+    rank[order] = np.arange(len(ids))
+    label = ids[order][local_components(len(ids), rank[i], rank[j])][rank]
+    linked = links > 0
+    return pd.DataFrame({"vec_id": ids[linked], "n_links": links[linked].astype("int64"), "least": label[linked]})
+
+
+def _compare(threshold: float) -> Callable:
+    """Compares the two blocks of every row; the tiles of a task report each vector about once."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[pd.DataFrame] = []
+        held = limit = 0
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                ids, copies = np.frombuffer(row.ids, "int64"), np.frombuffer(row.copies, "int64")
+                a = np.frombuffer(row.units).reshape(len(ids), -1)
+                same = row.block == row.other_block
+                b = a
+                if not same:
+                    other = np.frombuffer(row.other_ids, "int64")
+                    b = np.frombuffer(row.other_units).reshape(len(other), -1)
+                    ids = np.concatenate([ids, other])
+                    copies = np.concatenate([copies, np.frombuffer(row.other_copies, "int64")])
+                found.append(_tile(a, b, ids, copies, same, threshold))
+                held += len(found[-1])
+                if held > max(HELD_ROWS, 2 * limit):
+                    found = [_joined(found)]
+                    held = limit = len(found[0])
+        if held:
+            yield _joined(found)
+    return run
+
+
+def block_pairs(packed: DataFrame) -> DataFrame:
+    """Every block beside each from itself to the last of its dimension.
+
+    A join on an order needs no shuffle: tasks read the blocks where they are
+    stored, and no vector is written once for each block that it meets.
+    """
+    others = packed.select(*[F.col(c).alias(f"other_{c}") for c in ("block", "ids", "copies", "units")])
+    return packed.join(others, F.col("other_block").between(F.col("block"), F.col("last")))
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -114,31 +166,25 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     linked with nothing, like rows without a vec_id.  Vectors of different length
     are never linked.  Equal vectors are compared once and counted each.
     """
-    spark = vectors.sparkSession
-    scratch = Scratch(spark, "similar-vectors")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("embedding"))
-    units = scratch.keep(rows.mapInPandas(_unit, "vec_id long, unit array<double>")
-                         .withColumn("same", F.when(F.col("vec_id").isNotNull() & F.col("unit").isNotNull(),
-                                                    F.sha2(F.array_join("unit", ","), 256))), "units")
-    known = units.where("same is not null")
+    scratch = Scratch(vectors.sparkSession, "similar-vectors")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    known = scratch.keep(rows.where("vec_id is not null").mapInPandas(_directions, "vec_id long, n long, same binary"),
+                         "directions").where("same is not null")
     counts = known.groupBy("same").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    classes = scratch.keep(known.select("vec_id", "same").join(counts, "same").drop("same"), "classes")
-    singles = scratch.keep(
-        known.join(classes.where("vec_id = first_id").drop("first_id").dropDuplicates(["vec_id"]), "vec_id")
-        .dropDuplicates(["vec_id"]).drop("same")
-        .withColumn("n", F.size("unit")), "distinct")
-
-    # about BLOCK_VECTORS vectors in a block; each pair of blocks of one dimension is a tile
-    sizes = singles.groupBy("n").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("long").alias("blocks"))
-    blocks = singles.join(sizes, "n").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    dealt = (blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("low", F.col("n") * 2**40 + F.least("block", "other"))
-             .withColumn("high", F.col("n") * 2**40 + F.greatest("block", "other"))
-             .withColumn("block", F.col("n") * 2**40 + F.col("block"))
-             .select("vec_id", "unit", "copies", *[F.col(c).cast("long").alias(c) for c in ("block", "low", "high")]))
-    found = scratch.keep(dealt.groupBy("low", "high").applyInPandas(
-        _tiles(threshold), "vec_id long, n_links long, least long"), "links")
+    classes = scratch.keep(known.join(counts, "same").drop("same"), "classes")
+    singles = classes.where("vec_id = first_id").drop("first_id").dropDuplicates(["vec_id"])
+
+    # about BLOCK_VECTORS vectors of one dimension in a block, numbered from n * 2**40
+    sizes = scratch.keep(singles.groupBy("n").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("long").alias("blocks")), "sizes")
+    start = F.col("n") * 2**40
+    blocks = singles.join(F.broadcast(sizes), "n").select(
+        "vec_id", "copies", (start + F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).alias("block"),
+        (start + F.col("blocks") - 1).alias("last"))
+    n_blocks = sizes.agg(F.sum("blocks")).first()[0] or 1
+    packed = scratch.keep(
+        rows.where("embedding is not null").join(blocks, "vec_id").dropDuplicates(["vec_id"]).repartition(n_blocks, "block")
+        .groupBy("block").applyInPandas(_pack, "block long, last long, ids binary, copies binary, units binary"), "blocks")
+    found = scratch.keep(block_pairs(packed).mapInPandas(_compare(threshold), "vec_id long, n_links long, least long"), "links")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(scratch, found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
 
@@ -146,7 +192,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
             .groupBy("vec_id").agg(F.max(F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                    F.min(F.coalesce("component", "first_id")).alias("component_id")))
-    return (units.select("vec_id").join(ends, "vec_id", "left")
+    return (rows.select("vec_id").join(ends, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True))))

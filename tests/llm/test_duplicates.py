@@ -123,6 +123,38 @@ def test_alike_lines_match_all_pairs(spark):
     assert found == {k: int(want[k] != k) for k in want}
 
 
+def test_vectors_meet_in_many_blocks_without_copies(spark, monkeypatch):
+    """Made-up vectors around a few centres, some of them with fewer components; blocks aren't shuffled to meet."""
+    monkeypatch.setattr(similar_vectors, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(similar_vectors, "HELD_ROWS", 10)
+    plans, pair = [], similar_vectors.block_pairs
+
+    def pairs(packed):
+        out = pair(packed)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(similar_vectors, "block_pairs", pairs)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(12, 8))
+    vectors = [(centres[k % 12] + rng.normal(size=8) * 0.25)[:8 if k % 5 else 6] for k in range(200)]
+    units = [v / np.linalg.norm(v) for v in vectors]
+
+    def linked(a, b):
+        return a != b and len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.9
+
+    want = components(range(200), linked)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {x.vec_id: (x.n_links, x.component_id) for x in similar_vectors.similar_vectors(frame).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {k: (sum(linked(k, o) for o in range(200)), want[k]) for k in range(200)}
+    assert "CartesianProduct" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_parities_rule_out_no_alike_lines(spark):
     """Made-up sets of hashes, each beside one with a few elements exchanged."""
     r = random.Random(8)
