@@ -50,11 +50,14 @@ def count_huge(text: str, encode, chunk: int = CHUNK_CHARS, overlap: int = OVERL
                 end = min(len(text), start + 2 * (end - start))
                 left, wide = [start + s for s, _ in encode(text[start:end])], overlap
                 break
+            # a chunk's own first and last word may be cut, so its edges don't count
+            places = {at for at in left[bisect_left(left, begin + 2):] if at < end - 1 and _is_cut(text, at)}
+            if not places:  # nothing to splice at, so the next chunk needn't be encoded yet
+                wide *= 2
+                continue
             stop = min(len(text), begin + max(chunk, 2 * wide))
             right = [begin + s for s, _ in encode(text[begin:stop])]
-            # a chunk's own first and last word may be cut, so its edges don't count
-            shared = set(left[bisect_left(left, begin + 1):]).intersection(right[1:])
-            cut = max((at for at in shared if at < end - 1 and _is_cut(text, at) and at - 2 >= begin), default=None)
+            cut = max(places.intersection(right[1:]), default=None)
             if cut is None:
                 wide *= 2
                 continue
