@@ -61,43 +61,63 @@ def decode_ids(ids: bytes, path: str) -> bytes:
     return encoding(path).decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
 
 
-def _add_binary(df: DataFrame, source: str, out: str, convert) -> DataFrame:
-    """Add the binary column ``out`` = convert(source), in Arrow batches of bounded size."""
+def _add_binary(df: DataFrame, *steps: tuple) -> DataFrame:
+    """Add a binary column for each of the ``steps`` (source, name, convert), in Arrow batches of bounded size.
+
+    A step may read the column that the one before it made; all run in one Python worker.
+    """
     def run(batches):
         for batch in batches:
-            source_at = batch.schema.get_field_index(source)
-            start, size, made = 0, 0, []
+            start, size, made = 0, 0, [[] for _ in steps]
             for i in range(batch.num_rows):
-                value = batch.column(source_at)[i].as_py()
-                made.append(convert(value if value is not None else type_empty))
-                size += len(made[-1])
+                row = {}
+                for (source, name, convert), values in zip(steps, made):
+                    value = row[source] if source in row else batch.column(source)[i].as_py()
+                    row[name] = convert(value if value is not None else empty[source])
+                    values.append(row[name])
+                    size += len(row[name])
                 if size >= BATCH_BYTES or i + 1 == batch.num_rows:
                     part = batch.slice(start, i + 1 - start)
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.binary())],
-                                                     names=[*batch.schema.names, out])
-                    start, size, made = i + 1, 0, []
+                    yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(values, pa.binary()) for values in made)],
+                                                     names=[*batch.schema.names, *(name for _, name, _ in steps)])
+                    start, size, made = i + 1, 0, [[] for _ in steps]
 
-    type_empty = "" if df.schema[source].dataType.simpleString() == "string" else b""
+    empty = {f.name: "" if f.dataType.simpleString() == "string" else b"" for f in df.schema.fields}
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.mapInArrow(run, f"{kept}, `{out}` binary")
+    return df.mapInArrow(run, ", ".join([kept, *(f"`{name}` binary" for _, name, _ in steps)]))
+
+
+def _encoding_step(folder: str | None, ranks: str) -> tuple:
+    path = os.path.join(tokenizer_folder(folder), ranks)
+    return "text", "ids", lambda text: encode_text(text, path)
+
+
+def _decoding_step(folder: str | None, ranks: str) -> tuple:
+    path = os.path.join(tokenizer_folder(folder), ranks)
+    return "ids", "decoded", lambda ids: decode_ids(ids, path)
 
 
-def encode(docs: DataFrame, folder: str | None = None, ranks: str = RANKS, with_text: bool = False) -> DataFrame:
-    """(doc_id, ids), or with the text between them, for every row of ``docs``: the tokens of its whole text, packed as
+def encode(docs: DataFrame, folder: str | None = None, ranks: str = RANKS) -> DataFrame:
+    """(doc_id, ids) for every row of ``docs``: the tokens of its whole text, packed as
     little-endian unsigned 32-bit integers.
 
     A null or empty text has no tokens.  Repeated rows give repeated results, other
     columns are ignored.  Texts longer than ``PIECE_CHARS`` are encoded in pieces.
     """
-    path = os.path.join(tokenizer_folder(folder), ranks)
-    tokens = _add_binary(docs.select("doc_id", "text"), "text", "ids", lambda text: encode_text(text, path))
-    return tokens.select("doc_id", "text", "ids") if with_text else tokens.select("doc_id", "ids")
+    return _add_binary(docs.select("doc_id", "text"), _encoding_step(folder, ranks)).select("doc_id", "ids")
 
 
 def decode(tokens: DataFrame, folder: str | None = None, ranks: str = RANKS) -> DataFrame:
     """Add ``decoded``, the raw bytes of ``ids``; no ids give no bytes."""
-    path = os.path.join(tokenizer_folder(folder), ranks)
-    return _add_binary(tokens, "ids", "decoded", lambda ids: decode_ids(ids, path))
+    return _add_binary(tokens, _decoding_step(folder, ranks))
+
+
+def encode_and_decode(docs: DataFrame, folder: str | None = None, ranks: str = RANKS) -> DataFrame:
+    """(doc_id, text, ids, decoded): :func:`encode` and :func:`decode` in one pass.
+
+    One Python worker for each task then holds the ranks, not two.
+    """
+    return _add_binary(docs.select("doc_id", "text"), _encoding_step(folder, ranks), _decoding_step(folder, ranks))
 
 
 def token_digests(docs: DataFrame, folder: str | None = None, with_tokens: bool = False) -> DataFrame:
@@ -105,7 +125,7 @@ def token_digests(docs: DataFrame, folder: str | None = None, with_tokens: bool
 
     ``with_tokens`` adds the text and the ids themselves.
     """
-    return decode(encode(docs, folder, with_text=with_tokens), folder).select(
+    return encode_and_decode(docs, folder).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), *(["text", "ids"] if with_tokens else []))
 

@@ -1,5 +1,6 @@
 """Tokens, counts and token files against the tokenizer libraries."""
 
+import hashlib
 import io
 import os
 import random
@@ -28,6 +29,17 @@ def test_bpe_round_trip(docs, odd_texts, tokenizers):
         assert bytes(r.ids) == packed(enc.encode_ordinary(text)) and bytes(r.decoded) == text.encode()
 
 
+def test_digests_need_one_python_worker_for_each_task(docs, odd_texts, tokenizers):
+    enc = bpe.encoding(os.path.join(tokenizers, bpe.RANKS))
+    found = bpe.token_digests(docs, with_tokens=True)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    for r in found.collect():
+        text = odd_texts[r.doc_id] or ""
+        ids = packed(enc.encode_ordinary(text))
+        assert (bytes(r.ids), r.n_tokens, r.text) == (ids, len(ids) // 4, odd_texts[r.doc_id])
+        assert (r.ids_sha256, r.decoded_sha256) == (hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+
+
 def test_long_texts_are_cut_at_safe_places(odd_texts, tokenizers):
     enc = bpe.encoding(os.path.join(tokenizers, bpe.RANKS))
     for text in filter(None, odd_texts):
