@@ -49,18 +49,22 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
-def _meetings(rows: DataFrame, group: str) -> DataFrame:
-    """(a, b) for lines to compare in each group of ``rows`` (set_id, group).
+def _meetings(scratch: Scratch, rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """The lines to compare in each group of ``rows`` (set_id, group), and the lines of large groups.
 
-    In a small group these are all pairs, in a larger one each line and the first.
+    In a small group (a, b) are all pairs, in a larger one each line and the first.
+    Most groups hold one line or two, so only those of more are looked up in ``rows`` again.
     """
-    sizes = rows.groupBy(group).agg(F.min("set_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    sized = rows.join(sizes, group)
-    small = sized.where(F.col("n") <= SMALL_BAND).select(group, "set_id")
-    return (small.select(group, F.col("set_id").alias("a")).join(small.select(group, F.col("set_id").alias("b")), group)
-            .where("a > b").select("a", "b")
-            .unionByName(sized.where((F.col("n") > SMALL_BAND) & (F.col("set_id") != F.col("head")))
-                         .select(F.col("set_id").alias("a"), F.col("head").alias("b")))).distinct()
+    sizes = scratch.keep(rows.groupBy(group).agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"),
+                                                 F.count("*").alias("n")).where("n > 1"), "sizes")
+    more = broadcast_small(scratch.keep(sizes.where("n > 2").select(group, "head", "n"), "more-than-two"))
+    members = scratch.keep(rows.join(more, group), "members")
+    small = members.where(F.col("n") <= SMALL_BAND)
+    large = members.where(F.col("n") > SMALL_BAND)
+    pairs = (small.select(group, F.col("set_id").alias("a")).join(small.select(group, F.col("set_id").alias("b")), group)
+             .select("a", "b").unionByName(sizes.where("n = 2").select(F.col("last").alias("a"), F.col("head").alias("b")))
+             .unionByName(large.select(F.col("set_id").alias("a"), F.col("head").alias("b"))).where("a > b").distinct())
+    return pairs, large.select("set_id").distinct()
 
 
 def alike(one: Column, other: Column) -> Column:
@@ -117,55 +121,70 @@ def rare_shingles(scratch: Scratch, full: DataFrame) -> DataFrame:
     return ordered.select("set_id", F.explode(F.slice("s", F.lit(1), n - least + 1)).alias("s")).select("set_id", "s.rare")
 
 
-def _open_links(scratch: Scratch, keyed: DataFrame, full: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): the components of alike lines in large groups of ``keyed`` (set_id, rare), where they differ.
+def _open_links(scratch: Scratch, keyed: DataFrame, full: DataFrame, groups: DataFrame,
+                waiting: DataFrame | None) -> DataFrame:
+    """(set_id, a, low, high, more): lines whose component ``a`` is alike to others in large groups of ``keyed`` (set_id, rare).
 
-    Lines in the component of their group's first line are only looked up.  The
-    group's lines are dealt over blocks, and every other line meets all blocks.
+    ``low`` and ``high`` are the smallest and largest of these components; ``more`` says
+    that there are others between them.  Lines in the component of their group's first
+    line are only looked up, and so are lines not in ``waiting``, if given.  The group's
+    lines are dealt over blocks, and every line that asks meets all blocks.
     """
     named = (keyed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("rare", "set_id", F.coalesce("component", "set_id").alias("component")))
+    named = (named.withColumn("asks", F.lit(True)) if waiting is None else
+             named.join(waiting.withColumn("asks", F.lit(True)), "set_id", "left").fillna(False, ["asks"]))
     mixed = (named.groupBy("rare").agg(F.count("*").alias("n"), F.min_by("component", "set_id").alias("main"),
                                        F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.bit_xor("set_id").alias("members"))
-             .where((F.col("n") > SMALL_BAND) & (F.col("low") != F.col("high")))
+                                       F.bit_xor("set_id").alias("members"), F.bool_or("asks").alias("asked"))
+             .where((F.col("n") > SMALL_BAND) & (F.col("low") != F.col("high")) & F.col("asked"))
              # groups of the same lines need one comparison
              .dropDuplicates(["n", "members"]).select("rare", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     members = scratch.keep(named.join(mixed, "rare").join(full.withColumn("odd", parities(F.col("hashes"))), "set_id"),
                            "open-groups")
     blocks = (members.groupBy("rare", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block"))
               .agg(F.collect_list(F.struct("component", "odd", "hashes")).alias("others")))
-    asking = (members.where("component != main")
-              .select("rare", "component", "odd", "hashes", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    asking = (members.where("asks and component != main")
+              .select("rare", "set_id", "component", "odd", "hashes", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
     found = F.filter("others", lambda o: (o["component"] != F.col("component"))
                      & may_be_alike(F.col("odd"), o["odd"], F.size("hashes"), F.size(o["hashes"]))
                      & alike(F.col("hashes"), o["hashes"]))
-    links = scratch.keep(
-        asking.join(blocks, ["rare", "block"])
-        .select(F.col("component").alias("a"), F.explode(F.array_distinct(F.transform(found, lambda o: o["component"]))).alias("b"))
-        .distinct(), "open-links")
+    met = F.transform(F.array(F.array_distinct(F.transform(found, lambda o: o["component"]))), lambda c: F.struct(
+        F.array_min(c).alias("low"), F.array_max(c).alias("high"), (F.size(c) > 2).alias("more")))[0]
+    # lines that met none are left out after writing, as a filter would compare all lines twice
+    links = scratch.keep(asking.join(blocks, ["rare", "block"]).select("set_id", F.col("component").alias("a"), met.alias("met"))
+                         .select("set_id", "a", "met.*"), "open-links").where("low is not null")
     scratch.drop(members)
     return links
 
 
-def alike_groups(scratch: Scratch, keyed: DataFrame, pairs: DataFrame, full: DataFrame) -> DataFrame:
-    """(node, component) of the lines alike to another, from ``keyed`` (set_id, band), its ``pairs`` and their sets.
+def alike_groups(scratch: Scratch, pairs: DataFrame, full: DataFrame, large: DataFrame) -> DataFrame:
+    """(node, component) of the lines alike to another, from the ``pairs`` to compare and their sets.
 
-    Lines of large bands are grouped anew by their rarest shingles, which misses no
+    The lines in ``large`` bands are grouped anew by their rarest shingles, which misses no
     alike pair.  Where such a group is large too, all its lines that are not yet in one
-    component are compared.  The tables passed in are removed after their last use.
+    component are compared.  A line alike to many components joins two of them at a time,
+    so that a large group gives few links, and asks again until no others are left.
     """
-    large = keyed.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BAND).select("band")
-    crowded = scratch.keep(full.join(keyed.join(large, "band").select("set_id").distinct(), "set_id"), "crowded")
+    crowded = scratch.keep(full.join(large, "set_id"), "crowded")
     direct = scratch.keep(_links(pairs, full), "links")
-    for used in (keyed, pairs, full):
+    for used in (pairs, full):
         scratch.drop(used)
     rare = scratch.keep(rare_shingles(scratch, crowded), "rare")
-    groups = connected_components(scratch, direct.unionByName(_links(_meetings(rare, "rare"), crowded)))
-    more = _open_links(scratch, rare, crowded, groups)
+    groups = connected_components(scratch, direct.unionByName(_links(_meetings(scratch, rare, "rare")[0], crowded)))
+    waiting = None
+    while True:
+        links = _open_links(scratch, rare, crowded, groups, waiting)
+        if links.isEmpty():
+            break
+        groups = connected_components(scratch, groups.toDF("a", "b").unionByName(
+            links.select("a", F.col("low").alias("b"))).unionByName(links.select("a", F.col("high").alias("b"))))
+        waiting = links.where("more").select("set_id").distinct()
+        if waiting.isEmpty():
+            break
     for used in (direct, rare, crowded):
         scratch.drop(used)
-    return groups if more.isEmpty() else connected_components(scratch, groups.toDF("a", "b").unionByName(more))
+    return groups
 
 
 def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
@@ -182,9 +201,10 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
     lines = scratch.keep(lines.select("doc_id", "at", "set_id", "n_bytes", F.transform(F.array("hashes"), lambda h: F.struct(
         F.size(h).alias("n"), bands(h).alias("bands")))[0].alias("s")).select("doc_id", "at", "set_id", "n_bytes", "s.*"),
         "lines").where(F.col("n_bytes").isNotNull() & ((F.col("n") >= LEAST_WORDS) | (F.col("n_bytes") >= LEAST_BYTES)))
-    sets = scratch.keep(lines.groupBy("set_id").agg(F.min(place).alias("first"), F.first("bands").alias("bands")), "sets")
-    keyed = scratch.keep(sets.select("set_id", F.explode("bands").alias("band")).where("band is not null"), "bands")
-    pairs = scratch.keep(_meetings(keyed, "band"), "pairs")
+    sets = scratch.keep(lines.groupBy("set_id").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "sets")
+    pairs, large = _meetings(scratch, sets.select("set_id", F.explode("bands").alias("band")).where("band is not null"), "band")
+    pairs = scratch.keep(pairs, "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     needed = scratch.keep(wanted.join(sets, "set_id").select("set_id", "first.*").groupBy("doc_id").agg(
@@ -197,13 +217,15 @@ def repeated_lines(scratch: Scratch, docs: DataFrame) -> DataFrame:
         .where(F.xxhash64(F.lower("w.line")) == F.col("w.set_id"))
         .select("w.set_id", shingles(F.col("w.line")).alias("hashes")).dropDuplicates(["set_id"]), "full-sets")
     scratch.drop(needed)
-    groups = alike_groups(scratch, keyed, pairs, full)
+    groups = scratch.keep(alike_groups(scratch, pairs, full, large), "groups")
 
-    named = (sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # a line that is neither repeated nor alike to another stays
+    named = (sets.join(broadcast_small(groups.withColumnRenamed("node", "set_id")), "set_id", "left")
+             .where("copies > 1 or component is not null")
              .select("set_id", "first", F.coalesce("component", "set_id").alias("component")))
     stays = named.groupBy("component").agg(F.min("first").alias("stays"))
-    known = named.join(stays, "component").select("set_id", "stays")
-    return lines.join(known, "set_id").where(place != F.col("stays")).select("doc_id", "at")
+    known = scratch.keep(named.join(stays, "component").select("set_id", "stays"), "repeated")
+    return lines.join(broadcast_small(known), "set_id").where(place != F.col("stays")).select("doc_id", "at")
 
 
 def cleaned_rows(docs: DataFrame) -> DataFrame:

@@ -196,6 +196,20 @@ def test_large_groups_are_joined_through_any_line(spark):
     assert sum(x.n_dropped for x in line_dedup.drop_repeated_lines(docs).collect()) == len(lines) - 1
 
 
+def test_each_line_of_a_large_group_gives_one_row(spark):
+    """Made-up sets: forty alike ones, none of them joined yet, in a group whose first set is unlike them."""
+    sets = [(0, list(range(1000, 1020)))] + [(k, [*range(20), 100 + k]) for k in range(1, 41)]
+    full = spark.createDataFrame(sets, "set_id long, hashes array<int>")
+    keyed = full.select("set_id", F.lit(7).alias("rare"))
+    none = spark.createDataFrame([], "node long, component long")
+    found = line_dedup._open_links(Scratch(spark, "t"), keyed, full, none, None).collect()
+    assert sorted((r.a, r.low, r.high, r.more) for r in found) == [
+        (k, 2 if k == 1 else 1, 39 if k == 40 else 40, True) for k in range(1, 41)]
+    waiting = spark.createDataFrame([(5,)], "set_id long")
+    found = line_dedup._open_links(Scratch(spark, "t"), keyed, full, none, waiting).collect()
+    assert [(r.a, r.low, r.high) for r in found] == [(5, 1, 40)]
+
+
 def test_lines_without_spaces_are_compared(spark):
     """Made-up lines in Chinese, Japanese and Thai, a near copy, a short notice and blank lines."""
     r = random.Random(3)
