@@ -139,3 +139,33 @@ def test_rule_counts_per_suite(spark, root):
     sev = {r["severity"]: r["count"] for r in clean.groupBy("severity").count().collect()}
     assert sev["hard"] == 8 and sev["soft"] + sev.get("info", 0) == 8
     assert LJ.expect_raw(spark, root).count() == 15 and LJ.expect_clean(spark, root).count() == 25
+
+
+def test_runs_loaded_together_end_like_runs_loaded_in_turn(spark, root, tmp_path, monkeypatch):
+    """Made-up runs: two good ones that share links, and one refused at each gate."""
+    from immolake.sources.tables import BRONZE_SCHEMA
+
+    def run(name, day, links, prix, error=None):
+        return [(1000 * day + i, name, dt.date(2026, 5, day), "Appartement", prix.format(i), "mensuel", "Rabat", "Agdal", "80", "2", "1", "3",
+                 "", f"https://www.annonces-immo.example/{i}.htm", "2026-05-02T10:47:41", error) for i in links]
+
+    rows = (run("b", 1, range(8), "4 5{:02d} DH") + run("a", 2, range(5, 12), "6 0{:02d} DH") + run("no-prices", 3, range(6), "")
+            + run("all-failed", 4, range(6), "4 000 DH", "timeout") + run("all-cheap", 5, range(6), "5 DH"))
+    tables = tmp_path / "tables"
+    spark.createDataFrame(rows + rows[:3], BRONZE_SCHEMA).write.parquet(f"{tables}/raw_ads.parquet")
+    for name in ("city_aliases", "city_regions"):
+        (tables / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+
+    def replay(folder):
+        wh = L.Warehouse(spark, str(tmp_path / folder))
+        L.replay_runs_in_order(spark, str(tables), wh.path, "2026-06-01 00:00:00")
+        stored = (wh.clean, wh.dim_location, wh.dim_characteristics, wh.dim_date, wh.fact, wh.features, wh.quarantine, L.refused_runs(wh))
+        return wh.clean.latest_version(), [sorted(map(repr, t.read().select(*sorted(t.read().columns)).collect())) for t in stored]
+
+    with monkeypatch.context() as m:
+        m.setattr(L, "FEW_RUNS", 5)
+        in_turn = replay("in-turn")[1]
+    monkeypatch.setattr(L, "load_batch", None)  # five runs take one load, not one each
+    version, together = replay("together")
+    assert together == in_turn and len(together[0]) == 12 and len(together[-1]) == 3
+    assert replay("together") == (version, together)
