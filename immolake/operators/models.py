@@ -1,4 +1,4 @@
-"""Price models on the model-ready rows, with MLlib estimators.
+"""Price models on the model-ready rows.
 
 Folds come from a hash of the listing link and a seed, so a link's fold never
 depends on the other rows, the partitioning or the run.  Only fitted model
@@ -8,17 +8,15 @@ statistics (coefficients, importances, fold scores) reach the driver.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immolake.config import DEFAULT
 from immolake.operators.analytics import attach_stats, percentiles
-from immolake.session import shared_dir
+from immolake.operators.trees import TreeModel, boosted, forest
 
 TARGET = "log_prix"
-# Boosting stages between two stored copies of the residuals.
-STORED_STAGES = 10
 
 
 def hash_bucket(key: str, seed: int, buckets: int) -> F.Column:
@@ -71,18 +69,15 @@ def ridge(train: DataFrame, features: list[str], alpha: float = 1.0):
 
 
 def random_forest(train: DataFrame, features: list[str], trees: int = 100, seed: int = DEFAULT.seed,
-                  max_depth: int = 12):
+                  max_depth: int = 12) -> TreeModel:
     """Bootstrap forest, every feature considered at each split."""
-    rf = RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=trees, seed=seed,
-                               featureSubsetStrategy="all", bootstrap=True, maxDepth=max_depth, maxBins=64,
-                               subsamplingRate=1.0)
-    return rf.fit(assemble(train, features))
+    return forest(assemble(train, features), features, TARGET, trees, max_depth, seed)
 
 
 class MeanOffsetModel:
     """A boosted model fitted to the target minus the training mean."""
 
-    def __init__(self, model, mean: float):
+    def __init__(self, model: TreeModel, mean: float):
         self.model, self.mean = model, mean
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -90,35 +85,9 @@ class MeanOffsetModel:
 
 
 def gradient_boosting(train: DataFrame, features: list[str], stages: int = 100, depth: int = 3,
-                      rate: float = 0.1, seed: int = DEFAULT.seed) -> MeanOffsetModel:
-    """Squared-error boosting from the training mean, every stage with the weight ``rate``.
-
-    MLlib's own boosting gives its first tree the weight 1.  Here each stage fits a
-    tree to what the stages before it left over; these residuals are stored in the
-    shared folder every ``STORED_STAGES`` stages.
-    """
-    shared_dir(train.sparkSession)
-    mean = float(train.agg(F.avg(TARGET)).collect()[0][0])
-    fitter = DecisionTreeRegressor(featuresCol="features", labelCol="left_over", maxDepth=depth, maxBins=64, seed=seed)
-    data = assemble(train, features).select("features", (F.col(TARGET) - mean).alias("left_over")).checkpoint()
-    trees = []
-    for stage in range(1, stages + 1):
-        trees.append(fitter.fit(data))
-        data = trees[-1].transform(data).select("features", (F.col("left_over") - rate * F.col("prediction")).alias("left_over"))
-        if stage % STORED_STAGES == 0 and stage < stages:
-            data = data.checkpoint()
-    return MeanOffsetModel(weighted_trees(trees, rate), mean)
-
-
-def weighted_trees(trees: list, weight: float) -> GBTRegressionModel:
-    """One model that adds up ``trees``, each with the same weight."""
-    context = SparkSession.active().sparkContext
-    gateway, jvm = context._gateway, context._jvm
-    members = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(jvm.double, len(trees))
-    for i, tree in enumerate(trees):
-        members[i], weights[i] = tree._java_obj, weight
-    return GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(f"boosted-{trees[0].uid}", members, weights))
+                      rate: float = 0.1) -> MeanOffsetModel:
+    """Squared-error boosting from the training mean, every stage with the weight ``rate``."""
+    return MeanOffsetModel(*boosted(assemble(train, features), features, TARGET, stages, depth, rate))
 
 
 def predict(model, test: DataFrame, features: list[str]) -> DataFrame:
@@ -153,7 +122,7 @@ def cross_validate(rows: DataFrame, features: list[str], k: int = 5, seed: int =
             "lien", F.col(TARGET).alias("actual"), "prediction"),
         "ridge": lambda tr, te: predict(ridge(tr, features), te, features),
         "random_forest": lambda tr, te: predict(random_forest(tr, features, trees, seed), te, features),
-        "gradient_boosting": lambda tr, te: predict(gradient_boosting(tr, features, stages, seed=seed), te, features),
+        "gradient_boosting": lambda tr, te: predict(gradient_boosting(tr, features, stages), te, features),
     }
 
     def one(task):
