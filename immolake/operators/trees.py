@@ -192,7 +192,7 @@ def grow_trees(blocks: RDD, n: int, numbers: range, depth: int, seed: int | None
         parts_of = {t: [tree] for t, tree in trees.items()}
         sizes = {t: len(tree) for t, tree in trees.items()}
         for (t, node), branch_ in grown:
-            value, trees[t]["value"][node] = branch_[0]["value"], branch_[0]["value"]
+            trees[t]["value"][node] = branch_[0]["value"]
             if len(branch_) > 1:
                 branch_["left"] += sizes[t] - 1
                 trees[t][node] = branch_[0]
